@@ -93,3 +93,33 @@ SELECT unnest(generate_series(d, coalesce(nd - INTERVAL 1 HOUR, d), INTERVAL 1 H
        hh_price
 FROM g
 """
+
+# DuckDB statement of the whole hourly table.  Technology columns come from a
+# dynamic pivot, so their order differs from the Spark job's; queries that
+# read named columns of it compare equal.
+MARKET_HOURLY_SQL = """
+WITH load AS (
+  SELECT timestamp, forecast_load, actual_load, forecast_load - actual_load AS forecast_error
+  FROM ({load}) WHERE region = 'MISO'),
+wind AS ({wind}),
+lmp AS ({lmp}),
+mix AS ({mix}),
+offers AS (
+  SELECT * FROM (
+    PIVOT (
+      SELECT s.timestamp, s.wavg_price, s.economic_max, s.economic_min, s.emergency_max,
+             coalesce(trim(regexp_replace(lower(u.name), '[^0-9a-z]+', '_', 'g'), '_'),
+                      CAST(s.unit_type AS VARCHAR)) AS tech
+      FROM ({summary}) s LEFT JOIN unit_types u ON u.code = s.unit_type)
+    ON tech
+    USING avg(wavg_price) AS wavg_price, avg(economic_max) AS economic_max,
+          avg(economic_min) AS economic_min, avg(emergency_max) AS emergency_max
+    GROUP BY timestamp)),
+gas AS ({gas})
+SELECT *, CAST(hour(timestamp) BETWEEN 7 AND 21 AS INTEGER) AS peak,
+       wind_gen / nullif(actual_load, 0) AS wind_share
+FROM load JOIN wind USING (timestamp) JOIN lmp USING (timestamp) JOIN mix USING (timestamp)
+     JOIN offers USING (timestamp) JOIN gas USING (timestamp)
+""".format(load=staging.LOAD_SERIES_SQL, wind=staging.WIND_SERIES_SQL,
+           lmp=staging.HUB_PRICE_MEAN_SQL, mix=staging.GENERATION_MIX_SQL,
+           summary=staging.OFFER_SUMMARY_SQL, gas=GAS_HOURLY_SQL)
