@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattgrid.plans import market, staging
+from wattgrid.plans import catalog, explore, market, quality, series_stats, staging
 from wattgrid.sources.tables import MarketReports
 
 
@@ -67,3 +67,121 @@ def offer_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_hourly(_reports(spark, data_dir))
+
+
+# ---------------------------------------------------------------- catalogue and quality
+
+def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.date_spine(_reports(spark, data_dir))
+
+
+def distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.distinct_years(_reports(spark, data_dir))
+
+
+def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.report_manifest(_reports(spark, data_dir))
+
+
+def report_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.report_status(_reports(spark, data_dir))
+
+
+def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.late_landings(_reports(spark, data_dir))
+
+
+def duplicate_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_hours(_reports(spark, data_dir))
+
+
+def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missing_hours(_reports(spark, data_dir))
+
+
+def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.time_bounds(_reports(spark, data_dir))
+
+
+def clip_to_common_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.clip_to_common_range(_reports(spark, data_dir))
+
+
+def mix_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.mix_source_overlap(_reports(spark, data_dir))
+
+
+# ---------------------------------------------------------------- single-series statistics
+
+def forecast_error_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_stats.forecast_error_stats(_reports(spark, data_dir))
+
+
+def hub_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_stats.hub_spread(_reports(spark, data_dir))
+
+
+def price_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_stats.price_spike_hours(_reports(spark, data_dir))
+
+
+def lmp_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_stats.lmp_quantiles_approx(_reports(spark, data_dir))
+
+
+def node_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_stats.node_price_stats(series_stats.node_prices(_reports(spark, data_dir)))
+
+
+def negative_offer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_stats.negative_offer_share(_reports(spark, data_dir))
+
+
+def capacity_by_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_stats.capacity_by_type_daily(_reports(spark, data_dir))
+
+
+# ---------------------------------------------------------------- exploration of the hourly table
+
+def _market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.market_hourly(_reports(spark, data_dir))
+
+
+def market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.market_profile(_market(spark, data_dir))
+
+
+def market_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.market_profile(_market(spark, data_dir), exact=False)
+
+
+def market_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.market_preview(_market(spark, data_dir))
+
+
+def wind_price_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.wind_price_duration_curve(_market(spark, data_dir))
+
+
+def pairwise_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.pairwise_fits(_market(spark, data_dir))
+
+
+def offer_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.offer_price_series(_market(spark, data_dir))
+
+
+def peak_offpeak_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.peak_offpeak_summary(_market(spark, data_dir))
+
+
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.hourly_profile(_market(spark, data_dir))
+
+
+def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.monthly_summary(_market(spark, data_dir))
+
+
+def wind_share_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.wind_share_stats(_market(spark, data_dir))

@@ -51,13 +51,59 @@ def gas_hourly(reports: MarketReports) -> DataFrame:
     return upsample_ffill(gas, "date", ["hh_price"])
 
 
-def system_load(reports: MarketReports) -> DataFrame:
+def system_load(reports: MarketReports, load: DataFrame | None = None) -> DataFrame:
     """System-wide hourly load with the signed forecast error."""
-    load = staging.load_series(reports).filter(F.col("region") == SYSTEM_REGION)
+    load = load if load is not None else staging.load_series(reports)
+    load = load.filter(F.col("region") == SYSTEM_REGION)
     return load.select("timestamp", "forecast_load", "actual_load",
                        (F.col("forecast_load") - F.col("actual_load")).alias("forecast_error"))
 
 
+class StagedSeries:
+    """The six staged series of one market, built once and shared by jobs.
+
+    ``persist()`` keeps them in executor memory (recomputed from lineage if
+    an executor is lost) so a job that reads several of them scans the raw
+    reports once.
+    """
+
+    def __init__(self, reports: MarketReports,
+                 technologies: list[tuple[int, str]] | None = None):
+        self.reports = reports
+        self.load = staging.load_series(reports)
+        self.wind = staging.wind_series(reports)
+        self.lmp = staging.hub_price_mean(reports)
+        self.mix = staging.generation_mix(reports)
+        self.offer_summary = staging.offer_summary(reports)
+        self.gas = gas_hourly(reports)
+        self._technologies = technologies
+        self._offers = None
+
+    def persist(self) -> "StagedSeries":
+        for name in ("load", "wind", "lmp", "mix", "offer_summary", "gas"):
+            setattr(self, name, getattr(self, name).persist())
+        return self
+
+    @property
+    def offers(self) -> DataFrame:
+        if self._offers is None:
+            self._offers = offer_pivot(self.reports, self.offer_summary, self._technologies)
+        return self._offers
+
+    @property
+    def system_load(self) -> DataFrame:
+        return system_load(self.reports, self.load)
+
+    def market_hourly(self) -> DataFrame:
+        """The aligned hourly feature table from these series."""
+        joined = align_series([self.system_load, self.wind, self.lmp, self.mix,
+                               self.offers, self.gas])
+        return joined.select(
+            "*",
+            peak_flag("timestamp").alias("peak"),
+            F.try_divide(F.col("wind_gen"), F.col("actual_load")).alias("wind_share"))
+
+
 def market_hourly(reports: MarketReports,
                   technologies: list[tuple[int, str]] | None = None) -> DataFrame:
     """The aligned hourly feature table.
@@ -65,22 +111,10 @@ def market_hourly(reports: MarketReports,
     Inner join on the hour of system load, wind output, hub mean price, fuel
     mix, offers by technology and hourly gas price; an hour missing from any
     of them is dropped.  Adds the peak flag (hours 7..21) and the wind share
-    of actual load (NULL on a zero load).
+    of actual load (NULL on a zero load).  All six inputs are aggregates keyed
+    by the hour, so the joins reuse their hash partitioning or broadcast.
     """
-    summary = staging.offer_summary(reports)
-    offers = offer_pivot(reports, summary, technologies)
-    joined = align_series([
-        system_load(reports),
-        staging.wind_series(reports),
-        staging.hub_price_mean(reports),
-        staging.generation_mix(reports),
-        offers,
-        gas_hourly(reports),
-    ])
-    return joined.select(
-        "*",
-        peak_flag("timestamp").alias("peak"),
-        F.try_divide(F.col("wind_gen"), F.col("actual_load")).alias("wind_share"))
+    return StagedSeries(reports, technologies).market_hourly()
 
 
 # DuckDB statement of the hourly gas price over the raw ``gas_prices`` table.

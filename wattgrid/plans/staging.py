@@ -323,7 +323,7 @@ SELECT *, coal + gas + hydro + nuclear + wind + other AS total FROM hours
 
 GAS_SERIES_SQL = "SELECT trade_date AS date, hh_price FROM gas_prices"
 
-_OFFER_LINES = """
+OFFER_LINES_SQL = """
   SELECT o.*, try_strptime(trim(date_time_beginning), '%m/%d/%Y %H:%M') AS timestamp
   FROM offer_reports o
   JOIN (SELECT source_file, max(landed_at) AS landed_at FROM offer_reports GROUP BY source_file)
@@ -331,7 +331,7 @@ _OFFER_LINES = """
 """
 
 OFFER_SUMMARY_SQL = f"""
-WITH lines AS ({_OFFER_LINES}),
+WITH lines AS ({OFFER_LINES_SQL}),
 priced AS (
   SELECT timestamp, unit_type, economic_max, economic_min, emergency_max,
          {_ROW_PRICE} AS row_price
@@ -342,9 +342,9 @@ SELECT timestamp, unit_type, coalesce(avg(row_price), 0) AS wavg_price,
 FROM priced GROUP BY timestamp, unit_type
 """
 
-_DISTINCT_OFFER_LINES = f"""
+DISTINCT_OFFER_LINES_SQL = f"""
   SELECT DISTINCT ON (unit_code, timestamp) *
-  FROM ({_OFFER_LINES}) WHERE timestamp IS NOT NULL
+  FROM ({OFFER_LINES_SQL}) WHERE timestamp IS NOT NULL
   ORDER BY unit_code, timestamp, unit_type NULLS FIRST, economic_max NULLS FIRST,
            economic_min NULLS FIRST, emergency_max NULLS FIRST,
            {", ".join(f"price_{i} NULLS FIRST" for i in range(1, 11))},
@@ -353,7 +353,7 @@ _DISTINCT_OFFER_LINES = f"""
 
 OFFER_ROW_PRICES_SQL = f"""
 SELECT unit_code, timestamp, unit_type, {_ROW_PRICE} AS row_price, {_TOTAL_MW} AS total_mw
-FROM ({_DISTINCT_OFFER_LINES})
+FROM ({DISTINCT_OFFER_LINES_SQL})
 """
 
 OFFER_CURVES_SQL = f"""
@@ -362,7 +362,7 @@ WITH pts AS (
          unnest([{", ".join(f"price_{i}" for i in range(1, 11))}]) AS price,
          unnest([{", ".join(f"mw_{i}" for i in range(1, 11))}]) AS mw,
          unnest(range(1, 11)) AS point
-  FROM ({_DISTINCT_OFFER_LINES}))
+  FROM ({DISTINCT_OFFER_LINES_SQL}))
 SELECT unit_code, timestamp, CAST(point AS INTEGER) AS point, price, mw FROM pts
 WHERE price IS NOT NULL OR mw IS NOT NULL
 """
