@@ -24,15 +24,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Month/day/year text with one- or two-digit month and day.
+MARKET_DAY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+
+
 def parse_market_day(text: Column | str) -> Column:
     """``M/d/yyyy`` text (zero padding and surrounding blanks allowed) to DATE; NULL if bad."""
     return F.try_to_date(F.trim(_col(text)), MARKET_DAY_FORMAT)
 
 
+def market_day_hour(text: Column | str, hour_ending: Column | str) -> Column:
+    """Start of hour ``hour_ending`` (1..24) of an ``M/d/yyyy`` market day, as TIMESTAMP_NTZ.
+
+    Same result as ``hour_ending_timestamp(parse_market_day(text), hour_ending)``
+    but built from the split text, without a date formatter per row.
+    """
+    s = F.trim(_col(text))
+    parts = F.split(s, "/")
+    he = _col(hour_ending)
+    ok = s.rlike(MARKET_DAY_PATTERN) & he.between(1, 24)
+    return F.when(ok, F.try_make_timestamp_ntz(
+        parts[2].cast("int"), parts[0].cast("int"), parts[1].cast("int"),
+        he - 1, F.lit(0), F.lit(0)))
+
+
 def file_day(source_file: Column | str) -> Column:
-    """Market day from the ``yyyyMMdd`` stamp that starts a report file name."""
-    stamp = F.regexp_extract(_col(source_file), FILE_STAMP_PATTERN, 1)
-    return F.when(stamp != "", F.try_to_date(stamp, "yyyyMMdd"))
+    """Market day from the ``yyyyMMdd`` stamp that starts a report file name (NULL if none)."""
+    name = _col(source_file)
+    stamp = F.try_make_timestamp_ntz(
+        F.substring(name, 1, 4).cast("int"), F.substring(name, 5, 2).cast("int"),
+        F.substring(name, 7, 2).cast("int"), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(name.rlike(FILE_STAMP_PATTERN), stamp.cast("date"))
 
 
 def hour_ending_timestamp(day: Column | str, hour_ending: Column | str) -> Column:
@@ -43,20 +65,22 @@ def hour_ending_timestamp(day: Column | str, hour_ending: Column | str) -> Colum
     he = _col(hour_ending)
     d = _col(day)
     valid = he.between(1, 24)
-    return F.when(valid, F.make_timestamp_ntz(
+    return F.when(valid, F.try_make_timestamp_ntz(
         F.year(d), F.month(d), F.dayofmonth(d), he - 1, F.lit(0), F.lit(0)))
 
 
 def parse_hour_beginning(text: Column | str) -> Column:
-    """``M/d/yyyy H:mm`` hour-beginning text to TIMESTAMP_NTZ; NULL if it does not parse."""
+    """``M/d/yyyy H:mm`` hour-beginning text to TIMESTAMP_NTZ; NULL if it does not parse.
+
+    One pattern check, one split and integer casts; out-of-range parts
+    (month 99, hour 25) give NULL.
+    """
     s = F.trim(_col(text))
-    day = F.try_to_date(F.regexp_extract(s, HOUR_BEGINNING_PATTERN, 1), MARKET_DAY_FORMAT)
-    hour = F.regexp_extract(s, HOUR_BEGINNING_PATTERN, 2)
-    minute = F.regexp_extract(s, HOUR_BEGINNING_PATTERN, 3)
+    parts = F.split(s, r"[/ :]+")
     ok = s.rlike(HOUR_BEGINNING_PATTERN)
     return F.when(ok, F.try_make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        hour.cast("int"), minute.cast("int"), F.lit(0)))
+        parts[2].cast("int"), parts[0].cast("int"), parts[1].cast("int"),
+        parts[3].cast("int"), parts[4].cast("int"), F.lit(0)))
 
 
 def month_start(ts: Column | str) -> Column:

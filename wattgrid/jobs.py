@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattgrid.plans import catalog, explore, market, quality, series_stats, staging
+from wattgrid.plans import catalog, explore, market, modeling, quality, series_stats, staging
 from wattgrid.sources.tables import MarketReports
 
 
@@ -144,7 +144,8 @@ def capacity_by_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- exploration of the hourly table
 
 def _market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.market_hourly(_reports(spark, data_dir))
+    """The hourly table, persisted: the exploration queries read it more than once."""
+    return market.market_hourly(_reports(spark, data_dir)).persist()
 
 
 def market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,3 +186,71 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wind_share_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.wind_share_stats(_market(spark, data_dir))
+
+
+# ---------------------------------------------------------------- models of the wind offer price
+
+def _models(spark: SparkSession, data_dir: str) -> modeling.WindPriceModels:
+    return modeling.WindPriceModels(market.market_hourly(_reports(spark, data_dir)))
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).rows.features_map()
+
+
+def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).split.select("timestamp", "split")
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.time_split(_models(spark, data_dir).rows.frame).select("timestamp", "split")
+
+
+def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return modeling.random_forest_fit(m.rows, m.split)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return modeling.feature_importance(m.rows, m.split)
+
+
+def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).linear()
+
+
+def ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.ols_summary(_models(spark, data_dir).rows)
+
+
+def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.ols_fit_stats(_models(spark, data_dir).rows)
+
+
+def ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).ridge()
+
+
+def lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).lasso()
+
+
+def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).predictions()
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.regression_metrics(_models(spark, data_dir).predictions())
+
+
+def centered_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.wind_price_trend(_market(spark, data_dir))
+
+
+def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.wind_price_decomposition(_market(spark, data_dir))
+
+
+def armax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.armax_fit(_models(spark, data_dir).rows)

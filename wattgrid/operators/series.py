@@ -20,7 +20,7 @@ def upsample_ffill(df: DataFrame, ts: str, value_cols: list[str], step_hours: in
     even when that row's values are NULL.  The last observation yields only
     its own instant.  Observation times must be unique.
     """
-    obs = df.select(F.col(ts).cast("timestamp_ntz").alias("_t"), *value_cols)
+    obs = df.select(F.col(ts).cast("timestamp_ntz").alias("_t"), *value_cols).persist()
     numbered, n = global_positions(obs, [F.col("_t").asc()], "_pos")
     with_next = with_neighbours(numbered, "_pos", n, {"_next": ("_t", 1)})
     step = F.expr(f"INTERVAL {int(step_hours)} HOURS")
@@ -33,7 +33,7 @@ def duration_curve(df: DataFrame, value: str, tiebreak: str,
                    position: str = "position") -> DataFrame:
     """Values from highest to lowest (NULLs last, ties by ``tiebreak``) with a 0-based position."""
     order = [F.col(value).desc_nulls_last(), F.col(tiebreak).asc()]
-    numbered, _ = global_positions(df.select(tiebreak, value), order, position)
+    numbered, _ = global_positions(df.select(tiebreak, value).persist(), order, position)
     return numbered.select(position, tiebreak, value)
 
 
@@ -45,7 +45,7 @@ def centered_trend(df: DataFrame, ts: str, value: str, period: int,
     last ``period // 2`` rows.  Returns (frame with ``position``, ``value``,
     ``trend``; row count).
     """
-    rows = df.filter(F.col(value).isNotNull()).select(ts, F.col(value).alias("value"))
+    rows = df.filter(F.col(value).isNotNull()).select(ts, F.col(value).alias("value")).persist()
     numbered, n = global_positions(rows, [F.col(ts).asc()], "position", num_partitions)
     half = period // 2
     parts = _partitions(df, num_partitions)

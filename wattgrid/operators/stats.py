@@ -29,7 +29,7 @@ def describe(df: DataFrame, columns: list[str], tiebreak: str, exact: bool = Tru
     ties split by ``tiebreak``), so no column's values gather in one task.
     The approximate mode uses mergeable quantile sketches instead.
     """
-    long = long_values(df, columns, tiebreak)
+    long = long_values(df, columns, tiebreak).persist()
     basic = long.groupBy("column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"), F.max("v").alias("max"))
@@ -78,7 +78,7 @@ def pairwise_fit(df: DataFrame, features: list[str], target: str) -> DataFrame:
     of one row per feature, broadcast), which keeps SSE exact for near-perfect fits.
     """
     long = long_values(df.withColumn("_y", F.col(f"`{target}`").cast("double")), features, "_y")
-    pairs = long.filter(F.col("v").isNotNull() & F.col("_y").isNotNull())
+    pairs = long.filter(F.col("v").isNotNull() & F.col("_y").isNotNull()).persist()
     agg = pairs.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean_x"), F.avg("_y").alias("_my"),
         F.regr_sxx("_y", "v").alias("sxx"), F.regr_sxy("_y", "v").alias("_sxy"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from wattgrid.functions import file_day, parse_hour_beginning, parse_market_day
+from wattgrid.functions import file_day, market_day_hour, parse_hour_beginning
 from wattgrid.schemas import HISTORY_START, MIX_DAILY_START
 from wattgrid.sources.tables import MarketReports
 
@@ -112,7 +112,7 @@ def _landing_stats(lines: DataFrame, bad: Column) -> DataFrame:
 
 def file_landings(reports: MarketReports) -> DataFrame:
     """Landing statistics of every file found in the six report tables."""
-    day_ok = parse_market_day("market_day").isNotNull() & F.col("hour_ending").between(1, 24)
+    day_ok = market_day_hour("market_day", "hour_ending").isNotNull()
     stats = [
         _landing_stats(reports.load, ~F.coalesce(day_ok, F.lit(False))),
         _landing_stats(reports.wind, ~F.coalesce(day_ok, F.lit(False))),

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from wattgrid.functions import (file_day, hour_ending_timestamp, parse_hour_beginning,
-                                parse_market_day, weighted_offer_price, offer_total_mw)
+from wattgrid.functions import (file_day, hour_ending_timestamp, market_day_hour,
+                                parse_hour_beginning, weighted_offer_price, offer_total_mw)
 from wattgrid.operators.frames import bounded_broadcast, keep_latest_landing, latest_per_key_mean
 from wattgrid.schemas import FUELS, HOUR_COLUMNS, HUBS, MW_COLUMNS, PRICE_COLUMNS
 from wattgrid.sources.tables import MarketReports
@@ -21,10 +21,9 @@ from wattgrid.sources.tables import MarketReports
 
 def load_lines(reports: MarketReports) -> DataFrame:
     """Load report lines with their parsed hour (NULL when the line is bad)."""
-    day = parse_market_day("market_day")
     return reports.load.select(
         "source_file", "landed_at", "market_day", "hour_ending",
-        hour_ending_timestamp(day, "hour_ending").alias("timestamp"),
+        market_day_hour("market_day", "hour_ending").alias("timestamp"),
         F.upper(F.trim("region")).alias("region"),
         "forecast_load", "actual_load")
 
@@ -43,10 +42,9 @@ def load_series(reports: MarketReports) -> DataFrame:
 
 
 def wind_lines(reports: MarketReports) -> DataFrame:
-    day = parse_market_day("market_day")
     return reports.wind.select(
         "source_file", "landed_at", "market_day", "hour_ending",
-        hour_ending_timestamp(day, "hour_ending").alias("timestamp"), "wind_gen")
+        market_day_hour("market_day", "hour_ending").alias("timestamp"), "wind_gen")
 
 
 def wind_series(reports: MarketReports) -> DataFrame:
