@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, duckdb_frame, spark_frame
-from wattgrid.plans import explore, market
+from wattgrid.plans import explore, market, modeling
 from wattgrid.sources.tables import MarketReports
 
 CASES = [
@@ -57,3 +57,13 @@ def test_profile_approx_within_rank_tolerance(spark, sf_small, markets):
                 continue
             ranks = [i for i, v in enumerate(values) if v == row[label]]
             assert ranks and min(abs(r - q * (n - 1)) for r in ranks) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("name,build,sql", [
+    ("centered_trend", modeling.wind_price_trend, modeling.CENTERED_TREND_SQL),
+    ("seasonal_decompose", modeling.wind_price_decomposition, modeling.SEASONAL_DECOMPOSE_SQL),
+])
+def test_series_models_match_reference_sql(sf_small, markets, name, build, sql):
+    got = spark_frame(build(markets[sf_small]))
+    want = duckdb_frame(explore.over_market(sql, market.MARKET_HOURLY_SQL), sf_small)
+    assert_same_rows(got, want, rtol=1e-7, atol=1e-7)

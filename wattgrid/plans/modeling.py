@@ -447,3 +447,30 @@ class WindPriceModels:
             "seasonal_decompose": wind_price_decomposition(self.market),
             "armax_fit": armax_fit(self.rows),
         }
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over a view ``market_hourly`` of the hourly table (period 720 rows).
+
+CENTERED_TREND_SQL = """
+WITH v AS (
+  SELECT timestamp, wind_wavg_price AS value, row_number() OVER (ORDER BY timestamp) - 1 AS pos,
+         count(*) OVER () AS n
+  FROM market_hourly WHERE wind_wavg_price IS NOT NULL)
+SELECT timestamp, value,
+       CASE WHEN pos >= 360 AND pos < n - 360 THEN
+         (sum(value) OVER (ORDER BY pos ROWS BETWEEN 360 PRECEDING AND 360 FOLLOWING)
+          - 0.5 * lag(value, 360) OVER (ORDER BY pos) - 0.5 * lead(value, 360) OVER (ORDER BY pos)) / 720
+       END AS trend
+FROM v
+"""
+
+SEASONAL_DECOMPOSE_SQL = f"""
+WITH t AS (
+  SELECT *, row_number() OVER (ORDER BY timestamp) - 1 AS pos, count(*) OVER () AS n
+  FROM ({CENTERED_TREND_SQL})),
+s AS (SELECT pos % 720 AS j, avg(value - trend) AS s FROM t WHERE trend IS NOT NULL GROUP BY 1),
+c AS (SELECT j, s - avg(s) OVER () AS seasonal FROM s)
+SELECT timestamp, value, trend, seasonal, value - trend - seasonal AS residual
+FROM t JOIN c ON c.j = t.pos % 720 WHERE n >= 1440
+"""
