@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattgrid.plans import catalog, explore, market, modeling, quality, series_stats, staging
-from wattgrid.sources.tables import MarketReports
+from wattgrid.session import work_root
+from wattgrid.sources.tables import MarketReports, read_table
+from wattgrid.streaming import merge, runner
 
 
 def _reports(spark: SparkSession, data_dir: str) -> MarketReports:
@@ -254,3 +256,19 @@ def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def armax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.armax_fit(_models(spark, data_dir).rows)
+
+
+# ---------------------------------------------------------------- incremental merges
+
+def lmp_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the daily price files in landed_at batches into a node-level table; its final state."""
+    table = runner.run_in_batches(spark, read_table(spark, data_dir, "lmp_reports"),
+                                  merge.LMP_NODES, work_root(spark, "lmp_upsert"))
+    return runner.read_view(table, merge.LMP_NODES)
+
+
+def offer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the cleared offer files in landed_at batches into a unit-hour table; its final state."""
+    table = runner.run_in_batches(spark, read_table(spark, data_dir, "offer_reports"),
+                                  merge.OFFER_LINES, work_root(spark, "offer_upsert"))
+    return runner.read_view(table, merge.OFFER_LINES)

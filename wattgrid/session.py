@@ -67,3 +67,22 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def work_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's tables under the session's shared checkpoint folder.
+
+    On a cluster ``spark.checkpoint.dir`` must name a shared folder.  Only a
+    local-mode session (one machine, so every executor sees the same disk)
+    without that setting gets a temporary folder, set as its checkpoint dir.
+    """
+    import tempfile
+    import uuid
+
+    try:
+        root = checkpoint_root(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="wattgrid-work-"))
+    return f"{root}/wattgrid/{name}-{uuid.uuid4().hex[:12]}"
