@@ -24,10 +24,20 @@ def spark_frame(df) -> pd.DataFrame:
     return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
 
 
+def _as_tuple(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(None if (x is None or (isinstance(x, float) and np.isnan(x))) else float(x)
+                     for x in v)
+    return v
+
+
 def _normal(frame: pd.DataFrame) -> pd.DataFrame:
     out = frame.copy()
     for c in out.columns:
         s = out[c]
+        if s.dtype == object and s.map(lambda v: isinstance(v, (list, tuple, np.ndarray))).any():
+            out[c] = s.map(_as_tuple)
+            continue
         if pd.api.types.is_datetime64_any_dtype(s) or (
                 s.dtype == object and s.dropna().map(lambda v: hasattr(v, "year")).all()
                 and len(s.dropna())):
@@ -40,7 +50,9 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol=1e-9, at
     assert list(actual.columns) == list(expected.columns), (actual.columns, expected.columns)
     assert len(actual) == len(expected), (len(actual), len(expected))
     a, e = _normal(actual), _normal(expected)
-    keys = [c for c in a.columns if not pd.api.types.is_float_dtype(e[c])] or list(a.columns)
+    scalar = [c for c in a.columns
+              if not a[c].map(lambda v: isinstance(v, tuple)).any()]
+    keys = [c for c in scalar if not pd.api.types.is_float_dtype(e[c])] or scalar
     a = a.sort_values(keys, na_position="first", kind="mergesort").reset_index(drop=True)
     e = e.sort_values(keys, na_position="first", kind="mergesort").reset_index(drop=True)
     for c in a.columns:
