@@ -25,9 +25,11 @@ def spark_frame(df) -> pd.DataFrame:
 
 
 def _as_tuple(v):
+    if isinstance(v, np.ma.MaskedArray):
+        v = v.astype(float).filled(np.nan)
     if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(None if (x is None or (isinstance(x, float) and np.isnan(x))) else float(x)
-                     for x in v)
+        vals = [None if x is None else float(x) for x in v]
+        return tuple(None if (x is None or np.isnan(x)) else x for x in vals)
     return v
 
 
