@@ -19,7 +19,7 @@ def apply_batch(table: SnapshotTable, rule: MergeRule, lines: DataFrame,
                 watermark=None, batch_id=None) -> dict:
     """Merge one batch of whole landings into ``table`` and commit it atomically.
 
-    Only the days the batch touches are read and rewritten.  A batch id that
+    Only the partitions the batch touches are read and rewritten.  A batch id that
     is already committed is skipped, so a replayed micro-batch is a no-op.
     """
     manifest = table.manifest()
@@ -27,7 +27,7 @@ def apply_batch(table: SnapshotTable, rule: MergeRule, lines: DataFrame,
         return manifest
     rows, bad = rule.prepare(lines)
     rows = rows.persist()
-    days = sorted(r[0] for r in rows.select("day").distinct().collect())
+    days = table.partitions_of(rows)
     if bad is not None:
         tag = batch_id if batch_id is not None else "w" + re.sub(r"[^0-9]", "", str(_stamp(watermark)))
         bad.write.mode("overwrite").parquet(f"{table.root}/_quarantine/batch={tag}")

@@ -21,12 +21,18 @@ DAY = "day"
 
 
 class SnapshotTable:
-    """Copy-on-write table of rows with a DATE column ``day``."""
+    """Copy-on-write table of rows with a DATE column ``day``.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    Rows are grouped in partitions of ``grain`` ('month' by default, or
+    'day' / 'year'); a commit rewrites whole partitions.  Keys must not span
+    partitions (every merge rule keys on something within one day).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, grain: str = "month"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.grain = grain
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -75,11 +81,22 @@ class SnapshotTable:
 
     # ------------------------------------------------------------ reads and commits
 
-    def read(self, days: list | None = None, manifest: dict | None = None) -> DataFrame:
-        """Rows of the committed table, optionally only for some days (others are not listed)."""
+    def partition_key(self):
+        """Column of the partition a row belongs to (text of the partition's first day)."""
+        if self.grain == "day":
+            return F.col(DAY).cast("string")
+        return F.trunc(F.col(DAY), self.grain).cast("string")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """Partitions holding ``rows`` (one small aggregate, bounded by the calendar)."""
+        return sorted(r[0] for r in rows.select(self.partition_key().alias("_k")).distinct().collect()
+                      if r[0] is not None)
+
+    def read(self, partitions: list | None = None, manifest: dict | None = None) -> DataFrame:
+        """Rows of the committed table, optionally only some partitions (others are not listed)."""
         manifest = manifest or self.manifest()
-        wanted = manifest["days"] if days is None else {
-            str(d): manifest["days"][str(d)] for d in days if str(d) in manifest["days"]}
+        wanted = manifest["days"] if partitions is None else {
+            str(d): manifest["days"][str(d)] for d in partitions if str(d) in manifest["days"]}
         paths = [f"{self.root}/{PARTS_DIR}/v={v:020d}/_d={d}" for d, v in sorted(wanted.items())
                  if v is not None]
         if not paths:
@@ -87,7 +104,7 @@ class SnapshotTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def commit(self, content: DataFrame, days: list, watermark=None, batch_id=None) -> dict:
-        """Replace the content of ``days`` with ``content`` (rows of exactly those days) atomically.
+        """Replace the partitions ``days`` with ``content`` (rows of exactly those partitions) atomically.
 
         The new version goes to a fresh folder, so ``content`` may be built
         from earlier versions of this table.
@@ -95,9 +112,10 @@ class SnapshotTable:
         current = self.manifest()
         version = current["version"] + 1
         target = f"{self.root}/{PARTS_DIR}/v={version:020d}"
-        (content.withColumn("_d", F.col(DAY).cast("string"))
-         .write.mode("overwrite").partitionBy("_d").parquet(target))
-        written = {r[0] for r in content.select(F.col(DAY).cast("string")).distinct().collect()}
+        content = content.withColumn("_d", self.partition_key()).persist()
+        content.write.mode("overwrite").partitionBy("_d").parquet(target)
+        written = {r[0] for r in content.select("_d").distinct().collect()}
+        content.unpersist()
         day_map = dict(current["days"])
         for d in days:
             day_map[str(d)] = version if str(d) in written else None
