@@ -272,3 +272,10 @@ def offer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = runner.run_in_batches(spark, read_table(spark, data_dir, "offer_reports"),
                                   merge.OFFER_LINES, work_root(spark, "offer_upsert"))
     return runner.read_view(table, merge.OFFER_LINES)
+
+
+def market_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table kept current landing batch by landing batch; its state after all landings."""
+    from wattgrid.streaming.market import IncrementalMarket
+    job = IncrementalMarket(spark, _reports(spark, data_dir), work_root(spark, "market_incremental"))
+    return job.run()

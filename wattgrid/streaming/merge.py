@@ -232,3 +232,50 @@ SELECT unit_code, timestamp,
                (landed_at, source_file)) AS mws
 FROM lines WHERE timestamp IS NOT NULL GROUP BY unit_code, timestamp
 """
+
+
+# ---------------------------------------------------------------- wind per hour
+
+WIND_SCHEMA = _schema(("day", _DATE), ("timestamp", _TS), ("landed_at", _TS), ("source_file", _S),
+                      ("wind_gen", _D))
+
+
+def _wind_prepare(lines: DataFrame):
+    parsed = lines.withColumn("timestamp", market_day_hour("market_day", "hour_ending"))
+    good = parsed.filter(F.col("timestamp").isNotNull()).groupBy(
+        "timestamp", "landed_at", "source_file").agg(F.avg("wind_gen").alias("wind_gen"))
+    state = good.withColumn("day", F.col("timestamp").cast("date")).select(*WIND_SCHEMA.fieldNames())
+    bad = _bad(parsed.filter(F.col("timestamp").isNull()), "wind",
+               F.concat_ws(" ", "market_day", F.col("hour_ending").cast("string")), "unparseable hour")
+    return state, bad
+
+
+WIND = MergeRule("wind", WIND_SCHEMA, _wind_prepare, "key", ["timestamp"],
+                 lambda s: s.select("timestamp", "wind_gen"))
+
+
+# ---------------------------------------------------------------- daily generation mix, by posting
+
+_FUELS = ["coal", "gas", "hydro", "nuclear", "wind", "other"]
+MIX_DAILY_SCHEMA = _schema(("day", _DATE), ("source_file", _S), ("landed_at", _TS), ("timestamp", _TS),
+                           *[(f, _D) for f in _FUELS])
+
+
+def _mix_prepare(lines: DataFrame):
+    day = file_day("source_file")
+    rows = lines.filter(F.col("market_hour_ending").between(1, 24)).select(
+        day.alias("day"), "source_file", "landed_at",
+        hour_ending_timestamp(day, "market_hour_ending").alias("timestamp"), *_FUELS)
+    markers = lines.select(day.alias("day"), "source_file", "landed_at").distinct()
+    for f in ["timestamp"] + _FUELS:
+        markers = markers.withColumn(f, F.lit(None).cast("timestamp_ntz" if f == "timestamp" else "double"))
+    state = rows.unionByName(markers).filter(F.col("day").isNotNull())
+    return state.select(*MIX_DAILY_SCHEMA.fieldNames()), None
+
+
+def _mix_view(state: DataFrame) -> DataFrame:
+    return state.filter(F.col("timestamp").isNotNull()).groupBy("timestamp").agg(
+        *[F.avg(f).alias(f) for f in _FUELS])
+
+
+MIX_DAILY = MergeRule("mix_daily", MIX_DAILY_SCHEMA, _mix_prepare, "unit", ["source_file"], _mix_view)

@@ -24,7 +24,7 @@ def apply_batch(table: SnapshotTable, rule: MergeRule, lines: DataFrame,
     """
     manifest = table.manifest()
     if batch_id is not None and batch_id in manifest.get("batches", []):
-        return manifest
+        return dict(manifest, touched=[])
     rows, bad = rule.prepare(lines)
     rows = rows.persist()
     days = table.partitions_of(rows)
@@ -33,12 +33,13 @@ def apply_batch(table: SnapshotTable, rule: MergeRule, lines: DataFrame,
         bad.write.mode("overwrite").parquet(f"{table.root}/_quarantine/batch={tag}")
     if not days:
         rows.unpersist()
-        return table.commit(rows.select(*rule.schema.fieldNames()), [], _stamp(watermark), batch_id)
+        out = table.commit(rows.select(*rule.schema.fieldNames()), [], _stamp(watermark), batch_id)
+        return dict(out, touched=[])
     current = table.read(days, manifest)
     merged = rule.resolve(current.unionByName(rows.select(*rule.schema.fieldNames())))
     out = table.commit(merged, days, _stamp(watermark), batch_id)
     rows.unpersist()
-    return out
+    return dict(out, touched=days)
 
 
 def run_in_batches(spark: SparkSession, source: DataFrame, rule: MergeRule, root: str,

@@ -28,7 +28,8 @@ class SnapshotTable:
     partitions (every merge rule keys on something within one day).
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, grain: str = "month"):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None,
+                 grain: str = "month"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -100,8 +101,11 @@ class SnapshotTable:
         paths = [f"{self.root}/{PARTS_DIR}/v={v:020d}/_d={d}" for d, v in sorted(wanted.items())
                  if v is not None]
         if not paths:
+            if self.schema is None:
+                raise ValueError("empty table without a declared schema")
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*paths)
 
     def commit(self, content: DataFrame, days: list, watermark=None, batch_id=None) -> dict:
         """Replace the partitions ``days`` with ``content`` (rows of exactly those partitions) atomically.
@@ -122,6 +126,8 @@ class SnapshotTable:
         batches = list(current.get("batches", []))
         if batch_id is not None:
             batches = (batches + [batch_id])[-1000:]
+        if self.schema is None:
+            self.schema = T.StructType([f for f in content.schema.fields if f.name != "_d"])
         manifest = {"version": version, "days": day_map,
                     "watermark": watermark if watermark is not None else current.get("watermark"),
                     "batches": batches}
