@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattgrid.plans import catalog, explore, market, modeling, quality, series_stats, staging
+from wattgrid.plans import (catalog, explore, market, modeling, pipelines, quality, series_stats,
+                            staging)
 from wattgrid.session import work_root
 from wattgrid.sources.tables import MarketReports, read_table
 from wattgrid.streaming import merge, runner
@@ -279,3 +280,17 @@ def market_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     from wattgrid.streaming.market import IncrementalMarket
     job = IncrementalMarket(spark, _reports(spark, data_dir), work_root(spark, "market_incremental"))
     return job.run()
+
+
+# ---------------------------------------------------------------- whole jobs
+
+def collect_market_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.collect_market_reports(_reports(spark, data_dir), work_root(spark, "collect"))
+
+
+def explore_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.explore_market(_reports(spark, data_dir), work_root(spark, "explore"))
+
+
+def model_wind_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.model_wind_price(_reports(spark, data_dir), work_root(spark, "model"))
