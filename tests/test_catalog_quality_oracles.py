@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, duckdb_frame, spark_frame
-from wattgrid.plans import catalog, quality, series_stats
+from wattgrid.plans import catalog, quality, series_stats, staging
 from wattgrid.sources.tables import MarketReports
 
 CASES = [
@@ -33,3 +33,36 @@ def test_matches_reference_sql(spark, request, which, name, build, sql):
     got = spark_frame(build(MarketReports.from_dir(spark, data_dir)))
     want = duckdb_frame(sql, data_dir)
     assert_same_rows(got, want, rtol=1e-9, atol=1e-9)
+
+
+MORE = [
+    ("missing_hours", quality.missing_hours, quality.MISSING_HOURS_SQL),
+    ("clip_to_common_range", quality.clip_to_common_range, quality.CLIP_TO_COMMON_RANGE_SQL),
+    ("duplicate_hours", quality.duplicate_hours, quality.DUPLICATE_HOURS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,build,sql", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_quality_views_match_reference_sql(spark, request, which, name, build, sql):
+    data_dir = request.getfixturevalue(which)
+    got = spark_frame(build(MarketReports.from_dir(spark, data_dir)))
+    want = duckdb_frame(sql, data_dir)
+    assert_same_rows(got, want)
+
+
+def test_hub_quantiles_within_rank_tolerance(spark, sf_small):
+    reports = MarketReports.from_dir(spark, sf_small)
+    prices = spark_frame(staging.hub_prices(reports))
+    prices = prices.dropna(subset=["lmp"])
+    prices["month"] = prices.timestamp.dt.to_period("M").dt.start_time.dt.date
+    groups = {k: sorted(g.lmp) for k, g in prices.groupby(["node", "month"])}
+    got = spark_frame(series_stats.lmp_quantiles_approx(reports))
+    assert len(got) == len(groups)
+    for r in got.itertuples():
+        values = groups[(r.node, r.month)]
+        n = len(values)
+        assert r.n == n
+        for q, v in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
+            ranks = [i for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(i - q * (n - 1)) for i in ranks) <= max(1, 0.01 * n)

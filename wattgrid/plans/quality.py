@@ -183,3 +183,80 @@ def _time_bounds_sql() -> str:
 
 
 TIME_BOUNDS_SQL = _time_bounds_sql()
+
+
+def _quality_sql() -> tuple[str, str, str]:
+    from wattgrid.plans.catalog import DATE_SPINE_SQL
+    from wattgrid.plans.market import GAS_HOURLY_SQL
+    series = f"""
+load AS (SELECT timestamp FROM ({staging.LOAD_SERIES_SQL}) WHERE region = 'MISO'),
+wind AS (SELECT timestamp FROM ({staging.WIND_SERIES_SQL})),
+lmp AS (SELECT timestamp FROM ({staging.HUB_PRICE_MEAN_SQL})),
+mix AS (SELECT timestamp FROM ({staging.GENERATION_MIX_SQL})),
+offers AS (SELECT DISTINCT timestamp FROM ({staging.OFFER_SUMMARY_SQL})),
+gas AS (SELECT timestamp FROM ({GAS_HOURLY_SQL}))"""
+    missing = f"""
+WITH grid AS (
+  SELECT unnest(generate_series(CAST(day AS TIMESTAMP), CAST(day AS TIMESTAMP) + INTERVAL 23 HOUR,
+                                INTERVAL 1 HOUR)) AS timestamp
+  FROM ({DATE_SPINE_SQL})),
+{series}
+SELECT 'load' AS source, timestamp FROM grid WHERE timestamp NOT IN (SELECT timestamp FROM load)
+UNION ALL SELECT 'wind', timestamp FROM grid WHERE timestamp NOT IN (SELECT timestamp FROM wind)
+UNION ALL SELECT 'lmp', timestamp FROM grid WHERE timestamp NOT IN (SELECT timestamp FROM lmp)
+UNION ALL SELECT 'mix', timestamp FROM grid WHERE timestamp NOT IN (SELECT timestamp FROM mix)
+UNION ALL SELECT 'offers', timestamp FROM grid WHERE timestamp NOT IN (SELECT timestamp FROM offers)
+UNION ALL SELECT 'gas', timestamp FROM grid WHERE timestamp NOT IN (SELECT timestamp FROM gas)
+"""
+    clip = f"""
+WITH {series},
+b AS (SELECT (SELECT min(timestamp) FROM load) AS lo, (SELECT max(timestamp) FROM offers) AS hi),
+allrows AS (
+  SELECT 'load' AS source, timestamp FROM load UNION ALL SELECT 'wind', timestamp FROM wind
+  UNION ALL SELECT 'lmp', timestamp FROM lmp UNION ALL SELECT 'mix', timestamp FROM mix
+  UNION ALL SELECT 'gas', timestamp FROM gas UNION ALL SELECT 'offers', timestamp FROM offers)
+SELECT source,
+       count(*) FILTER (WHERE timestamp BETWEEN lo AND hi) AS rows_kept,
+       count(*) FILTER (WHERE NOT (timestamp BETWEEN lo AND hi)) AS rows_dropped,
+       min(timestamp) FILTER (WHERE timestamp BETWEEN lo AND hi) AS first_ts,
+       max(timestamp) FILTER (WHERE timestamp BETWEEN lo AND hi) AS last_ts
+FROM allrows, b GROUP BY source
+"""
+    day_ok = "try_strptime(trim(market_day), '%m/%d/%Y') IS NOT NULL AND hour_ending BETWEEN 1 AND 24"
+    ts = "CAST(CAST(try_strptime(trim(market_day), '%m/%d/%Y') AS DATE) AS TIMESTAMP) + to_hours(hour_ending - 1)"
+    dup = f"""
+WITH daily AS (
+  SELECT CAST(try_strptime(regexp_extract(source_file, '^([0-9]{{8}})', 1), '%Y%m%d') AS TIMESTAMP)
+           + to_hours(market_hour_ending - 1) AS timestamp, source_file
+  FROM mix_daily_reports WHERE market_hour_ending BETWEEN 1 AND 24),
+daily_ok AS (SELECT * FROM daily WHERE timestamp IS NOT NULL),
+yearly AS (
+  SELECT CAST(market_date AS TIMESTAMP) + to_hours(hour_ending - 1) AS timestamp,
+         lower(trim(fuel_type)) AS fuel, fuel_type, source_file
+  FROM mix_yearly_reports WHERE hour_ending BETWEEN 1 AND 24),
+counted AS (
+  SELECT 'load' AS source, {ts} AS timestamp, count(*) AS lines, count(DISTINCT source_file) AS files
+  FROM load_reports WHERE {day_ok} AND upper(trim(region)) = 'MISO' GROUP BY 2
+  UNION ALL
+  SELECT 'wind', {ts}, count(*), count(DISTINCT source_file) FROM wind_reports WHERE {day_ok} GROUP BY 2
+  UNION ALL
+  SELECT 'mix_daily', timestamp, count(*), count(DISTINCT source_file) FROM daily_ok GROUP BY 2
+  UNION ALL
+  SELECT 'mix_yearly', k.timestamp, k.lines, f.files
+  FROM (SELECT timestamp, max(keys) AS lines FROM (
+          SELECT timestamp, fuel, count(DISTINCT fuel_type) AS keys FROM yearly GROUP BY 1, 2)
+        GROUP BY 1) k
+  JOIN (SELECT timestamp, count(DISTINCT source_file) AS files FROM yearly GROUP BY 1) f USING (timestamp)
+  UNION ALL
+  SELECT 'mix_both', h.timestamp, 2, count(DISTINCT x.source_file)
+  FROM (SELECT DISTINCT timestamp FROM daily_ok INTERSECT SELECT DISTINCT timestamp FROM yearly) h
+  JOIN (SELECT timestamp, source_file FROM daily_ok UNION ALL SELECT timestamp, source_file FROM yearly) x
+    USING (timestamp)
+  GROUP BY h.timestamp)
+SELECT source, timestamp, CAST(lines AS BIGINT) AS lines, CAST(files AS BIGINT) AS files
+FROM counted WHERE lines > 1
+"""
+    return missing, clip, dup
+
+
+MISSING_HOURS_SQL, CLIP_TO_COMMON_RANGE_SQL, DUPLICATE_HOURS_SQL = _quality_sql()
