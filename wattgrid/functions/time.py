@@ -44,7 +44,7 @@ def market_day_hour(text: Column | str, hour_ending: Column | str) -> Column:
     he = _col(hour_ending)
     ok = s.rlike(MARKET_DAY_PATTERN) & he.between(1, 24)
     return F.when(ok, F.try_make_timestamp_ntz(
-        parts[2].cast("int"), parts[0].cast("int"), parts[1].cast("int"),
+        F.get(parts, 2).cast("int"), F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"),
         he - 1, F.lit(0), F.lit(0)))
 
 
@@ -79,8 +79,8 @@ def parse_hour_beginning(text: Column | str) -> Column:
     parts = F.split(s, r"[/ :]+")
     ok = s.rlike(HOUR_BEGINNING_PATTERN)
     return F.when(ok, F.try_make_timestamp_ntz(
-        parts[2].cast("int"), parts[0].cast("int"), parts[1].cast("int"),
-        parts[3].cast("int"), parts[4].cast("int"), F.lit(0)))
+        F.get(parts, 2).cast("int"), F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"),
+        F.get(parts, 3).cast("int"), F.get(parts, 4).cast("int"), F.lit(0)))
 
 
 def month_start(ts: Column | str) -> Column:

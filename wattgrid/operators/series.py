@@ -1,32 +1,44 @@
 """Time-series operators: as-of upsampling, duration curves and decomposition.
 
-All of them number rows with :func:`global_positions` and reach neighbours
-through halo blocks, so no step needs a whole series in one task.
+Row-order steps number rows with :func:`global_positions` and reach
+neighbours through halo blocks; the as-of upsampling works inside calendar
+buckets.  No step needs a whole series in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from wattgrid.operators.ordered import (_partitions, block_size_for, global_positions,
-                                        halo_blocks, neighbour_window, with_neighbours)
+                                        halo_blocks, neighbour_window)
 
 
 def upsample_ffill(df: DataFrame, ts: str, value_cols: list[str], step_hours: int = 1,
-                   out_ts: str = "timestamp") -> DataFrame:
+                   out_ts: str = "timestamp", keys: list[str] | None = None) -> DataFrame:
     """Regular grid from the first to the last observation, carried forward.
 
     Each grid point takes the row of the latest observation at or before it,
     even when that row's values are NULL.  The last observation yields only
-    its own instant.  Observation times must be unique.
+    its own instant.  Observation times must be unique per series (``keys``).
+
+    The next observation is found with ``lead`` inside calendar-year buckets
+    (a bucket holds at most a year of observations, whatever the data size);
+    the last row of a bucket takes the first time of the series' next
+    non-empty bucket from a table of one row per series and year.
     """
-    obs = df.select(F.col(ts).cast("timestamp_ntz").alias("_t"), *value_cols).persist()
-    numbered, n = global_positions(obs, [F.col("_t").asc()], "_pos")
-    with_next = with_neighbours(numbered, "_pos", n, {"_next": ("_t", 1)})
+    keys = list(keys or [])
+    obs = df.select(*keys, F.col(ts).cast("timestamp_ntz").alias("_t"), *value_cols) \
+        .withColumn("_y", F.year("_t"))
+    inner = F.lead("_t").over(Window.partitionBy(*keys, "_y").orderBy("_t"))
+    firsts = obs.groupBy(*keys, "_y").agg(F.min("_t").alias("_first"))
+    following = firsts.select(
+        *keys, "_y", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_y")).alias("_after"))
+    joined = obs.withColumn("_inner", inner).join(F.broadcast(following), keys + ["_y"], "left")
+    nxt = F.coalesce(F.col("_inner"), F.col("_after"))
     step = F.expr(f"INTERVAL {int(step_hours)} HOURS")
-    last = F.coalesce(F.col("_next") - step, F.col("_t"))
+    last = F.coalesce(nxt - step, F.col("_t"))
     grid = F.sequence(F.col("_t"), F.greatest(last, F.col("_t")), step)
-    return with_next.select(F.explode(grid).alias(out_ts), *value_cols)
+    return joined.select(*keys, F.explode(grid).alias(out_ts), *value_cols)
 
 
 def duration_curve(df: DataFrame, value: str, tiebreak: str,

@@ -87,6 +87,8 @@ class StagedSeries:
     @property
     def offers(self) -> DataFrame:
         if self._offers is None:
+            # the summary is read twice (its codes, then the pivot): compute it once
+            self.offer_summary = self.offer_summary.persist()
             self._offers = offer_pivot(self.reports, self.offer_summary, self._technologies)
         return self._offers
 
