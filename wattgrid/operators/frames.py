@@ -42,19 +42,27 @@ def keep_latest_landing(lines: DataFrame, whole: DataFrame | None = None,
     return lines.join(bounded_broadcast(latest, max_broadcast_rows), units + [landed], "left_semi")
 
 
+def landing_order(landed: str = "landed_at", file_col: str = "source_file") -> Column:
+    """One BIGINT that orders landings: microseconds since 1970 of ``landed``, times 1024,
+    plus a hash of the file name to break ties between files landing in the same microsecond.
+
+    A primitive ordering keeps ``max_by`` inside hash aggregation (a struct
+    ordering would force a sort-based aggregate).
+    """
+    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {landed})")
+    return micros * 1024 + F.pmod(F.xxhash64(F.col(file_col)), F.lit(1024))
+
+
 def latest_per_key_mean(df: DataFrame, keys: list[str], measures: list[str],
                         landed: str = "landed_at", file_col: str = "source_file") -> DataFrame:
     """Per key, the mean of each measure over the lines of the latest-landed file.
 
-    Two aggregates, both with map-side combine: per key and landing (mean of
-    non-null values), then per key the landing with the greatest
-    (``landed``, ``file_col``).
+    Two hash aggregates, both with map-side combine: per key and landing
+    (mean of non-null values), then per key the values of the latest landing.
     """
     per_landing = df.groupBy(*keys, landed, file_col).agg(
-        *[F.avg(m).alias(m) for m in measures])
-    picked = per_landing.groupBy(*keys).agg(
-        F.max_by(F.struct(*measures), F.struct(landed, file_col)).alias("_v"))
-    return picked.select(*keys, *[F.col(f"_v.{m}").alias(m) for m in measures])
+        *[F.avg(m).alias(m) for m in measures]).withColumn("_o", landing_order(landed, file_col))
+    return per_landing.groupBy(*keys).agg(*[F.max_by(m, "_o").alias(m) for m in measures])
 
 
 def pivot_measures(df: DataFrame, index: list[str], column: str, measures: list[str],

@@ -106,8 +106,8 @@ def _landing_stats(lines: DataFrame, bad: Column) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.count_if(bad).alias("bad_lines"))
     return per_landing.groupBy("source_file").agg(
         F.count("landed_at").alias("landings"),
-        F.max_by(F.struct("lines", "bad_lines"), "landed_at").alias("_l")
-    ).select("source_file", "landings", "_l.lines", "_l.bad_lines")
+        F.max_by("lines", "landed_at").alias("lines"),
+        F.max_by("bad_lines", "landed_at").alias("bad_lines"))
 
 
 def file_landings(reports: MarketReports) -> DataFrame:

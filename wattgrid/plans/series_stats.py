@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from wattgrid.functions import file_day, hour_ending_timestamp, month_start
+from wattgrid.operators.frames import landing_order
 from wattgrid.plans import staging
 from wattgrid.schemas import HOUR_COLUMNS, SPIKE_LIMIT
 from wattgrid.sources.tables import MarketReports
@@ -63,10 +64,11 @@ def node_prices(reports: MarketReports) -> DataFrame:
     Lines are resolved per market day, node and price type before the 24
     hour columns are unpivoted, so the shuffle moves one row per line.
     """
-    lmp = reports.lmp
+    lmp = reports.lmp.withColumn("_o", landing_order())
     latest = lmp.groupBy(file_day("source_file").alias("_day"), "node", "value_type").agg(
-        F.max_by(F.array(*HOUR_COLUMNS), F.col("landed_at")).alias("_h"))
-    rows = latest.select("_day", "node", "value_type", F.posexplode("_h").alias("_k", "value"))
+        *[F.max_by(h, "_o").alias(h) for h in HOUR_COLUMNS])
+    rows = latest.select("_day", "node", "value_type",
+                         F.posexplode(F.array(*HOUR_COLUMNS)).alias("_k", "value"))
     return rows.select(hour_ending_timestamp(F.col("_day"), F.col("_k") + 1).alias("timestamp"),
                        "node", "value_type", "value").filter(F.col("timestamp").isNotNull())
 

@@ -196,8 +196,11 @@ def distinct_offer_lines(reports: MarketReports) -> DataFrame:
     cols = ["unit_type", "economic_max", "economic_min", "emergency_max",
             *PRICE_COLUMNS, *MW_COLUMNS]
     lines = offer_lines(reports).filter(F.col("timestamp").isNotNull())
-    one = lines.groupBy("unit_code", "timestamp").agg(F.min(F.struct(*cols)).alias("_l"))
-    return one.select("unit_code", "timestamp", *[F.col(f"_l.{c}").alias(c) for c in cols])
+    # every column is taken from the same line: the one with the least hash of its values
+    pick = -F.xxhash64(*[F.col(c) for c in cols])
+    one = lines.withColumn("_h", pick).groupBy("unit_code", "timestamp").agg(
+        *[F.max_by(c, "_h").alias(c) for c in cols])
+    return one.select("unit_code", "timestamp", *cols)
 
 
 def offer_row_prices(reports: MarketReports) -> DataFrame:
