@@ -80,3 +80,14 @@ def test_workbook_sheets_and_bad_lines(spark, folder):
     assert list(got.sheet) == ["2014", "2014", "2014(1)", "2014(1)"]
     assert got.rt_generation_mw.isna().sum() == 1
     assert len(got) == 4
+
+
+def test_staged_csv_round_trip(spark, sf_tiny, folder):
+    from wattgrid.plans import staging
+    from wattgrid.sources.files import read_staged_csv, write_csv
+    from wattgrid.sources.tables import MarketReports
+    staged = staging.wind_series(MarketReports.from_dir(spark, sf_tiny))
+    path = os.path.join(folder, "wind_csv")
+    write_csv(staged, path)
+    back = read_staged_csv(spark, path, staged.schema)
+    assert back.exceptAll(staged).count() == 0 and staged.exceptAll(back).count() == 0

@@ -294,3 +294,7 @@ def explore_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_wind_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.model_wind_price(_reports(spark, data_dir), work_root(spark, "model"))
+
+
+def target_split_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.target_split_series(_models(spark, data_dir).rows)

@@ -474,3 +474,9 @@ c AS (SELECT j, s - avg(s) OVER () AS seasonal FROM s)
 SELECT timestamp, value, trend, seasonal, value - trend - seasonal AS residual
 FROM t JOIN c ON c.j = t.pos % 720 WHERE n >= 1440
 """
+
+
+def target_split_series(rows: ModelRows, cut: str = TIME_CUT) -> DataFrame:
+    """Long (timestamp, series, value) rows of the wind offer price, 'train' before ``cut``, 'test' after."""
+    split = time_split(rows.frame, cut)
+    return split.select("timestamp", F.col("split").alias("series"), F.col("label").alias("value"))

@@ -176,3 +176,8 @@ def read_report_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]
 def write_csv(df: DataFrame, path: str) -> None:
     """Save a staged table as CSV with a header line (for tools that read text)."""
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def read_staged_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a staged table saved as CSV with a header line, with a declared schema."""
+    return spark.read.schema(schema).option("header", True).csv(path)
