@@ -27,44 +27,43 @@ def describe(df: DataFrame, columns: list[str], tiebreak: str, exact: bool = Tru
     Exact quartiles interpolate between order statistics at ``q * (count - 1)``.
     They are read from a distributed sort (rows numbered by range partitions,
     ties split by ``tiebreak``), so no column's values gather in one task.
-    The approximate mode uses mergeable quantile sketches instead.
+    The approximate mode uses mergeable quantile sketches instead.  Columns
+    without values still get a row (count 0, the rest NULL).
     """
-    long = long_values(df, columns, tiebreak).persist()
+    spark = df.sparkSession
+    long = long_values(df, columns, tiebreak).filter(F.col("v").isNotNull()).persist()
+    names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)],
+                                  "column_name string, _order int")
     basic = long.groupBy("column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"), F.max("v").alias("max"))
-    names = F.array(*[F.lit(c) for c in columns])
-    order = F.array_position(names, F.col("column_name"))
     if not exact:
         q = F.percentile_approx("v", F.array(*[F.lit(x) for x in QUARTILES]), accuracy)
-        approx = long.groupBy("column_name").agg(q.alias("_q"))
-        out = basic.join(approx, "column_name", "left")
+        stats = basic.join(long.groupBy("column_name").agg(q.alias("_q")), "column_name")
         quart = [F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])]
     else:
         stats = basic.cache()
         counts = {r["column_name"]: r["count"] for r in stats.select("column_name", "count").collect()}
-        numbered, _ = global_positions(long.filter(F.col("v").isNotNull()),
-                                       [F.col("column_name"), F.col("v"), F.col(tiebreak)], "_pos")
+        numbered, _ = global_positions(long, [F.col("column_name"), F.col("v"), F.col(tiebreak)], "_pos")
         offset, wanted = 0, []
         for c in sorted(counts):
             n = counts[c]
-            if n:
-                for q, label in zip(QUARTILES, ["p25", "p50", "p75"]):
-                    h = q * (n - 1)
-                    lo, hi = math.floor(h), math.ceil(h)
-                    wanted.append((c, label, offset + lo, 1.0 - (h - lo)))
-                    if hi != lo:
-                        wanted.append((c, label, offset + hi, h - lo))
+            for q, label in zip(QUARTILES, ["p25", "p50", "p75"]):
+                h = q * (n - 1)
+                lo, hi = math.floor(h), math.ceil(h)
+                wanted.append((c, label, offset + lo, 1.0 - (h - lo)))
+                if hi != lo:
+                    wanted.append((c, label, offset + hi, h - lo))
             offset += n
-        spark = df.sparkSession
         picks = spark.createDataFrame(wanted, "column_name string, label string, _pos long, w double")
         hit = numbered.select("_pos", "v").join(bounded_broadcast(picks), "_pos")
         quart_long = hit.groupBy("column_name").pivot("label", ["p25", "p50", "p75"]).agg(
             F.sum(F.col("v") * F.col("w")))
-        out = stats.join(quart_long, "column_name", "left")
+        stats = stats.join(quart_long, "column_name", "left")
         quart = [F.col(n) for n in ["p25", "p50", "p75"]]
-    return out.select("column_name", "count", "mean", "stddev", "min", *quart, "max") \
-        .orderBy(order)
+    out = F.broadcast(names).join(stats, "column_name", "left")
+    return out.select("column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev",
+                      "min", *quart, "max", "_order").orderBy("_order").drop("_order")
 
 
 def pairwise_fit(df: DataFrame, features: list[str], target: str) -> DataFrame:
