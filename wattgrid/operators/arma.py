@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from wattgrid.operators.ordered import _partitions, block_size_for, global_positions
+from wattgrid.operators.ordered import _partitions, block_size_for, time_positions
 
 
 def _block_sums(df: DataFrame, k: int, thetas: np.ndarray, block: int) -> list[dict]:
@@ -87,7 +87,7 @@ def fit_ma1_regression(df: DataFrame, k: int, grid: int = 41, refinements: int =
     Rows are consecutive in time order.  Theta is found by a grid over
     (-1, 1) refined around the best point; every grid is one distributed pass.
     """
-    numbered, n = global_positions(df.select("timestamp", "label", "x"), [F.col("timestamp")], "_p")
+    numbered, n = time_positions(df.select("timestamp", "label", "x"), "timestamp", "_p")
     numbered = numbered.persist()
     block = block_size_for(n, 1, _partitions(df, num_partitions))
     lo, hi = -0.999, 0.999

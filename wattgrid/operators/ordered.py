@@ -98,3 +98,28 @@ def with_neighbours(df: DataFrame, position: str, n: int, columns: dict[str, tup
         exprs[out] = F.lead(src, off).over(w) if off > 0 else F.lag(src, -off).over(w)
     return (blocks.repartition(parts, "_block").withColumns(exprs)
             .filter("_core").drop("_block", "_core"))
+
+
+def time_positions(df: DataFrame, ts: str, name: str = "position",
+                   bucket_days: int = 30) -> tuple[DataFrame, int]:
+    """Number rows 0..n-1 by a unique timestamp, without sampling the data.
+
+    Rows fall in fixed calendar buckets of ``bucket_days``; a bucket holds at
+    most that span of a series with unique times (720 hourly rows for 30 days),
+    so no bucket can be hot.  Rows are numbered inside their bucket and shifted
+    by the counts of earlier buckets (one small aggregate, one row per bucket).
+    """
+    seconds = bucket_days * 86_400
+    epoch = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', CAST({ts} AS TIMESTAMP_NTZ))")
+    bucketed = df.withColumn("_bk", F.floor(epoch / seconds).cast("bigint"))
+    counts = {r["_bk"]: r["count"] for r in bucketed.groupBy("_bk").count().collect()}
+    offsets, running = {}, 0
+    for b in sorted(counts):
+        offsets[b] = running
+        running += counts[b]
+    if not offsets:
+        return df.withColumn(name, F.lit(None).cast("bigint")), 0
+    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o))])
+    local = F.row_number().over(Window.partitionBy("_bk").orderBy(ts)) - 1
+    out = bucketed.withColumn(name, (F.element_at(offset_map, F.col("_bk")) + local).cast("bigint"))
+    return out.drop("_bk"), running

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from wattgrid.operators.ordered import (_partitions, block_size_for, global_positions,
-                                        halo_blocks, neighbour_window)
+                                        halo_blocks, neighbour_window, time_positions)
 
 
 def upsample_ffill(df: DataFrame, ts: str, value_cols: list[str], step_hours: int = 1,
@@ -53,12 +53,12 @@ def centered_trend(df: DataFrame, ts: str, value: str, period: int,
                    num_partitions: int | None = None) -> tuple[DataFrame, int]:
     """Centred moving average over ``period`` rows of the non-null values in time order.
 
-    For even periods the two end rows weigh one half.  NULL for the first and
+    Times must be unique.  For even periods the two end rows weigh one half.  NULL for the first and
     last ``period // 2`` rows.  Returns (frame with ``position``, ``value``,
     ``trend``; row count).
     """
     rows = df.filter(F.col(value).isNotNull()).select(ts, F.col(value).alias("value")).persist()
-    numbered, n = global_positions(rows, [F.col(ts).asc()], "position", num_partitions)
+    numbered, n = time_positions(rows, ts, "position")
     half = period // 2
     parts = _partitions(df, num_partitions)
     block = block_size_for(n, half, parts)
@@ -88,6 +88,7 @@ def seasonal_decompose(df: DataFrame, ts: str, value: str, period: int,
     two periods of data.
     """
     trended, n = centered_trend(df, ts, value, period, num_partitions)
+    trended = trended.persist()
     if n < 2 * period:
         return trended.limit(0).select(ts, "value", "trend",
                                        F.lit(None).cast("double").alias("seasonal"),

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from wattgrid.operators import linalg
-from wattgrid.operators.ordered import global_positions
+from wattgrid.operators.ordered import global_positions, time_positions
 from wattgrid.operators.series import centered_trend, seasonal_decompose
 
 TARGET = "wind_wavg_price"
@@ -201,7 +201,7 @@ def ols_fit_stats(rows: ModelRows) -> DataFrame:
     mom = resid.agg(F.sum(F.col("e") ** 2).alias("sse"), F.avg("e").alias("mu")).first()
     mu = mom["mu"]
     cm = resid.agg(*[F.avg((F.col("e") - F.lit(mu)) ** p).alias(f"m{p}") for p in (2, 3, 4)]).first()
-    numbered, total = global_positions(resid, [F.col("timestamp")], "_p")
+    numbered, total = time_positions(resid, "timestamp", "_p")
     prev = with_neighbours(numbered, "_p", total, {"_prev": ("e", -1)})
     dw_num = prev.agg(F.sum((F.col("e") - F.col("_prev")) ** 2)).first()[0] or 0.0
     sse = mom["sse"]
@@ -232,7 +232,7 @@ def ridge_cv(rows: ModelRows, train: DataFrame) -> DataFrame:
 
 
 def _folds(train: DataFrame, folds: int = 3) -> DataFrame:
-    numbered, n = global_positions(train, [F.col("timestamp")], "_p")
+    numbered, n = time_positions(train, "timestamp", "_p")
     q, r = divmod(n, folds)
     sizes = [q + 1 if i < r else q for i in range(folds)]
     bounds, acc = [], 0
