@@ -50,3 +50,18 @@ def test_repeated_batch_id_is_skipped(spark, sf_tiny, folder):
     assert m1["version"] == m2["version"] == 1
     bad = runner.quarantine(table)
     assert bad.count() == source.filter(F.col("hour_ending").isNull()).count() > 0
+
+
+def test_incremental_market_equals_batch_table(spark, sf_tiny, folder):
+    from wattgrid.plans import market
+    from wattgrid.sources.tables import MarketReports
+    from wattgrid.streaming.market import IncrementalMarket
+    reports = MarketReports.from_dir(spark, sf_tiny)
+    job = IncrementalMarket(spark, reports, os.path.join(folder, "market"))
+    job.run(landings_per_batch=700, max_batches=1)
+    incremental = job.run(landings_per_batch=700)
+    batch = market.market_hourly(reports)
+    got = spark_frame(incremental.select(*batch.columns))
+    assert_same_rows(got, spark_frame(batch))
+    extra = [c for c in incremental.columns if c not in batch.columns]
+    assert incremental.select(*extra).dropna(how="all").count() == 0

@@ -43,7 +43,10 @@ class IncrementalMarket:
         self.tables = {name: SnapshotTable(spark, f"{self.root}/{name}", rule.schema)
                        for name, _, rule in LANDED}
         self.market = SnapshotTable(spark, f"{self.root}/market", None)
-        names = {r["code"]: r["name"] for r in reports.unit_types.collect()}
+        lookup = reports.unit_types.limit(batch_market.MAX_TECHNOLOGIES + 1).collect()
+        if len(lookup) > batch_market.MAX_TECHNOLOGIES:
+            raise ValueError("too many technology codes to pivot")
+        names = {r["code"]: r["name"] for r in lookup}
         self.technologies = [(c, snake_case(names[c])) for c in sorted(names)]
         self._static = None
 
