@@ -91,3 +91,40 @@ def test_staged_csv_round_trip(spark, sf_tiny, folder):
     write_csv(staged, path)
     back = read_staged_csv(spark, path, staged.schema)
     assert back.exceptAll(staged).count() == 0 and staged.exceptAll(back).count() == 0
+
+
+def _csv_cell(v):
+    if v is None or (isinstance(v, float) and v != v):
+        return ""
+    return repr(v) if isinstance(v, float) else str(v)
+
+
+def test_daily_files_rebuild_staged_series(spark, sf_tiny, folder):
+    import calendar
+
+    from helpers import assert_same_rows
+    from wattgrid.plans import staging
+    from wattgrid.schemas import HOUR_COLUMNS, MW_COLUMNS, PRICE_COLUMNS
+    from wattgrid.sources.tables import MarketReports
+
+    tables = MarketReports.from_dir(spark, sf_tiny)
+    layouts = {
+        "lmp_reports": (["node", "node_type", "value_type", *HOUR_COLUMNS], 3),
+        "offer_reports": (["unit_code", "unit_type", "date_time_beginning", "economic_max",
+                           "economic_min", "emergency_max", *PRICE_COLUMNS, *MW_COLUMNS], 0),
+    }
+    for table, (cols, header_row) in layouts.items():
+        frame = tables.table(table)
+        latest = frame.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+        lines = spark_frame(frame.join(latest, ["source_file", "landed_at"]))
+        for (name, landed), part in lines.groupby(["source_file", "landed_at"]):
+            # preamble lines are made up for the test
+            body = [f"preamble {i}" for i in range(header_row)] + [",".join(cols)]
+            body += [",".join(_csv_cell(v) for v in row) for row in part[cols].itertuples(index=False)]
+            path = os.path.join(folder, name)
+            _write(path, body)
+            stamp = calendar.timegm(landed.timetuple()) + landed.microsecond / 1e6
+            os.utime(path, (stamp, stamp))
+    from_files = MarketReports(spark=spark, frames=read_report_folder(spark, folder))
+    for build in (staging.hub_prices, staging.offer_summary):
+        assert_same_rows(spark_frame(build(from_files)), spark_frame(build(tables)))
