@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from wattgrid.operators.ordered import _partitions, block_size_for, time_positions
+from wattgrid.operators.ordered import partition_count, block_size_for, time_positions
 
 
 def _block_sums(df: DataFrame, k: int, thetas: np.ndarray, block: int) -> list[dict]:
@@ -89,7 +89,7 @@ def fit_ma1_regression(df: DataFrame, k: int, grid: int = 41, refinements: int =
     """
     numbered, n = time_positions(df.select("timestamp", "label", "x"), "timestamp", "_p")
     numbered = numbered.persist()
-    block = block_size_for(n, 1, _partitions(df, num_partitions))
+    block = block_size_for(n, 1, partition_count(df, num_partitions))
     lo, hi = -0.999, 0.999
     best_theta, best = None, None
     for _ in range(refinements + 1):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def _partitions(df: DataFrame, requested: int | None) -> int:
+def partition_count(df: DataFrame, requested: int | None) -> int:
     if requested:
         return requested
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -30,7 +30,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     ``order`` must be a total order (add a unique tie-break).  Returns the
     frame with a BIGINT ``name`` column and the row count n.
     """
-    parts = _partitions(df, num_partitions)
+    parts = partition_count(df, num_partitions)
     ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
@@ -89,7 +89,7 @@ def with_neighbours(df: DataFrame, position: str, n: int, columns: dict[str, tup
     """
     back = max([-o for _, o in columns.values()] + [0])
     ahead = max([o for _, o in columns.values()] + [0])
-    parts = _partitions(df, num_partitions)
+    parts = partition_count(df, num_partitions)
     block = block_size_for(n, max(back, ahead), parts)
     blocks = halo_blocks(df, position, block, back, ahead)
     w = neighbour_window(position)

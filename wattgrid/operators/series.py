@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from wattgrid.operators.ordered import (_partitions, block_size_for, global_positions,
+from wattgrid.operators.ordered import (partition_count, block_size_for, global_positions,
                                         halo_blocks, neighbour_window, time_positions)
 
 
@@ -60,7 +60,7 @@ def centered_trend(df: DataFrame, ts: str, value: str, period: int,
     rows = df.filter(F.col(value).isNotNull()).select(ts, F.col(value).alias("value")).persist()
     numbered, n = time_positions(rows, ts, "position")
     half = period // 2
-    parts = _partitions(df, num_partitions)
+    parts = partition_count(df, num_partitions)
     block = block_size_for(n, half, parts)
     blocks = halo_blocks(numbered, "position", block, half, half)
     w = neighbour_window("position")

@@ -40,6 +40,17 @@ class MarketReports:
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "MarketReports":
         return cls(spark=spark, data_dir=data_dir)
 
+    @classmethod
+    def from_report_files(cls, spark: SparkSession, files_dir: str,
+                          lookup_dir: str | None = None) -> "MarketReports":
+        """Report tables read from a folder of landed report files.
+
+        The gas sheet and the technology lookup come from ``lookup_dir``
+        (Parquet tables) when given.
+        """
+        from wattgrid.sources.files import read_report_folder
+        return cls(spark=spark, data_dir=lookup_dir, frames=read_report_folder(spark, files_dir))
+
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:
             if self.data_dir is None:
