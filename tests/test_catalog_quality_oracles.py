@@ -1,4 +1,4 @@
-"""Catalogue, quality and single-series statistics against reference SQL."""
+"""Catalogue, quality and single-series statistics against equivalent SQL."""
 
 import pytest
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name, build, sql):
+def test_matches_equivalent_sql(spark, request, which, name, build, sql):
     data_dir = request.getfixturevalue(which)
     got = spark_frame(build(MarketReports.from_dir(spark, data_dir)))
     want = duckdb_frame(sql, data_dir)
@@ -44,7 +44,7 @@ MORE = [
 
 @pytest.mark.parametrize("name,build,sql", MORE, ids=[c[0] for c in MORE])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_quality_views_match_reference_sql(spark, request, which, name, build, sql):
+def test_quality_views_match_equivalent_sql(spark, request, which, name, build, sql):
     data_dir = request.getfixturevalue(which)
     got = spark_frame(build(MarketReports.from_dir(spark, data_dir)))
     want = duckdb_frame(sql, data_dir)

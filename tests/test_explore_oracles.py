@@ -1,4 +1,4 @@
-"""Exploration queries against reference SQL over the same raw tables."""
+"""Exploration queries against equivalent SQL over the same raw tables."""
 
 import pytest
 
@@ -27,7 +27,7 @@ def markets(spark, sf_small, odd_dir):
 
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(request, markets, which, name, build, sql):
+def test_matches_equivalent_sql(request, markets, which, name, build, sql):
     data_dir = request.getfixturevalue(which)
     got = spark_frame(build(markets[data_dir]))
     want = duckdb_frame(explore.over_market(sql, market.MARKET_HOURLY_SQL), data_dir)
@@ -63,7 +63,7 @@ def test_profile_approx_within_rank_tolerance(spark, sf_small, markets):
     ("centered_trend", modeling.wind_price_trend, modeling.CENTERED_TREND_SQL),
     ("seasonal_decompose", modeling.wind_price_decomposition, modeling.SEASONAL_DECOMPOSE_SQL),
 ])
-def test_series_models_match_reference_sql(sf_small, markets, name, build, sql):
+def test_series_models_match_equivalent_sql(sf_small, markets, name, build, sql):
     got = spark_frame(build(markets[sf_small]))
     want = duckdb_frame(explore.over_market(sql, market.MARKET_HOURLY_SQL), sf_small)
     assert_same_rows(got, want, rtol=1e-7, atol=1e-7)

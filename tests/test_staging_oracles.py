@@ -1,4 +1,4 @@
-"""Staged series against their reference SQL, on the small and the odd tables."""
+"""Staged series against their equivalent SQL, on the small and the odd tables."""
 
 import pytest
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name, build, sql):
+def test_matches_equivalent_sql(spark, request, which, name, build, sql):
     data_dir = request.getfixturevalue(which)
     got = spark_frame(build(MarketReports.from_dir(spark, data_dir)))
     want = duckdb_frame(sql, data_dir)

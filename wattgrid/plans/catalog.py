@@ -177,7 +177,7 @@ def late_landings(reports: MarketReports, late_hours: int = 48) -> DataFrame:
         "kind", "source_file", "landed_at", "market_day", "delay_hours", "posting")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _RUN_DAY = ("(SELECT max(CAST(try_strptime(regexp_extract(source_file, '^([0-9]{8})', 1), '%Y%m%d') AS DATE))"
             " FROM load_reports)")

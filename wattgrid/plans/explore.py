@@ -110,7 +110,7 @@ def explore_market(market: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # DuckDB statements over a view ``market_hourly`` of the hourly table.
 
 MARKET_PROFILE_SQL = """

@@ -449,7 +449,7 @@ class WindPriceModels:
         }
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # DuckDB statements over a view ``market_hourly`` of the hourly table (period 720 rows).
 
 CENTERED_TREND_SQL = """

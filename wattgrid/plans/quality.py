@@ -137,7 +137,7 @@ def mix_source_overlap(reports: MarketReports) -> DataFrame:
     return long.withColumn("diff_mw", F.col("daily_mw") - F.col("yearly_mw"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 TIME_BOUNDS_SQL = """
 WITH load AS ({load}), wind AS ({wind}), lmp AS ({lmp}), mix AS ({mix}),

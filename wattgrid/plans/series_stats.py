@@ -105,7 +105,7 @@ def capacity_by_type_daily(reports: MarketReports) -> DataFrame:
         F.max("economic_max").alias("max_economic_max"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 FORECAST_ERROR_STATS_SQL = f"""
 SELECT region, CAST(date_trunc('month', timestamp) AS DATE) AS month, count(*) AS n,

@@ -232,7 +232,7 @@ def decode_unit_types(reports: MarketReports) -> DataFrame:
                          "offer_lines")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # DuckDB statements over the raw tables (registered as views under their
 # names) that state what each staged series holds; tests compare with them.
 

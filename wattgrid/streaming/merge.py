@@ -215,7 +215,7 @@ def _load_view(state: DataFrame) -> DataFrame:
 LOAD = MergeRule("load", LOAD_SCHEMA, _load_prepare, "key", ["timestamp", "region"], _load_view)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # DuckDB statements of the final state after every landing has been merged.
 
 OFFER_UPSERT_SQL = """
