@@ -298,3 +298,8 @@ def model_wind_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_split_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.target_split_series(_models(spark, data_dir).rows)
+
+
+def node_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long node-level prices: per day, node and price type, the latest landed line's hours."""
+    return series_stats.node_prices(_reports(spark, data_dir))
