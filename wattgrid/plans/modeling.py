@@ -11,7 +11,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from wattgrid.operators import linalg
@@ -114,15 +113,6 @@ def _fit_moments(frame: DataFrame, names: list[str], minimum: int = 2):
     m = linalg.moments(frame, "x", "label", len(names)).get(None)
     return m if m is not None and m.n >= minimum else None
 
-def _coef_frame(spark, terms: list[str], values: list, extra: dict | None = None,
-                schema_extra: str = "") -> DataFrame:
-    rows = []
-    for t, v in zip(terms, values):
-        v = None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
-        rows.append((t, v) + tuple((extra or {}).get(t, ())))
-    return spark.createDataFrame(rows, "term string, coefficient double" + schema_extra)
-
-
 def linear_fit(rows: ModelRows, train: DataFrame) -> DataFrame:
     """Least squares with intercept on train rows; dependent features flagged, left out."""
     m = _fit_moments(train, rows.names)
