@@ -59,8 +59,8 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol=1e-9, at
     e = e.sort_values(keys, na_position="first", kind="mergesort").reset_index(drop=True)
     for c in a.columns:
         if pd.api.types.is_float_dtype(e[c]) or pd.api.types.is_float_dtype(a[c]):
-            x = pd.to_numeric(a[c], errors="coerce").to_numpy(dtype=float)
-            y = pd.to_numeric(e[c], errors="coerce").to_numpy(dtype=float)
+            x = pd.to_numeric(a[c], errors="coerce").astype("Float64").to_numpy(dtype=float, na_value=np.nan)
+            y = pd.to_numeric(e[c], errors="coerce").astype("Float64").to_numpy(dtype=float, na_value=np.nan)
             ok = np.isclose(x, y, rtol=rtol, atol=atol, equal_nan=True)
             assert ok.all(), (c, a.loc[~ok].head(), e.loc[~ok].head())
         else:
