@@ -222,13 +222,13 @@ OFFER_UPSERT_SQL = """
 WITH lines AS (
   SELECT *, try_strptime(trim(date_time_beginning), '%m/%d/%Y %H:%M') AS timestamp FROM offer_reports)
 SELECT unit_code, timestamp,
-       arg_max(unit_type, (landed_at, source_file)) AS unit_type,
-       arg_max(economic_max, (landed_at, source_file)) AS economic_max,
-       arg_max(economic_min, (landed_at, source_file)) AS economic_min,
-       arg_max(emergency_max, (landed_at, source_file)) AS emergency_max,
-       arg_max([price_1, price_2, price_3, price_4, price_5, price_6, price_7, price_8, price_9, price_10],
+       arg_max_null(unit_type, (landed_at, source_file)) AS unit_type,
+       arg_max_null(economic_max, (landed_at, source_file)) AS economic_max,
+       arg_max_null(economic_min, (landed_at, source_file)) AS economic_min,
+       arg_max_null(emergency_max, (landed_at, source_file)) AS emergency_max,
+       arg_max_null([price_1, price_2, price_3, price_4, price_5, price_6, price_7, price_8, price_9, price_10],
                (landed_at, source_file)) AS prices,
-       arg_max([mw_1, mw_2, mw_3, mw_4, mw_5, mw_6, mw_7, mw_8, mw_9, mw_10],
+       arg_max_null([mw_1, mw_2, mw_3, mw_4, mw_5, mw_6, mw_7, mw_8, mw_9, mw_10],
                (landed_at, source_file)) AS mws
 FROM lines WHERE timestamp IS NOT NULL GROUP BY unit_code, timestamp
 """
