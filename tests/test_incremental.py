@@ -65,3 +65,40 @@ def test_incremental_market_equals_batch_table(spark, sf_tiny, folder):
     assert_same_rows(got, spark_frame(batch))
     extra = [c for c in incremental.columns if c not in batch.columns]
     assert incremental.select(*extra).dropna(how="all").count() == 0
+
+
+def test_replayed_landings_keep_offer_capacities(spark, sf_tiny, folder):
+    source = read_table(spark, sf_tiny, "offer_reports")
+    table = SnapshotTable(spark, os.path.join(folder, "parts"), merge.OFFER_SUMMARY.schema)
+    runner.apply_batch(table, merge.OFFER_SUMMARY, source)
+    before = spark_frame(runner.read_view(table, merge.OFFER_SUMMARY))
+    runner.apply_batch(table, merge.OFFER_SUMMARY, source)
+    assert_same_rows(spark_frame(runner.read_view(table, merge.OFFER_SUMMARY)), before)
+
+
+def test_wall_clock_bounds_ignore_the_drivers_zone(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from wattgrid.functions import wall_clock
+    value = dt.datetime(2015, 7, 1, 12, 30, 15, 250000)
+    row = spark.sql("SELECT timestamp_ntz'2015-07-01 12:30:15.25' AS t")
+    try:
+        for zone in ("Europe/Berlin", "America/Chicago", "UTC"):
+            monkeypatch.setenv("TZ", zone)
+            time.tzset()
+            assert row.where(F.col("t") == wall_clock(value)).count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_many_and_unknown_technologies_keep_their_columns(spark):
+    from types import SimpleNamespace
+
+    from wattgrid.plans.market import technology_columns
+    lookup = spark.range(1, 1501).selectExpr("cast(id as int) AS code", "concat('Type ', id) AS name")
+    offers = spark.range(1, 1502).selectExpr("cast(id as int) AS unit_type")
+    found = technology_columns(SimpleNamespace(unit_types=lookup), offers)
+    assert len(found) == 1501
+    assert found[0] == (1, "type_1") and found[-1] == (1501, "1501")

@@ -7,6 +7,8 @@ parts, so they do not depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 # Month/day/year as the load and wind history files write it; one- or
@@ -88,6 +90,11 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(_col(ts).cast("date"), "month")
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A time without zone as a literal, the same whatever zone the driver runs in."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def peak_flag(ts: Column | str, first_hour: int = 7, last_hour: int = 21) -> Column:
     """1 for hours of day ``first_hour``..``last_hour`` inclusive, every day; else 0."""
     return F.hour(_col(ts)).between(first_hour, last_hour).cast("int")

@@ -12,28 +12,18 @@ from wattgrid.plans import staging
 from wattgrid.schemas import OFFER_MEASURES, SYSTEM_REGION
 from wattgrid.sources.tables import MarketReports
 
-# Most distinct technology codes a pivot may spread into columns.
-MAX_TECHNOLOGIES = 1000
-
-
 def technology_columns(reports: MarketReports, summary: DataFrame | None = None
                        ) -> list[tuple[int, str]]:
     """(code, label) of every technology code in the offer summary.
 
     Known codes come first in code order with their snake-cased name;
     codes missing from the lookup follow, labelled by the code itself.
-    Both lists are small (one row per code) and size-checked.
     """
     summary = summary if summary is not None else staging.offer_summary(reports)
-    codes = [r[0] for r in summary.select("unit_type").distinct()
-             .limit(MAX_TECHNOLOGIES + 1).collect()]
-    if len(codes) > MAX_TECHNOLOGIES:
-        raise ValueError("too many technology codes to pivot")
-    names = {r["code"]: r["name"] for r in
-             reports.unit_types.limit(MAX_TECHNOLOGIES + 1).collect()}
-    known = sorted(c for c in codes if c in names)
-    unknown = sorted(c for c in codes if c not in names)
-    return [(c, snake_case(names[c])) for c in known] + [(c, str(c)) for c in unknown]
+    codes = summary.select(F.col("unit_type").alias("code")).where("code is not null").distinct()
+    rows = codes.join(reports.unit_types.select("code", "name"), "code", "left").collect()
+    known = sorted((r["code"], snake_case(r["name"])) for r in rows if r["name"] is not None)
+    return known + sorted((r["code"], str(r["code"])) for r in rows if r["name"] is None)
 
 
 def offer_pivot(reports: MarketReports, summary: DataFrame | None = None,

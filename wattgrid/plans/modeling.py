@@ -303,7 +303,7 @@ def regression_metrics(predictions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- forest
 
 def random_forest(rows: ModelRows, split: DataFrame, trees: int = 20, seed: int = 1,
-                  max_depth: int = 12, max_bins: int = 64):
+                  max_depth: int = 30, max_bins: int = 64):
     """MLlib regression forest on the train rows: bootstrapped trees, all features per split."""
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import RandomForestRegressor
@@ -365,10 +365,10 @@ def armax_fit(rows: ModelRows, cut: str = TIME_CUT) -> DataFrame:
     schema = ("term string, estimate double, std_error double, sigma2 double, "
               "log_likelihood double, aic double, bic double")
     m = linalg.moments(train, "x", "label", len(names)).get(None)
-    if m is None or m.n < len(names) + 3:
+    kept = [] if m is None else [n for n, f in zip(names, linalg.independent_columns(m.sxx)) if f]
+    if m is None or m.n < len(kept) + 3:
         return rows.frame.sparkSession.createDataFrame(
             [(t,) + (None,) * 6 for t in ["const"] + names + ["ma_l1"]], schema)
-    kept = [n for n, f in zip(names, linalg.independent_columns(m.sxx)) if f]
     final = sub.subset(kept) if kept != names else sub
     data = final.frame.filter(F.col("timestamp") < F.lit(cut).cast("timestamp_ntz"))
     fit = fit_ma1_regression(data, len(kept))

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from wattgrid.functions import file_day, hour_ending_timestamp
+from wattgrid.functions import file_day, hour_ending_timestamp, wall_clock
 from wattgrid.plans import catalog, staging
 from wattgrid.plans.market import StagedSeries
 from wattgrid.schemas import FUELS, HISTORY_START, SYSTEM_REGION
@@ -111,7 +111,7 @@ def clip_to_common_range(reports: MarketReports) -> DataFrame:
     hi = frames["offers"].agg(F.max("timestamp")).first()[0]
     parts = []
     for name, f in frames.items():
-        inside = F.col("timestamp").between(F.lit(lo), F.lit(hi)) if lo and hi else F.lit(False)
+        inside = F.col("timestamp").between(wall_clock(lo), wall_clock(hi)) if lo and hi else F.lit(False)
         parts.append(f.agg(
             F.count_if(inside).alias("rows_kept"), F.count_if(~inside).alias("rows_dropped"),
             F.min(F.when(inside, F.col("timestamp"))).alias("first_ts"),
@@ -123,7 +123,7 @@ def clip_to_common_range(reports: MarketReports) -> DataFrame:
 def clip_series(df: DataFrame, bounds: DataFrame, ts: str = "timestamp") -> DataFrame:
     """Rows of ``df`` inside the (first_ts, last_ts) of a one-row bounds table."""
     b = bounds.first()
-    return df.filter(F.col(ts).between(F.lit(b["first_ts"]), F.lit(b["last_ts"])))
+    return df.filter(F.col(ts).between(wall_clock(b["first_ts"]), wall_clock(b["last_ts"])))
 
 
 def mix_source_overlap(reports: MarketReports) -> DataFrame:

@@ -6,6 +6,8 @@ for scripts and tests; on a cluster the platform's session is used as is.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every wattgrid job relies on: UTC session time (all report times
@@ -70,19 +72,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def work_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job's tables under the session's shared checkpoint folder.
+    """A fresh folder for one job's tables, on storage that all executors share.
 
-    On a cluster ``spark.checkpoint.dir`` must name a shared folder.  Only a
-    local-mode session (one machine, so every executor sees the same disk)
-    without that setting gets a temporary folder, set as its checkpoint dir.
+    It lies under ``spark.checkpoint.dir``; a session without that setting uses
+    its warehouse folder, which executors share as well.
     """
-    import tempfile
-    import uuid
-
     try:
         root = checkpoint_root(spark)
     except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="wattgrid-work-"))
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{root}/wattgrid/{name}-{uuid.uuid4().hex[:12]}"

@@ -8,8 +8,9 @@ market table, so a late or re-posted file updates exactly its hours.  The
 market manifest keeps the landing watermark; a restart resumes there and
 re-applies at most one batch, which the idempotent merges absorb.
 
-Technology columns come from the ``unit_types`` lookup (every known code),
-so the table's columns do not change as new offer files land.
+Technology columns come from the ``unit_types`` lookup and the codes in the
+offer files, so an offer of an unknown technology has its columns too.  Months
+built before a code first appeared hold nulls for it.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattgrid.functions import peak_flag
-from wattgrid.functions.names import snake_case
+from wattgrid.functions import peak_flag, wall_clock
 from wattgrid.operators.frames import align_series, pivot_measures
 from wattgrid.plans import market as batch_market
 from wattgrid.plans import staging
@@ -43,11 +43,8 @@ class IncrementalMarket:
         self.tables = {name: SnapshotTable(spark, f"{self.root}/{name}", rule.schema)
                        for name, _, rule in LANDED}
         self.market = SnapshotTable(spark, f"{self.root}/market", None)
-        lookup = reports.unit_types.limit(batch_market.MAX_TECHNOLOGIES + 1).collect()
-        if len(lookup) > batch_market.MAX_TECHNOLOGIES:
-            raise ValueError("too many technology codes to pivot")
-        names = {r["code"]: r["name"] for r in lookup}
-        self.technologies = [(c, snake_case(names[c])) for c in sorted(names)]
+        codes = reports.table("offer_reports").select("unit_type").union(reports.unit_types.select("code"))
+        self.technologies = batch_market.technology_columns(reports, codes)
         self._static = None
 
     def _statics(self):
@@ -94,16 +91,16 @@ class IncrementalMarket:
         while max_batches is None or done < max_batches:
             mark = self.market.manifest()["watermark"]
             lower = None if mark is None else dt.datetime.fromisoformat(mark)
-            pending = landings if lower is None else landings.filter(F.col("landed_at") > F.lit(lower))
+            pending = landings if lower is None else landings.filter(F.col("landed_at") > wall_clock(lower))
             nxt = pending.distinct().orderBy("landed_at").limit(landings_per_batch).collect()
             if not nxt:
                 break
             upper = nxt[-1][0]
             touched = set()
             for name, _, rule in LANDED:
-                lines = sources[name].filter(F.col("landed_at") <= F.lit(upper))
+                lines = sources[name].filter(F.col("landed_at") <= wall_clock(upper))
                 if lower is not None:
-                    lines = lines.filter(F.col("landed_at") > F.lit(lower))
+                    lines = lines.filter(F.col("landed_at") > wall_clock(lower))
                 touched |= set(apply_batch(self.tables[name], rule, lines, watermark=upper)["touched"])
             if self.market.manifest()["version"] == 0:
                 yearly, gas = self._statics()

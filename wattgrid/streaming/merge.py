@@ -8,8 +8,9 @@ state is read as the staged table.  Two resolutions are used:
 * ``unit`` - per report file, only the rows of its latest landing stay (a
   re-posting replaces the whole file, lines it no longer carries included).
 
-Both are "latest wins", so applying a batch twice, or batches out of order,
-gives the same state.  A landing must not be split across batches.
+Both are "latest wins", so batches out of order give the same state, and so does
+a batch applied twice: its landings replace themselves.  A landing must not be
+split across batches.
 """
 
 from __future__ import annotations
@@ -135,7 +136,7 @@ def _offer_part_prepare(lines: DataFrame):
     parts = good.withColumn("_p", weighted_offer_price()).groupBy(
         "source_file", "landed_at", "timestamp", "unit_type").agg(
         F.sum("_p").alias("price_sum"), F.count("_p").alias("price_n"), *caps)
-    parts = parts.withColumn("day", file_day("source_file"))
+    parts = parts.withColumn("day", F.coalesce(file_day("source_file"), F.col("timestamp").cast("date")))
     markers = lines.select("source_file", "landed_at").distinct().withColumn(
         "day", file_day("source_file"))
     for f in OFFER_PART_SCHEMA.fields:
@@ -270,7 +271,8 @@ def _mix_prepare(lines: DataFrame):
     for f in ["timestamp"] + _FUELS:
         markers = markers.withColumn(f, F.lit(None).cast("timestamp_ntz" if f == "timestamp" else "double"))
     state = rows.unionByName(markers).filter(F.col("day").isNotNull())
-    return state.select(*MIX_DAILY_SCHEMA.fieldNames()), None
+    bad = _bad(lines.filter(day.isNull()), "mix", F.col("source_file"), "no market day in file name")
+    return state.select(*MIX_DAILY_SCHEMA.fieldNames()), bad
 
 
 def _mix_view(state: DataFrame) -> DataFrame:

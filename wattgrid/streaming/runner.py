@@ -7,6 +7,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wattgrid.functions import wall_clock
+from wattgrid.operators.frames import bounded_broadcast
 from wattgrid.streaming.merge import QUARANTINE_SCHEMA, MergeRule
 from wattgrid.streaming.store import SnapshotTable
 
@@ -23,7 +25,7 @@ def apply_batch(table: SnapshotTable, rule: MergeRule, lines: DataFrame,
     is already committed is skipped, so a replayed micro-batch is a no-op.
     """
     manifest = table.manifest()
-    if batch_id is not None and batch_id in manifest.get("batches", []):
+    if batch_id is not None and batch_id <= manifest.get("last_batch", -1):
         return dict(manifest, touched=[])
     rows, bad = rule.prepare(lines)
     rows = rows.persist()
@@ -36,6 +38,11 @@ def apply_batch(table: SnapshotTable, rule: MergeRule, lines: DataFrame,
         out = table.commit(rows.select(*rule.schema.fieldNames()), [], _stamp(watermark), batch_id)
         return dict(out, touched=[])
     current = table.read(days, manifest)
+    if rule.mode == "unit" and batch_id is None:
+        # a whole landing applied again replaces itself; numbered batches are skipped instead
+        landings = rows.select("source_file", "landed_at").distinct()
+        current = current.join(bounded_broadcast(landings), ["source_file", "landed_at"], "left_anti") \
+            .select(*rule.schema.fieldNames())
     merged = rule.resolve(current.unionByName(rows.select(*rule.schema.fieldNames())))
     out = table.commit(merged, days, _stamp(watermark), batch_id)
     rows.unpersist()
@@ -55,13 +62,13 @@ def run_in_batches(spark: SparkSession, source: DataFrame, rule: MergeRule, root
     while max_batches is None or done < max_batches:
         mark = table.manifest()["watermark"]
         pending = source if mark is None else source.filter(
-            F.col("landed_at") > F.lit(dt.datetime.fromisoformat(mark)))
+            F.col("landed_at") > wall_clock(dt.datetime.fromisoformat(mark)))
         nxt = (pending.select("landed_at").distinct().orderBy("landed_at")
                .limit(landings_per_batch).collect())
         if not nxt:
             break
         upper = nxt[-1][0]
-        apply_batch(table, rule, pending.filter(F.col("landed_at") <= F.lit(upper)), watermark=upper)
+        apply_batch(table, rule, pending.filter(F.col("landed_at") <= wall_clock(upper)), watermark=upper)
         done += 1
     return table
 

@@ -58,7 +58,7 @@ class SnapshotTable:
         """The newest committed manifest (version 0, no days, no watermark when empty)."""
         versions = self._versions()
         if not versions:
-            return {"version": 0, "days": {}, "watermark": None, "batches": []}
+            return {"version": 0, "days": {}, "watermark": None, "last_batch": -1}
         stream = self._fs.open(self._Path(self._manifest_path(versions[-1])))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -104,7 +104,7 @@ class SnapshotTable:
             if self.schema is None:
                 raise ValueError("empty table without a declared schema")
             return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        reader = self.spark.read.option("mergeSchema", "true") if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*paths)
 
     def commit(self, content: DataFrame, days: list, watermark=None, batch_id=None) -> dict:
@@ -123,13 +123,11 @@ class SnapshotTable:
         day_map = dict(current["days"])
         for d in days:
             day_map[str(d)] = version if str(d) in written else None
-        batches = list(current.get("batches", []))
-        if batch_id is not None:
-            batches = (batches + [batch_id])[-1000:]
+        last_batch = max(current.get("last_batch", -1), -1 if batch_id is None else batch_id)
         if self.schema is None:
             self.schema = T.StructType([f for f in content.schema.fields if f.name != "_d"])
         manifest = {"version": version, "days": day_map,
                     "watermark": watermark if watermark is not None else current.get("watermark"),
-                    "batches": batches}
+                    "last_batch": last_batch}
         self._publish(manifest)
         return manifest
