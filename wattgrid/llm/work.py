@@ -2,21 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path of its own for one run, on storage that all executors share.
-
-    It lies under ``spark.checkpoint.dir``; a session without that setting
-    uses its warehouse folder, which executors share as well.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/corpus/{name}-{uuid.uuid4().hex[:12]}"
+from wattgrid.session import work_root as new_folder
 
 
 def stored(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
