@@ -15,7 +15,9 @@ nothing of the seek table read the file as one stream of ids.
 from __future__ import annotations
 
 import os
+import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +33,10 @@ from wattgrid.llm import files, work
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
+#: Pieces of text whose ids a task remembers, and their greatest length.
+KNOWN_PIECES, PIECE_LENGTH = 500_000, 64
+#: A single space between two other visible characters.
+CUT = re.compile(r" (?=\S)(?<=\S )")
 SKIPPABLE, SEEK_TABLE, SEEKABLE, CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 
 
@@ -100,6 +106,39 @@ def _tokenizer(path: str):
     return tokenizer
 
 
+class PieceEncoder:
+    """Encodes texts piece by piece and keeps the ids of pieces it has met.
+
+    A byte-level tokenizer never merges across a single space between two other
+    visible characters, so a text may be cut before each such space and gives
+    the same ids as in one piece.  Words repeat often, so few reach the
+    tokenizer.  Pieces beyond ``PIECE_LENGTH`` characters are not kept, and the
+    memory is emptied when it holds ``KNOWN_PIECES``.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer, self.known = _tokenizer(path), {}
+
+    def encode(self, text: str) -> np.ndarray:
+        # a piece is known by its text after the space; the first one, which has none, by a space before it
+        pieces, known = CUT.split(text), self.known
+        pieces[0] = " " + pieces[0]
+        fresh = {piece for piece in pieces if piece not in known}
+        if fresh:
+            if len(known) + len(fresh) > KNOWN_PIECES:
+                known.clear()
+                fresh = set(pieces)
+            fresh = list(fresh)
+            whole = [piece[1:] if piece[0] == " " else " " + piece for piece in fresh]
+            coded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+            known.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(fresh, coded))
+        ids = np.frombuffer(b"".join([known[piece] for piece in pieces]), np.uint32)
+        for piece in fresh:
+            if len(piece) > PIECE_LENGTH:
+                del known[piece]
+        return ids
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                  end_id: int = END_ID) -> DataFrame:
     """Write all documents' ids in ascending order of document id; return the manifest.
@@ -114,16 +153,15 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, path, total = None, "", 0
-        encoder = _tokenizer(tokenizer)
+        encoder = PieceEncoder(tokenizer)
         for batch in batches:
             for lo in range(0, batch.num_rows, 128):
                 part = batch.slice(lo, 128)
                 if writer is None:
                     out, path = files.create(folder, f"tokens-{TaskContext.get().partitionId():06d}.zst")
                     writer = PackedWriter(out)
-                for key, coded in zip(part.column("id").to_pylist(),
-                                      encoder.encode_batch_fast(part.column("text").to_pylist(), add_special_tokens=False)):
-                    ids = np.array([*coded.ids, end_id], np.uint32)
+                for key, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
+                    ids = np.append(encoder.encode(text), np.uint32(end_id))
                     writer.add(key, ids)
                     total += len(ids)
         if writer is not None:
