@@ -33,8 +33,8 @@ from wattgrid.llm import files, work
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
-#: Pieces of text whose ids a task remembers, and their greatest length.
-KNOWN_PIECES, PIECE_LENGTH = 500_000, 64
+#: Pieces of text whose ids a Python worker remembers, and their greatest length.
+KNOWN_PIECES, PIECE_LENGTH = 1_000_000, 64
 #: A single space between two other visible characters.
 CUT = re.compile(r" (?=\S)(?<=\S )")
 SKIPPABLE, SEEK_TABLE, SEEKABLE, CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
@@ -139,6 +139,12 @@ class PieceEncoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> PieceEncoder:
+    """The encoder that all tasks of one Python worker share."""
+    return PieceEncoder(path)
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                  end_id: int = END_ID) -> DataFrame:
     """Write all documents' ids in ascending order of document id; return the manifest.
@@ -153,7 +159,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, path, total = None, "", 0
-        encoder = PieceEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in batches:
             for lo in range(0, batch.num_rows, 128):
                 part = batch.slice(lo, 128)
