@@ -47,14 +47,14 @@ def _normal(frame: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol=1e-9, atol=1e-9):
-    """Same multiset of rows, floats compared with a tolerance."""
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol=1e-9, atol=1e-9, keys=None):
+    """Same multiset of rows, floats compared with a tolerance; ``keys`` sorts by more than the exact columns."""
     assert list(actual.columns) == list(expected.columns), (actual.columns, expected.columns)
     assert len(actual) == len(expected), (len(actual), len(expected))
     a, e = _normal(actual), _normal(expected)
     scalar = [c for c in a.columns
               if not a[c].map(lambda v: isinstance(v, tuple)).any()]
-    keys = [c for c in scalar if not pd.api.types.is_float_dtype(e[c])] or scalar
+    keys = keys or [c for c in scalar if not pd.api.types.is_float_dtype(e[c])] or scalar
     a = a.sort_values(keys, na_position="first", kind="mergesort").reset_index(drop=True)
     e = e.sort_values(keys, na_position="first", kind="mergesort").reset_index(drop=True)
     for c in a.columns:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattgrid.operators import linalg
-from wattgrid.operators.arma import fit_ma1_regression
+from wattgrid.operators.arma import fit_ma1_regression, ma1_errors
+from wattgrid.operators.stats import pairwise_fit
 from wattgrid.plans import modeling
 
 START = dt.datetime(2015, 1, 1)
@@ -239,3 +240,43 @@ def test_empty_rows_give_null_fits(spark):
     assert all(r["coefficient"] is None for r in modeling.linear_fit(rows, frame).collect())
     assert all(r["coefficient"] is None for r in modeling.ridge_cv(rows, frame).collect())
     assert modeling.ols_fit_stats(rows).first()["n"] == 0
+
+
+def test_forecast_runs_on_from_the_training_errors(spark):
+    rng = np.random.default_rng(4)
+    X, y = rng.normal(size=(50, 2)), rng.normal(size=50)
+    rows = modeling.ModelRows(_rows(spark, X, y), ["a", "b"])
+    fit = spark.createDataFrame([("const", 0.3), ("a", 1.5), ("ma_l1", -0.7)], "term string, estimate double")
+    got = modeling.armax_forecast(rows, fit, cut="2015-01-02 06:00:00").orderBy("timestamp").collect()
+    error, want = 0.0, []
+    for x, label in zip(X, y):
+        want.append(0.3 + 1.5 * x[0] - 0.7 * error)
+        error = label - want[-1]
+    assert [r["prediction"] for r in got] == pytest.approx(want[30:])
+    apart = ma1_errors(rows.frame.select("timestamp", "label", (F.col("label") * 1).alias("rest")), 0.4, block=7)
+    error, errors = 0.0, []
+    for label in y:
+        error = label - 0.4 * error
+        errors.append(error)
+    assert [r["error"] for r in apart.orderBy("timestamp").collect()] == pytest.approx(errors)
+    nothing = fit.withColumn("estimate", F.lit(None).cast("double"))
+    assert {r["prediction"] for r in modeling.armax_forecast(rows, nothing, cut="2015-01-02").collect()} == {None}
+
+
+def test_pairwise_fit_keeps_features_without_values(spark):
+    frame = spark.createDataFrame([(float(k), None, 2.0 * k + 1) for k in range(5)], "a double, b double, y double")
+    got = {r["feature"]: r for r in pairwise_fit(frame, ["a", "b"], "y").collect()}
+    assert got["a"]["slope"] == pytest.approx(2) and got["a"]["n"] == 5
+    assert got["b"]["n"] == 0 and got["b"]["slope"] is None and got["b"]["mean_x"] is None
+
+
+def test_absent_offers_count_as_zero(spark):
+    base = {n: 1.0 for n in modeling.BASE_FEATURES if n not in ("hour", "month")}
+    hours = [dict(base, timestamp=START + dt.timedelta(hours=k), wind_wavg_price=5.0, coal_unit_wavg_price=None,
+                  coal_unit_economic_max=None) for k in range(3)]
+    hours[0]["coal_unit_wavg_price"], hours[1]["lmp"] = 7.0, None
+    schema = ", ".join(f"{n} {'timestamp_ntz' if n == 'timestamp' else 'double'}" for n in hours[0])
+    market = spark.createDataFrame([tuple(h.values()) for h in hours], schema)
+    got = {r["timestamp"].hour: r["features"] for r in modeling.feature_matrix(market).collect()}
+    assert set(got) == {0, 2} and got[0]["coal_unit_wavg_price"] == 7 and got[2]["coal_unit_wavg_price"] == 0
+    assert "coal_unit_economic_max" not in got[0]

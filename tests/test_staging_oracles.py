@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, duckdb_frame, spark_frame
-from wattgrid.plans import market, staging
+from wattgrid.plans import market, revisions, staging, supply
 from wattgrid.sources.tables import MarketReports
 
 CASES = [
@@ -17,6 +17,7 @@ CASES = [
     ("offer_row_prices", staging.offer_row_prices, staging.OFFER_ROW_PRICES_SQL),
     ("offer_curves", staging.offer_curves, staging.OFFER_CURVES_SQL),
     ("decode_unit_types", staging.decode_unit_types, staging.DECODE_UNIT_TYPES_SQL),
+    ("report_revisions", revisions.report_revisions, revisions.REPORT_REVISIONS_SQL),
     ("gas_hourly", market.gas_hourly, market.GAS_HOURLY_SQL),
 ]
 
@@ -28,3 +29,10 @@ def test_matches_equivalent_sql(spark, request, which, name, build, sql):
     got = spark_frame(build(MarketReports.from_dir(spark, data_dir)))
     want = duckdb_frame(sql, data_dir)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_supply_curve_matches_equivalent_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = spark_frame(supply.supply_curve(MarketReports.from_dir(spark, data_dir)))
+    assert_same_rows(got, duckdb_frame(supply.SUPPLY_CURVE_SQL, data_dir), keys=["timestamp", "price"])

@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from --list, a data folder and an output folder")
     spark = build_session(f"wattgrid-{args.job}", master=args.master)
     result = getattr(jobs, args.job)(spark, args.data_dir)
-    result.write.mode("overwrite").parquet(args.out_dir)
+    result.write.parquet(args.out_dir)
     print(f"{args.job}: wrote {args.out_dir}")
     return 0
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattgrid.plans import (catalog, explore, market, modeling, pipelines, quality, series_stats,
-                            staging)
+from wattgrid.plans import (catalog, explore, market, modeling, pipelines, quality, revisions,
+                            series_stats, staging, supply)
 from wattgrid.session import work_root
 from wattgrid.sources.tables import MarketReports, read_table
 from wattgrid.streaming import merge, runner
@@ -144,6 +144,14 @@ def capacity_by_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_stats.capacity_by_type_daily(_reports(spark, data_dir))
 
 
+def supply_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.supply_curve(_reports(spark, data_dir))
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.report_revisions(_reports(spark, data_dir))
+
+
 # ---------------------------------------------------------------- exploration of the hourly table
 
 def _market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +267,11 @@ def armax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.armax_fit(_models(spark, data_dir).rows)
 
 
+def armax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _models(spark, data_dir).rows
+    return modeling.armax_forecast(rows, modeling.armax_fit(rows))
+
+
 # ---------------------------------------------------------------- incremental merges
 
 def lmp_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

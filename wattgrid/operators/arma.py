@@ -112,3 +112,32 @@ def fit_ma1_regression(df: DataFrame, k: int, grid: int = 41, refinements: int =
     theta_se = math.sqrt(2 * sigma2 / curv) if curv > 0 else float("nan")
     return {"theta": float(best_theta), "beta": beta, "se": np.sqrt(np.clip(np.diag(cov), 0, None)),
             "theta_se": theta_se, "sse": float(sse), "n": n}
+
+
+def ma1_errors(df: DataFrame, theta: float, block: int = 50_000) -> DataFrame:
+    """(timestamp, label, error) with error_t = rest_t - theta * error_(t-1) in time order, 0 before the first row.
+
+    Blocks of consecutive rows are filtered apart, each from 0; what the block
+    before carries over is added afterwards.  One number per block reaches the driver.
+    """
+    numbered, _ = time_positions(df, "timestamp", "_p")
+
+    def filtered(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_p")
+        errors, last = [], 0.0
+        for rest in rows["rest"].tolist():
+            last = rest - theta * last
+            errors.append(last)
+        return rows.assign(error=errors)[["timestamp", "label", "_b", "_p", "error"]]
+
+    blocks = numbered.withColumn("_b", F.floor(F.col("_p") / block).cast("bigint"))
+    local = blocks.groupBy("_b").applyInPandas(
+        filtered, "timestamp timestamp_ntz, label double, _b bigint, _p bigint, error double").persist()
+    ends = local.groupBy("_b").agg(F.max_by("error", "_p").alias("last"), F.count("*").alias("n")).orderBy("_b").collect()
+    carries, carry = [], 0.0
+    for end in ends:
+        carries.append((end["_b"], carry))
+        carry = end["last"] + (-theta) ** end["n"] * carry
+    carried = df.sparkSession.createDataFrame(carries, "_b bigint, carry double")
+    weight = F.pow(F.lit(-theta), F.col("_p") % block + 1)
+    return local.join(carried, "_b").select("timestamp", "label", (F.col("error") + weight * F.col("carry")).alias("error"))

@@ -77,9 +77,11 @@ def pairwise_fit(df: DataFrame, features: list[str], target: str) -> DataFrame:
     of one row per feature, broadcast), which keeps SSE exact for near-perfect fits.
     """
     long = long_values(df.withColumn("_y", F.col(f"`{target}`").cast("double")), features, "_y")
-    pairs = long.filter(F.col("v").isNotNull() & F.col("_y").isNotNull()).persist()
+    # values without a partner become NULL and count nowhere, but their feature keeps its row
+    pairs = long.select("column_name", F.when(F.col("_y").isNotNull(), F.col("v")).alias("v"),
+                        F.when(F.col("v").isNotNull(), F.col("_y")).alias("_y")).persist()
     agg = pairs.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean_x"), F.avg("_y").alias("_my"),
+        F.count("v").alias("n"), F.avg("v").alias("mean_x"), F.avg("_y").alias("_my"),
         F.regr_sxx("_y", "v").alias("sxx"), F.regr_sxy("_y", "v").alias("_sxy"),
         F.regr_syy("_y", "v").alias("_syy"))
     ok = (F.col("sxx") != 0) & (F.col("n") >= 3)

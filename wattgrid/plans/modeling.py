@@ -60,18 +60,23 @@ def candidate_features(market: DataFrame) -> list[str]:
 
 
 def model_rows(market: DataFrame) -> ModelRows:
-    """Label and features of every complete hour.
+    """Label and features of every hour with a wind offer price.
 
     Feature columns that are NULL in every row are left out (one aggregate
-    pass); then rows with a NULL label or feature are dropped.
+    pass).  A technology that cleared nothing in an hour offers 0 there; rows
+    with a NULL label or another NULL feature are dropped.
     """
     base = market.select("*", F.hour("timestamp").alias("hour"), F.month("timestamp").alias("month"))
     names = candidate_features(base)
     counts = base.agg(*[F.count(F.col(f"`{n}`")).alias(f"c{i}") for i, n in enumerate(names)]).first()
     kept = [n for i, n in enumerate(names) if counts[f"c{i}"] > 0]
     label = F.col(TARGET).cast("double") if TARGET in base.columns else F.lit(None).cast("double")
-    rows = base.select("timestamp", label.alias("label"),
-                       *[F.col(f"`{n}`").cast("double").alias(f"_f{i}") for i, n in enumerate(kept)])
+
+    def value(name: str):
+        column = F.col(f"`{name}`").cast("double")
+        return column if name in BASE_FEATURES else F.coalesce(column, F.lit(0.0))
+
+    rows = base.select("timestamp", label.alias("label"), *[value(n).alias(f"_f{i}") for i, n in enumerate(kept)])
     complete = rows.na.drop(how="any")
     frame = complete.select("timestamp", "label",
                             F.array(*[F.col(f"_f{i}") for i in range(len(kept))]).alias("x"))
@@ -385,6 +390,23 @@ def armax_fit(rows: ModelRows, cut: str = TIME_CUT) -> DataFrame:
     return rows.frame.sparkSession.createDataFrame(data_rows, schema)
 
 
+def armax_forecast(rows: ModelRows, fit: DataFrame, cut: str = TIME_CUT) -> DataFrame:
+    """One-step forecasts from ``cut`` on with the estimates of :func:`armax_fit`.
+
+    Each forecast knows the errors of all hours before it; they run on from the
+    training rows.  Without a fit the predictions are NULL.
+    """
+    from wattgrid.operators.arma import ma1_errors
+    held_out = F.col("timestamp") >= F.lit(cut).cast("timestamp_ntz")
+    estimates = {r["term"]: r["estimate"] for r in fit.select("term", "estimate").collect()}
+    const, theta = estimates.pop("const", None), estimates.pop("ma_l1", None)
+    if const is None or theta is None:
+        return rows.frame.filter(held_out).select("timestamp", "label", F.lit(None).cast("double").alias("prediction"))
+    plain = _prediction(rows.names, estimates, const)
+    errors = ma1_errors(rows.frame.select("timestamp", "label", (F.col("label") - plain).alias("rest")), theta)
+    return errors.filter(held_out).select("timestamp", "label", (F.col("label") - F.col("error")).alias("prediction"))
+
+
 class WindPriceModels:
     """The modelling job over one hourly table: rows, splits and all fits, computed once."""
 

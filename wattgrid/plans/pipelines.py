@@ -19,16 +19,16 @@ INDEX_SCHEMA = "output string, path string, rows bigint"
 
 def write_outputs(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str,
                   by_year: tuple[str, ...] = ()) -> DataFrame:
-    """Write every output under ``out_dir`` and return the index of what was written."""
+    """Write every output under ``out_dir``, which must not hold it yet; return the index of what was written."""
     rows = []
     for name, df in outputs.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         writer = df
         if name in by_year:
             writer = df.withColumn("year", F.year("timestamp"))
-            writer.write.mode("overwrite").partitionBy("year").parquet(path)
+            writer.write.partitionBy("year").parquet(path)
         else:
-            writer.write.mode("overwrite").parquet(path)
+            writer.write.parquet(path)
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, INDEX_SCHEMA)
 
