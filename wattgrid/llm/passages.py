@@ -5,8 +5,9 @@ prefix of that length.  Sorting all suffixes would order far more than that
 question needs, so a sample is compared and the rest induced from it, as in
 induced suffix sorting.  The sample holds, for every run of 200 bytes, the
 place within it where a hash of 64 bytes is least; equal runs have theirs at
-the same offset.  Only where such a sample repeats are the bytes around it
-compared, and all runs that belong to it are settled together.
+the same offset.  Where such a sample repeats, a hash of the bytes around it tells
+if they repeat whole; only where they differ are the bytes themselves compared,
+and all runs that belong to the sample are settled together.
 
 Spark's shuffles do the external sorting; no task holds more than one text, one
 bounded group of contexts, or a batch.
@@ -49,22 +50,38 @@ def _power(base: int, size: int) -> np.ndarray:
     return known[:size]
 
 
-def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` bytes along the last axis."""
-    size = data.shape[-1]
-    total = np.zeros((*data.shape[:-1], size + 1), np.uint64)
-    np.cumsum(_BYTE[data] * _power(_BASE, size), axis=-1, out=total[..., 1:])
-    code = (total[..., length:] - total[..., :-length]) * _power(pow(_BASE, -1, 1 << 64), size - length + 1)
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Weighted sums of all prefixes along the last axis, from which any run's hash follows."""
+    total = np.zeros((*data.shape[:-1], data.shape[-1] + 1), np.uint64)
+    np.cumsum(_BYTE[data] * _power(_BASE, data.shape[-1]), axis=-1, out=total[..., 1:])
+    return total
+
+
+def _mixed(code: np.ndarray) -> np.ndarray:
     code = (code ^ (code >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return code ^ (code >> np.uint64(29))
 
 
-def samples(data: np.ndarray, length: int = LENGTH, sample: int = SAMPLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first, end, hash): the runs that begin in [first, end) have the same sample, with this hash."""
-    firsts, ends, codes = [], [], []
+def _run_hashes(total: np.ndarray, length: int) -> np.ndarray:
+    size = total.shape[-1] - length
+    return _mixed((total[..., length:] - total[..., :-length]) * _power(pow(_BASE, -1, 1 << 64), size))
+
+
+def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` bytes along the last axis."""
+    return _run_hashes(_sums(data), length)
+
+
+def samples(data: np.ndarray, length: int = LENGTH, sample: int = SAMPLE) -> tuple[np.ndarray, ...]:
+    """(first, end, hash, context): the runs that begin in [first, end) have the same sample, with this hash.
+
+    ``context`` is a hash of all bytes of those runs.
+    """
+    firsts, ends, codes, contexts = [], [], [], []
     span, segment = length - sample + 1, 1 << SEGMENT_BITS
     for lo in range(0, len(data) - length + 1, segment):
-        hashes = rolling_hashes(data[lo:lo + segment + length - 1], sample)
+        total = _sums(data[lo:lo + segment + length - 1])
+        hashes = _run_hashes(total, sample)
         index = np.arange(len(hashes), dtype=np.uint64)
         keys = (hashes & ~np.uint64((2 << SEGMENT_BITS) - 1)) | index  # the leftmost of equal ones is least
         padded = np.full(-(-len(keys) // span) * span, np.iinfo(np.uint64).max, np.uint64)
@@ -76,47 +93,50 @@ def samples(data: np.ndarray, length: int = LENGTH, sample: int = SAMPLE) -> tup
         least = np.minimum(behind[:count], ahead[span - 1:span - 1 + count])
         first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
         at = (least[first] & np.uint64((2 << SEGMENT_BITS) - 1)).astype(np.int64)
-        firsts.append(first + lo), ends.append(np.r_[first[1:], count] + lo), codes.append(hashes[at])
+        end = np.r_[first[1:], count]
+        around = (total[end + length - 1] - total[first]) * _power(pow(_BASE, -1, 1 << 64), count)[first]
+        firsts.append(first + lo), ends.append(end + lo), codes.append(hashes[at])
+        contexts.append(_mixed(around + (end - first).astype(np.uint64)))
     if not firsts:
         nothing = np.zeros(0, np.int64)
-        return nothing, nothing, nothing.view(np.uint64)
-    return tuple(np.concatenate(x) for x in (firsts, ends, codes))
+        return nothing, nothing, nothing.view(np.uint64), nothing.view(np.uint64)
+    return tuple(np.concatenate(x) for x in (firsts, ends, codes, contexts))
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task function: each text's sample hashes with the runs they stand for."""
-    kinds = pa.list_(pa.struct([("code", pa.int64()), ("first", pa.int32()), ("runs", pa.int32())]))
+    names, kinds = ["code", "context", "first", "runs"], [np.int64, np.int64, np.int32, np.int32]
     for batch in batches:
         for lo in range(0, batch.num_rows, 256):
             part = batch.slice(lo, 256)
-            sizes, found = [0], []
+            sizes, found = [0], [[np.zeros(0, kind) for kind in kinds]]
             for content in part.column("content"):
-                first, end, code = samples(np.frombuffer(content.as_buffer(), np.uint8)) if len(content.as_buffer()) >= LENGTH else ([], [], [])
+                first, end, code, context = samples(np.frombuffer(content.as_buffer(), np.uint8))
                 sizes.append(sizes[-1] + len(first))
-                if len(first):
-                    found.append((code.view(np.int64), first.astype(np.int32), (end - first).astype(np.int32)))
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, t) for t in (np.int64, np.int32, np.int32)]
+                found.append([code.view(np.int64), context.view(np.int64), first.astype(np.int32), (end - first).astype(np.int32)])
             lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(
-                [pa.array(c) for c in columns], names=["code", "first", "runs"]))
-            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), lists.cast(kinds)], names=["a", "b", "samples"])
+                [pa.array(np.concatenate(c)) for c in zip(*found)], names=names))
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), lists], names=["a", "b", "samples"])
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: the bytes of each repeated sample's runs."""
+    """Task function: the bytes of the runs asked for; equal texts that follow each other answer once."""
+    names = ["code", "context", "n", "large", "bytes"]
+    last = None
     for batch in batches:
         for lo in range(0, batch.num_rows, 128):
             part = batch.slice(lo, 128)
             rows = []
             for a, b, content, places in zip(*(part.column(c) for c in ("a", "b", "content", "places"))):
-                view, key = memoryview(content.as_buffer()), (a.as_py(), b.as_py())
-                for place in places.as_py():
-                    first = place["first"]
-                    context = bytes(view[first:first + place["runs"] + LENGTH - 1])
-                    rows.append((*key, first, place["code"], xxhash.xxh3_64_intdigest(context) - (1 << 63), place["large"], context))
-            columns = zip(*rows) if rows else [[]] * 7
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             names=["a", "b", "first", "code", "context", "large", "bytes"])
+                if (a.as_py(), b.as_py()) == last:
+                    continue
+                last = (a.as_py(), b.as_py())
+                view = memoryview(content.as_buffer())
+                rows += [(p["code"], p["context"], p["n"], p["large"], bytes(view[p["first"]:p["first"] + p["runs"] + LENGTH - 1]))
+                         for p in places.as_py()]
+            columns = zip(*rows) if rows else [[]] * 5
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
 
 def _windows(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,9 +150,9 @@ def _windows(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function over contexts sorted by sample: the runs of each that stand elsewhere too.
+    """Task function over contexts sorted by sample and hash: the runs of each that stand elsewhere too.
 
-    Rows are held until a sample's group is complete.
+    Rows are held until a sample's group is complete; a repeated row counts once.
     """
     def settle(rows: list[tuple]) -> pa.RecordBatch:
         codes, contexts, contents, counts = zip(*rows)
@@ -155,6 +175,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[tuple] = []
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("code", "context", "bytes", "n"))):
+            if held and row[:2] == held[-1][:2]:
+                continue
             if len(held) >= HELD_ROWS and row[0] != held[-1][0]:
                 yield settle(held)
                 held = []
@@ -213,25 +235,36 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # equal texts have equal passages, so two hashes of the text are its key
     rows = docs.select(F.col(work.quoted(id_col)).alias("id"), text.cast("binary").alias("content"),
                        F.xxhash64(text).alias("a"), F.xxhash64(text, F.lit(1)).alias("b"))
-    sampled = rows.select("a", "b", "content").mapInArrow(
-        _sampled, "a long, b long, samples array<struct<code: long, first: int, runs: int>>")
-    places = work.stored(sampled, f"{folder}/samples").select("a", "b", F.inline("samples"))
-    repeated = places.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select(
-        "code", (F.col("n") > large_group).alias("large"))
-    places = places.join(repeated, "code").groupBy("a", "b").agg(F.collect_set(F.struct("code", "first", "runs", "large")).alias("places"))
-    contexts = rows.select("a", "b", "content").join(places, ["a", "b"]).mapInArrow(
-        _contexts, "a long, b long, first int, code long, context long, large boolean, bytes binary")
-    contexts = work.stored(contexts, f"{folder}/contexts")
-    distinct = contexts.groupBy("code", "context").agg(F.count("*").alias("n"), F.first("bytes").alias("bytes"), F.first("large").alias("large"))
-    small = distinct.where("not large").repartition("code").sortWithinPartitions("code").select("code", "context", "bytes", "n")
+    sampled = work.stored(rows.select("a", "b", "content").mapInArrow(
+        _sampled, "a long, b long, samples array<struct<code: long, context: long, first: int, runs: int>>"), f"{folder}/samples")
+    places = sampled.select("a", "b", F.inline("samples"))
+    repeated = places.groupBy("code").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("differs"))
+    repeated = repeated.where("n > 1").select("code", "differs", (F.col("n") > large_group).alias("large"))
+    # a sample with the same bytes around it everywhere is settled: all its runs repeat
+    place = F.struct("first", "runs", *[F.when(F.col("differs"), F.col(c)).alias(c) for c in ("code", "context", "large")])
+    places = places.join(repeated, "code").groupBy("a", "b").agg(F.collect_set(place).alias("places"), F.count("*").alias("all"))
+    places = work.stored(places.select("a", "b", (F.col("all") / F.size("places")).cast("long").alias("copies"), "places"),
+                         f"{folder}/places")
+    settled = places.select("a", "b", F.flatten(F.transform(F.filter("places", lambda p: p["code"].isNull()), lambda p: F.array(
+        p["first"], p["first"] + p["runs"]))).alias("ranges")).where(F.size("ranges") > 0)
+
+    # of each of the other contexts one text sends the bytes
+    other = places.select("a", "b", "copies", F.inline("places")).where("code is not null")
+    asked = other.groupBy("code", "context").agg(F.sum("copies").alias("n"), F.min(F.struct("a", "b", "first", "runs", "large")).alias("at"))
+    asked = asked.groupBy("at.a", "at.b").agg(F.collect_list(F.struct(
+        "code", "context", "n", "at.first", "at.runs", "at.large")).alias("places"))
+    contexts = work.stored(rows.select("a", "b", "content").join(asked, ["a", "b"]).mapInArrow(
+        _contexts, "code long, context long, n long, large boolean, bytes binary"), f"{folder}/contexts")
+    small = contexts.where("not large").repartition("code").sortWithinPartitions("code", "context")
     found = small.mapInArrow(_compare, "code long, context long, ranges array<int>").where(F.size("ranges") > 0)
-    runs = distinct.where("large").select("code", "context", "n", "bytes").mapInArrow(
+    runs = contexts.where("large").dropDuplicates(["code", "context"]).select("code", "context", "n", "bytes").mapInArrow(
         _spread, "code long, context long, n long, run long, at int")
     again = runs.groupBy("code", "run").agg(F.sum("n").alias("total")).where("total > 1").select("code", "run")
     wide = runs.join(again, ["code", "run"]).groupBy("code", "context").agg(
         F.flatten(F.collect_list(F.array("at", F.col("at") + 1))).alias("ranges"))
-    ranges = contexts.select("a", "b", "first", "code", "context").distinct().join(found.unionByName(wide), ["code", "context"])
-    ranges = ranges.groupBy("a", "b").agg(F.flatten(F.collect_list(F.transform("ranges", lambda x: x + F.col("first")))).alias("ranges"))
+    ranges = other.select("a", "b", "first", "code", "context").join(found.unionByName(wide), ["code", "context"])
+    ranges = ranges.select("a", "b", F.transform("ranges", lambda x: x + F.col("first")).alias("ranges")).unionByName(settled)
+    ranges = work.stored(ranges.groupBy("a", "b").agg(F.flatten(F.collect_list("ranges")).alias("ranges")), f"{folder}/ranges")
     removed = rows.join(ranges, ["a", "b"], "left").select("id", "content", "ranges").mapInArrow(
         _removal(id_type), f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     return removed.withColumnRenamed("id", id_col)
