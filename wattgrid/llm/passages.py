@@ -239,7 +239,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         _sampled, "a long, b long, samples array<struct<code: long, context: long, first: int, runs: int>>"), f"{folder}/samples")
     places = sampled.select("a", "b", F.inline("samples"))
     repeated = places.groupBy("code").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("differs"))
-    repeated = repeated.where("n > 1").select("code", "differs", (F.col("n") > large_group).alias("large"))
+    # read from files, the samples of a very common passage can be split over tasks in the join
+    repeated = work.stored(repeated.where("n > 1").select("code", "differs", (F.col("n") > large_group).alias("large")),
+                           f"{folder}/repeated")
     # a sample with the same bytes around it everywhere is settled: all its runs repeat
     place = F.struct("first", "runs", *[F.when(F.col("differs"), F.col(c)).alias(c) for c in ("code", "context", "large")])
     places = places.join(repeated, "code").groupBy("a", "b").agg(F.collect_set(place).alias("places"), F.count("*").alias("all"))
