@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattgrid.plans import (catalog, explore, market, modeling, pipelines, quality, revisions,
+from wattgrid.plans import (catalog, explore, market, modeling, pipelines, quality, report_files as report_texts, revisions,
                             series_stats, staging, supply)
 from wattgrid.session import work_root
 from wattgrid.sources.tables import MarketReports, read_table
@@ -148,6 +148,12 @@ def supply_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.supply_curve(_reports(spark, data_dir))
 
 
+def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in the report files of the table ``raw_files``, written to a table per kind of report."""
+    files = spark.read.parquet(f"{data_dir}/raw_files.parquet")
+    return report_texts.load_report_files(files, work_root(spark, "report-files"))
+
+
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.report_revisions(_reports(spark, data_dir))
 
