@@ -64,6 +64,9 @@ def test_daily_mix_layout_changes_by_file_date(spark, folder):
                                    "mix_daily_reports")).sort_values(["source_file", "market_hour_ending"])
     assert list(got.market_hour_ending) == [1, 2, 1, 2]
     assert list(got.coal) == [100.0, 200.0, 100.0, 200.0]
+    # the new layout has nuclear before hydro
+    assert list(got.hydro) == [102.0, 202.0, 103.0, 203.0]
+    assert list(got.nuclear) == [103.0, 203.0, 102.0, 202.0]
     assert list(got.other) == [105.0, 205.0, 105.0, 205.0]
 
 

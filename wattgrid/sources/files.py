@@ -124,7 +124,7 @@ MIX_DAILY_LAYOUTS = [
         "market_hour_ending": 0, "coal": 34, "gas": 35, "hydro": 36, "nuclear": 37, "wind": 38,
         "other": 39}),
     Layout(header_row=4, footer_rows=2, valid_from="2016-01-04", columns={
-        "market_hour_ending": 0, "coal": 26, "gas": 27, "hydro": 28, "nuclear": 29, "wind": 30,
+        "market_hour_ending": 0, "coal": 26, "gas": 27, "nuclear": 28, "hydro": 29, "wind": 30,
         "other": 31}),
 ]
 # Workbook sheets exported one file per sheet as <workbook>__<sheet>.csv; the
