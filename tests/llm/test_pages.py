@@ -33,6 +33,13 @@ def test_article_without_surroundings():
     assert pagetext.main_text("") == ""
 
 
+def test_text_after_a_skipped_inline_element_stays():
+    assert pagetext.text_blocks('<p>Text <span class="ad">x</span> more</p>') == [("/p", "Text more")]
+    assert pagetext.main_text('<p>Text <span class="ad"><span>x</span> <b>y</span> more</p>') == "Text more"
+    assert pagetext.main_text('<p>Text <a class="ad"><div>x</div></a> more</p> end') == "Text more end"
+    assert pagetext.main_text('<body><a class="nav-link" href="/">Home</a><article><p>Story</p></article></body>') == "Story"
+
+
 def test_branches_that_repeat_over_a_site_are_cut(spark):
     rows = [(k, f"https://site.example/{k}", f"<div class=x>Always the same</div><div class=y>Story number {k}</div>") for k in range(20)]
     rows += [(90, "https://other.example/", rows[0][2]), (91, None, None)]

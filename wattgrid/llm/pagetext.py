@@ -50,7 +50,8 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     """(branch, text) of each block in page order, without skipped elements.
 
     A branch is the path of block elements with their classes.  White space
-    within a block, line breaks included, is one space.
+    within a block, line breaks included, is one space.  Inline elements are
+    followed only from a skipped one to its end.
     """
     blocks: list[tuple[str, str]] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, branch, skipped
@@ -69,7 +70,7 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
             parts.append(page[at:m.start()])
         at = m.end()
         tag = (m[3] or m[6] or "").lower()
-        if not tag or (tag in INLINE and not (m[4] or m[7])):
+        if not tag or (tag in INLINE and not (m[4] or m[7] or stack[-1][2])):
             continue
         closing, attributes = bool(m[2] or m[5]), m[4] or m[7] or ""
         if tag in VOID:
@@ -77,19 +78,22 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
             continue
         names = " ".join(a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(attributes)).lower() if "=" in attributes else ""
         skipped = tag in SKIPPED or bool(names and SKIPPED_NAMES.search(names))
-        if tag in INLINE and not skipped:
+        if tag in INLINE and not (skipped or stack[-1][2]):
             continue
         if closing:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             if depth:
-                end_block()
+                if tag not in INLINE:
+                    end_block()
                 del stack[depth:]
             continue
-        if tag not in INLINE:
-            end_block()
-            ended = ENDED.get(stack[-1][0], frozenset())
-            if ended is None or tag in ended:
-                stack.pop()
+        if tag in INLINE:
+            stack.append((tag, stack[-1][1], True))
+            continue
+        end_block()
+        ended = ENDED.get(stack[-1][0], frozenset())
+        if ended is None or tag in ended:
+            stack.pop()
         name = f"{tag}.{names}" if names else tag
         stack.append((tag, f"{stack[-1][1]}/{name}", skipped or stack[-1][2]))
     if at < len(page) and not stack[-1][2]:
