@@ -46,3 +46,17 @@ def test_branches_that_repeat_over_a_site_are_cut(spark):
     found = {r.page_id: r.text for r in pagetext.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[k] == f"Story number {k}" for k in range(20))
     assert found[90] == "Always the same Story number 0" and found[91] == ""
+
+
+def test_copies_of_a_page_do_not_cut_its_story(spark):
+    def page(host, story):
+        return f"<div class=x>Story {story}</div>" if host == "plain" else f"<article><h1>News</h1><p>Story {story}</p></article>"
+
+    # the hosts differ in whether they mark the article; "few" has different pages with the same few stories
+    rows = [(k, f"https://{host}.example/{k}", page(host, max(k % 100 - 15, 0))) for k, host in
+            [*((k, "plain") for k in range(20)), *((k, "marked") for k in range(100, 120))]]
+    rows += [(k, f"https://few.example/{k}", f"<p>Visit {k}</p>{page('few', k % 2)}") for k in range(200, 300)]
+    found = {r.page_id: r.text for r in pagetext.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[k] == f"Story {max(k - 15, 0)}" for k in range(20))
+    assert all(found[k] == f"News Story {max(k - 115, 0)}" for k in range(100, 120))
+    assert all(found[k] == f"News Story {k % 2}" for k in range(200, 300))

@@ -3,9 +3,11 @@
 The pages of a host share templates.  Merged into one tree, their elements
 show which branches matter: where pages differ in what a branch holds, its
 entropy is high and it carries content; where nearly all pages hold the same,
-it is decoration.  Branches of low importance are cut from each page, as are
-elements that declare themselves menus, adverts, forms and the like, whose
-texts may well differ from page to page.
+it is decoration.  Copies of a page count once, so they don't make its story
+look like decoration.  Branches of low importance are cut from each page that
+doesn't mark its article, as are from all pages elements that declare
+themselves menus, adverts, forms and the like, whose texts may well differ from
+page to page.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from wattgrid.llm import work
 
 #: A branch is cut if its entropy is below this share of what it would be if all pages differed,
 LEAST_IMPORTANCE = 0.3
-#: and if this many pages have it.
+#: and if this many different pages have it.
 LEAST_PAGES = 10
 #: Rows of cut branches that may be sent to every task; more are joined by host.
 BROADCAST_ROWS = 50_000
@@ -38,6 +40,8 @@ SKIPPED_NAMES = re.compile(r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|sponsor(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var".split())
+#: Branches within the element that a page marks as its article.
+MARKED = re.compile(r"/(?:article|main)(?:[./]|$)")
 #: Elements that the start of another block ends.
 ENDED = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
          "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -103,41 +107,48 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
 
 
 def main_text(page: str, cut: frozenset[str] = frozenset()) -> str:
-    """The blocks of a page's article without the branches in ``cut``.
+    """The blocks of a page's article, whole.
 
-    Where the page marks no article or main element, all its blocks count.
+    Where the page marks no article or main element, all its blocks count but
+    those of the branches in ``cut``.
     """
-    blocks = [(branch, text) for branch, text in text_blocks(page) if branch not in cut]
-    marked = [text for branch, text in blocks if re.search(r"/(?:article|main)\b", branch)]
-    return " ".join(marked or [text for _, text in blocks])
+    blocks = text_blocks(page)
+    marked = [text for branch, text in blocks if MARKED.search(branch)]
+    return " ".join(marked or [text for branch, text in blocks if branch not in cut])
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: (host, branch, content) for each page and branch, counted within the batch."""
+    """Task function: (host, page, branch, content) for each branch of the batch's different pages.
+
+    Page and content are hashes of the text blocks, so pages that differ only
+    in markup or skipped elements are copies.
+    """
     for batch in batches:
-        counts: dict[tuple[str, str, int], int] = {}
+        pages: dict[tuple[str, int], dict[str, xxhash.xxh3_64]] = {}
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            held: dict[str, xxhash.xxh3_64] = {}
-            for branch, text in text_blocks(page):
-                held.setdefault(branch, xxhash.xxh3_64()).update(text)
-            for branch, content in held.items():
-                key = host, branch, content.intdigest() - (1 << 63)
-                counts[key] = counts.get(key, 0) + 1
-        host, branch, content = zip(*counts) if counts else ((), (), ())
-        yield pa.RecordBatch.from_pydict({"host": pa.array(host, pa.string()), "branch": pa.array(branch, pa.string()),
-                                          "content": pa.array(content, pa.int64()), "n": pa.array(counts.values(), pa.int64())})
+            blocks = text_blocks(page)
+            key = host, xxhash.xxh3_64_intdigest(repr(blocks)) - (1 << 63)
+            if key not in pages:
+                held = pages[key] = {}
+                for branch, text in blocks:
+                    held.setdefault(branch, xxhash.xxh3_64()).update(text)
+        rows = [(*key, branch, content.intdigest() - (1 << 63)) for key, held in pages.items() for branch, content in held.items()]
+        host, page, branch, content = zip(*rows) if rows else ((), (), (), ())
+        yield pa.RecordBatch.from_pydict({"host": pa.array(host, pa.string()), "page": pa.array(page, pa.int64()),
+                                          "branch": pa.array(branch, pa.string()), "content": pa.array(content, pa.int64())})
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """Importance of every branch of every site: host, branch, pages, importance.
 
-    ``pages`` has host and html.  Importance is the entropy of the branch's
-    contents over the host's pages, as a share of the most that many pages can
-    have.  Contents are counted before the shuffle, so one large host is spread
-    over its branches and contents.
+    ``pages`` has host and html; copies of a page count once per host.
+    Importance is the entropy of the branch's contents over the host's pages,
+    as a share of the most that many pages can have.  Copies are dropped and
+    contents counted before each shuffle, so one large host is spread over its
+    pages, branches and contents.
     """
-    counts = pages.mapInArrow(_contents, "host string, branch string, content long, n long")
-    counts = counts.groupBy("host", "branch", "content").agg(F.sum("n").alias("n"))
+    counts = pages.mapInArrow(_contents, "host string, page long, branch string, content long").distinct()
+    counts = counts.groupBy("host", "branch", "content").agg(F.count("*").alias("n"))
     totals = counts.groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
     entropy = F.log("pages") - F.col("same") / F.col("pages")
     return totals.select("host", "branch", "pages", F.when(F.col("pages") > 1, entropy / F.log("pages")).otherwise(1.0).alias("importance"))
@@ -153,7 +164,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = pages.select(F.col(work.quoted(id_col)).alias("id"), url.alias("url"), host.alias("host"),
                         work.whole_text(work.quoted(html_col)).alias("html"))
     tree = style_tree(rows.select("host", "html"))
-    cut = tree.where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+    cut = tree.where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)
+                     & ~F.col("branch").rlike(MARKED.pattern))
     cut = work.stored(cut.select("host", "branch"), work.new_folder(pages.sparkSession, "cut-branches"))
     few = cut.count() <= BROADCAST_ROWS
     cut = cut.groupBy("host").agg(F.collect_list("branch").alias("cut"))
