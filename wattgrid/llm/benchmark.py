@@ -222,11 +222,14 @@ class _Frequencies(dict):
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       **columns) -> DataFrame:
-    """The rows of ``docs``, all columns, in which no test item was found."""
-    found = benchmark_matches(docs, items, id_col, text_col, **columns)
-    found = found.select(F.col(work.quoted(id_col)).alias("found")).distinct()
-    rows = docs.select(work.whole_row(docs).alias("row"), F.col(work.quoted(id_col)).alias("id"))
-    return rows.join(found, F.col("id").eqNullSafe(F.col("found")), "left_anti").select("row.*")
+    """The rows of ``docs``, all columns, in which no test item was found.
+
+    Each row goes by its own text, also where ids are null or repeat.
+    """
+    rows = work.numbered_rows(docs, "benchmark-rows")
+    texts = rows.select("row_number", F.col("row").getField(text_col).alias("text"))
+    found = benchmark_matches(texts, items, "row_number", "text", **columns).select("row_number").distinct()
+    return rows.join(found, "row_number", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -298,10 +298,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                          percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, all columns, whose id is the smallest of its component."""
-    marked = near_duplicates(docs, id_col, text_col, width, percent).where("not kept").select(F.col(id_col).alias("gone"))
-    rows = docs.select(work.whole_row(docs).alias("row"), F.col(work.quoted(id_col)).alias("id"))
-    return rows.join(marked.distinct(), F.col("id").eqNullSafe(F.col("gone")), "left_anti").select("row.*")
+    """One row of ``docs``, all columns, of each component: that with the smallest id.
+
+    Null ids come last, and rows with equal ids are told apart, so each row
+    stays or goes by its own text.
+    """
+    rows = work.numbered_rows(docs, "near-duplicate-rows")
+    ids = rows.select("row_number", F.col("row").getField(id_col).alias("id"))
+    texts = rows.select("row_number", F.col("row").getField(text_col).alias("text"))
+    found = near_duplicates(texts, "row_number", "text", width, percent)
+    order = F.struct(F.col("id").isNull(), "id", "row_number")
+    first = found.join(ids, "row_number").groupBy("component_id").agg(F.min(order).getField("row_number").alias("row_number"))
+    return rows.join(first, "row_number", "left_semi").select("row.*")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

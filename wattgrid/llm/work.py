@@ -45,6 +45,16 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*[F.col(quoted(c)) for c in df.columns])
 
 
+def numbered_rows(df: DataFrame, name: str) -> DataFrame:
+    """A stored copy of ``df``: each row whole as ``row``, and its number, ``row_number``, unlike all others.
+
+    Ids may be null or repeat, so what is decided for a row is joined to it by
+    number.  The numbers are stored since they may change when computed again.
+    """
+    rows = df.select(whole_row(df).alias("row"), F.monotonically_increasing_id().alias("row_number"))
+    return stored(rows, new_folder(df.sparkSession, name))
+
+
 def arrow_type(df: DataFrame, column: str) -> pa.DataType:
     """The Arrow type in which ``column`` reaches Python tasks."""
     from pyspark.sql.pandas.types import to_arrow_type
