@@ -206,16 +206,17 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
 SPAN_TYPE = pa.list_(pa.struct([("first_word", pa.int64()), ("end_word", pa.int64()), ("lang", pa.string())]))
 
 
-def _label(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[list, list, list]:
-    """Label, score and spans of each text."""
+def _label(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[list, list, list, list]:
+    """Label, score and spans of each text, and the mean posterior of all its words in their spans' languages."""
     lists = _words(texts)
     flat = lists.flatten()
     parents = pc.list_parent_indices(lists).to_numpy()
     lengths = pc.utf8_length(flat).to_numpy()
     real = lengths > 0
     labels, scores, spans = [UNDETERMINED] * len(texts), [0.0] * len(texts), [[] for _ in range(len(texts))]
+    certainty = [0.0] * len(texts)
     if not real.any() or not model.languages:
-        return labels, scores, spans
+        return labels, scores, spans, certainty
     encoded = flat.filter(pa.array(real)).dictionary_encode()
     by_word = _word_scores(model, encoded.dictionary)
     table = by_word[encoded.indices.to_numpy()]
@@ -230,10 +231,11 @@ def _label(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[list,
         doc = parents[lo]
         labels[doc] = model.languages[top]
         scores[doc] = float(min(1.0, weight[top] / weight.sum() * sure))
+        certainty[doc] = float(np.exp(table[np.arange(lo, hi), path]) @ lengths[lo:hi] / weight.sum())
         cuts = np.flatnonzero(np.r_[True, path[1:] != path[:-1], True])
         spans[doc] = [{"first_word": int(a), "end_word": int(b), "lang": model.languages[path[a]]}
                       for a, b in zip(cuts[:-1], cuts[1:])]
-    return labels, scores, spans
+    return labels, scores, spans, certainty
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
@@ -254,7 +256,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):
                 part = batch.slice(lo, 256)
-                labels, scores, spans = _label(shared.value, part.column("text"), penalty)
+                labels, scores, spans, _ = _label(shared.value, part.column("text"), penalty)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").cast(id_type), pa.array(labels, pa.string()), pa.array(scores, pa.float64()),
                      pa.array(spans, SPAN_TYPE)], names=["id", "lang_pred", "score", "spans"])
@@ -268,11 +270,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.3,
                     languages: list[str] | None = None) -> DataFrame:
-    """The documents, all columns, whose language is clear (and one of ``languages``).
+    """The documents, all columns, whose languages are clear (and the main one is one of ``languages``).
 
-    Texts without a letter and texts whose best language scores below
-    ``min_score`` go.
+    Texts without a letter go, and so do texts whose words have a mean
+    posterior below ``min_score`` in the languages of their spans; how many
+    languages share a text doesn't matter.  A model that learned no language
+    can't judge, so all documents stay.
     """
+    if not model.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text_col)
 
@@ -280,9 +286,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):
                 part = batch.slice(lo, 256)
-                labels, scores, _ = _label(shared.value, part.column(at), SWITCH_PENALTY)
+                labels, _, _, certainty = _label(shared.value, part.column(at), SWITCH_PENALTY)
                 keep = [x != UNDETERMINED and s >= min_score and (languages is None or x in languages)
-                        for x, s in zip(labels, scores)]
+                        for x, s in zip(labels, certainty)]
                 yield part.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
