@@ -40,6 +40,14 @@ def test_text_after_a_skipped_inline_element_stays():
     assert pagetext.main_text('<body><a class="nav-link" href="/">Home</a><article><p>Story</p></article></body>') == "Story"
 
 
+def test_wrappers_named_after_their_surroundings_stay():
+    for tag in ('body class="has-sidebar"', 'body class="search"', 'article class="post comments-open"', 'main id="related"',
+                'div id="content" class="no-ads"', 'div class="page with-sidebar"', 'div class="comments-open"'):
+        assert pagetext.main_text(f"<{tag}><p>Story</p></{tag.split()[0]}>") == "Story", tag
+    for names in ("ad", "post comments", "top-nav", "nav-link", "ad-slot-1", "cookie_notice", "sidebar-wrapper"):
+        assert pagetext.main_text(f'<div class="{names}">x</div><p>Story</p>') == "Story", names
+
+
 def test_branches_that_repeat_over_a_site_are_cut(spark):
     rows = [(k, f"https://site.example/{k}", f"<div class=x>Always the same</div><div class=y>Story number {k}</div>") for k in range(20)]
     rows += [(90, "https://other.example/", rows[0][2]), (91, None, None)]

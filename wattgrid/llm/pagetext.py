@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -33,10 +34,18 @@ BROADCAST_ROWS = 50_000
 #: Elements without main text.
 SKIPPED = frozenset("head title nav header footer aside form button select dialog menu template noscript svg iframe object "
                     "canvas audio video map".split())
-#: Words in class, id or role that mark such elements.
-SKIPPED_NAMES = re.compile(r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|breadcrumbs?|"
-                           r"header|footer|masthead|sidebar|aside|complementary|contentinfo|banner|cookies?|consent|notice|alert|popup|"
-                           r"modal|newsletter|subscribe|share|social|related|comments?|replies|respond|disqus|search|form)(?:$|[^a-z])")
+#: Names in class, id or role that mark such elements, alone or at the end of a compound name ("top-nav"),
+SKIPPED_NAMES = frozenset("ad ads advert adverts advertisement sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs "
+                          "header footer masthead sidebar aside complementary contentinfo banner cookie cookies consent notice alert "
+                          "popup modal newsletter subscribe share social related comment comments replies respond disqus search "
+                          "form".split())
+#: also before words for a part or a holder of them ("nav-link"),
+PARTS = frozenset("link links item items list button buttons btn bar box slot unit block widget widgets icon icons posts container "
+                  "wrapper wrap".split())
+#: but not after words that tell how an element relates to them ("no-ads", "has-sidebar").
+RELATIONS = frozenset("no non not without with has have hide hides hidden show shows above below before after beside".split())
+#: Elements that hold the page's text whatever their names say.
+NEVER_SKIPPED = frozenset("html body main article".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var".split())
@@ -50,6 +59,18 @@ MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(script|style|textarea|xmp)\b[^>]*>.*?(?
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+@lru_cache(1 << 14)
+def names_skip(names: str) -> bool:
+    """Whether one of an element's names, in lower case, says that it has no main text."""
+    for name in names.split():
+        words = re.findall("[a-z]+", name)
+        while len(words) > 1 and words[-1] in PARTS:
+            words.pop()
+        if words and words[-1] in SKIPPED_NAMES and RELATIONS.isdisjoint(words):
+            return True
+    return False
+
+
 def text_blocks(page: str) -> list[tuple[str, str]]:
     """(branch, text) of each block in page order, without skipped elements.
 
@@ -81,7 +102,7 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
             parts.append(" ") if not stack[-1][2] else None
             continue
         names = " ".join(a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(attributes)).lower() if "=" in attributes else ""
-        skipped = tag in SKIPPED or bool(names and SKIPPED_NAMES.search(names))
+        skipped = tag in SKIPPED or (tag not in NEVER_SKIPPED and names_skip(names))
         if tag in INLINE and not (skipped or stack[-1][2]):
             continue
         if closing:
