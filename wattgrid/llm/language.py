@@ -144,8 +144,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), share_of_script >= 0.001)
 
 
-def _word_scores(model: LanguageModel, words: pa.Array) -> np.ndarray:
-    """Log posterior of each language for each distinct word, not below FLOOR.
+def _word_scores(model: LanguageModel, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Log posterior of each language for each distinct word, not below FLOOR, and whether any language uses its script.
 
     The word's script narrows the candidates; if no language uses it, the word
     says nothing and all scores are zero.
@@ -166,7 +166,7 @@ def _word_scores(model: LanguageModel, words: pa.Array) -> np.ndarray:
     total -= top + np.log(np.exp(total - top).sum(axis=1, keepdims=True))
     total = np.maximum(total, FLOOR)
     total[~known] = 0.0
-    return total
+    return total, known
 
 
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -218,20 +218,23 @@ def _label(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[list,
     if not real.any() or not model.languages:
         return labels, scores, spans, certainty
     encoded = flat.filter(pa.array(real)).dictionary_encode()
-    by_word = _word_scores(model, encoded.dictionary)
-    table = by_word[encoded.indices.to_numpy()]
-    parents, lengths = parents[real], lengths[real]
+    by_word, known = _word_scores(model, encoded.dictionary)
+    indices = encoded.indices.to_numpy()
+    table, parents, lengths = by_word[indices], parents[real], lengths[real]
+    told = lengths * known[indices]  # letters of words that tell a language
     edges = np.flatnonzero(np.r_[True, parents[1:] != parents[:-1], True])
     for lo, hi in zip(edges[:-1], edges[1:]):
+        if not told[lo:hi].any():
+            continue
         path = best_path(table[lo:hi], penalty)
-        weight = np.bincount(path, weights=lengths[lo:hi], minlength=len(model.languages))
+        weight, letters = np.bincount(path, weights=told[lo:hi], minlength=len(model.languages)), lengths[lo:hi].sum()
         top = int(weight.argmax())
         own = path == top
-        sure = np.exp(table[lo:hi][own, top]) @ lengths[lo:hi][own] / weight[top]
+        sure = np.exp(table[lo:hi][own, top]) @ told[lo:hi][own] / weight[top]
         doc = parents[lo]
         labels[doc] = model.languages[top]
-        scores[doc] = float(min(1.0, weight[top] / weight.sum() * sure))
-        certainty[doc] = float(np.exp(table[np.arange(lo, hi), path]) @ lengths[lo:hi] / weight.sum())
+        scores[doc] = float(min(1.0, weight[top] / letters * sure))
+        certainty[doc] = float(np.exp(table[np.arange(lo, hi), path]) @ told[lo:hi] / letters)
         cuts = np.flatnonzero(np.r_[True, path[1:] != path[:-1], True])
         spans[doc] = [{"first_word": int(a), "end_word": int(b), "lang": model.languages[path[a]]}
                       for a, b in zip(cuts[:-1], cuts[1:])]
@@ -244,9 +247,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     ``spans`` lists stretches of words (runs of letters, counted from 0, end
     exclusive) with their language.  ``score`` is the share of letters in the
-    predicted language times the mean posterior of its words.  Null texts and
-    texts without a letter give ``und``, 0 and no spans; equal scores go to the
-    language that sorts first.
+    predicted language times the mean posterior of its words.  Words in a script
+    that no learned language uses join the span around them, but count as
+    letters of no language.  Null texts and texts without any other word give
+    ``und``, 0 and no spans; equal scores go to the language that sorts first.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)  # n-gram buckets times languages
@@ -272,9 +276,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
                     languages: list[str] | None = None) -> DataFrame:
     """The documents, all columns, whose languages are clear (and the main one is one of ``languages``).
 
-    Texts without a letter go, and so do texts whose words have a mean
-    posterior below ``min_score`` in the languages of their spans; how many
-    languages share a text doesn't matter.  A model that learned no language
+    Texts without a word in a known script go, and so do texts whose words have
+    a mean posterior below ``min_score`` in the languages of their spans (0 in
+    unknown scripts); how many languages share a text doesn't matter.  A model that learned no language
     can't judge, so all documents stay.
     """
     if not model.languages:
