@@ -26,14 +26,21 @@ KINDS = ["assign", "access", "hex", "random"]
 ASSIGN_LENGTH = 6
 
 #: Candidates of the randomness tests, and the encodings they may be in (the first that fits counts).
+#: Words and numbers joined by hyphens or underscores are names; in keys of one case digits touch letters.
+#: Characters outside the alphabet only separate groups and are not tested.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 ENCODINGS = [
     (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
     (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    (r"^(?=.*(?:[0-9][A-Z]|[A-Z][0-9]))[A-Z0-9_-]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    (r"^(?=.*(?:[0-9][a-z]|[a-z][0-9]))[a-z0-9_-]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 ]
+#: Strings of one case with hyphens or underscores; many are still names.
+JOINED = r"^(?=.*[_-])(?:[A-Z0-9_-]+|[a-z0-9_-]+)$"
 #: What a patterned string shows at least: coincidences (times those of chance), runs missing, correlation.
 PATTERNED_COINCIDENCE, PATTERNED_RUNS, PATTERNED_CORRELATION = 2.0, 0.35, 0.45
 #: Accepted share of patterned strings among the reported ones.
@@ -110,13 +117,15 @@ def patterned_probability(token: Column) -> Column:
         x = -(F.log(even + 1e-12) + F.log(runs + 1e-12) + F.log(apart + 1e-12))
         return F.exp(-x) * (1 + x + x * x / 2)
 
-    values = F.transform(F.filter(F.split(token, ""), lambda c: c != ""),
-                         lambda c: (F.call_function("locate", c, alphabet) - 1).cast("double"))
+    values = F.filter(F.transform(F.filter(F.split(token, ""), lambda c: c != ""),
+                                  lambda c: (F.call_function("locate", c, alphabet) - 1).cast("double")), lambda v: v >= 0)
     return F.when(alphabet.isNotNull(), F.transform(F.array(F.struct(values.alias("values"), F.length(alphabet).alias("k"))), tested)[0])
 
 
 def _length_class(token: Column) -> Column:
-    return F.floor(2 * F.log2(F.length(token).cast("double"))).cast("int")
+    """Class of length, negative for joined names, so that many of them don't raise the bar for other strings."""
+    length = F.floor(2 * F.log2(F.length(token).cast("double"))).cast("int")
+    return F.when(token.rlike(JOINED), -length).otherwise(length)
 
 
 def _bin(token: Column) -> Column:
