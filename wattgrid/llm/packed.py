@@ -15,9 +15,7 @@ nothing of the seek table read the file as one stream of ids.
 from __future__ import annotations
 
 import os
-import re
 import struct
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,14 +27,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattgrid.llm import files, work
+from wattgrid.llm import files, pieces, work
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
-#: Pieces of text whose ids a Python worker remembers, and their greatest length.
-KNOWN_PIECES, PIECE_LENGTH = 1_000_000, 64
-#: A single space between two other visible characters.
-CUT = re.compile(r" (?=\S)(?<=\S )")
 SKIPPABLE, SEEK_TABLE, SEEKABLE, CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 
 
@@ -107,36 +101,26 @@ def _tokenizer(path: str):
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and keeps the ids of pieces it has met.
-
-    A byte-level tokenizer never merges across a single space between two other
-    visible characters, so a text may be cut before each such space and gives
-    the same ids as in one piece.  Words repeat often, so few reach the
-    tokenizer.  Pieces beyond ``PIECE_LENGTH`` characters are not kept, and the
-    memory is emptied when it holds ``KNOWN_PIECES``.
-    """
+    """Encodes texts piece by piece and keeps the ids of pieces it has met."""
 
     def __init__(self, path: str) -> None:
-        self.tokenizer, self.known = _tokenizer(path), {}
-
-    def encode(self, text: str) -> np.ndarray:
-        # a piece is known by its text after the space; the first one, which has none, by a space before it
-        pieces, known = CUT.split(text), self.known
-        pieces[0] = " " + pieces[0]
-        fresh = {piece for piece in pieces if piece not in known}
-        if fresh:
-            if len(known) + len(fresh) > KNOWN_PIECES:
-                known.clear()
-                fresh = set(pieces)
-            fresh = list(fresh)
-            whole = [piece[1:] if piece[0] == " " else " " + piece for piece in fresh]
-            coded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
-            known.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(fresh, coded))
-        ids = np.frombuffer(b"".join([known[piece] for piece in pieces]), np.uint32)
-        for piece in fresh:
-            if len(piece) > PIECE_LENGTH:
-                del known[piece]
-        return ids
+        self.tokenizer = _tokenizer(path)
+        self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, k in self.tokenizer.get_vocab().items():
+            self.lengths[k] = len(token)  # one character stands for one byte
+        self.table = pieces.PieceTable(lambda new: [pieces.encode_joined(new, self._encode, self.lengths)], [np.uint32])
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        data, starts = pieces.bytes_of(texts)
+        edges, first = pieces.cut(data, starts)
+        numbers = self.table.numbers(pieces.binary_array(data, edges))
+        ids, counts = self.table.columns[0].take(numbers)
+        bounds = np.concatenate([[0], np.cumsum(counts)])[first].tolist()
+        return [ids[lo:hi] for lo, hi in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -161,13 +145,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
         writer, path, total = None, "", 0
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for lo in range(0, batch.num_rows, 128):
-                part = batch.slice(lo, 128)
+            for part in pieces.slices(batch, "text"):
                 if writer is None:
                     out, path = files.create(folder, f"tokens-{TaskContext.get().partitionId():06d}.zst")
                     writer = PackedWriter(out)
-                for key, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.append(encoder.encode(text), np.uint32(end_id))
+                for key, own in zip(part.column("id").to_pylist(), encoder.encode(part.column("text"))):
+                    ids = np.append(own, np.uint32(end_id))
                     writer.add(key, ids)
                     total += len(ids)
         if writer is not None:
