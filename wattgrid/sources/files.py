@@ -3,7 +3,8 @@
 A report file has preamble lines, one header line, data lines and footer
 lines; columns are taken by position and named by the layout.  Files are
 read whole (``wholetext``), one task per file, which suits daily and yearly
-reports; every file of a folder is read in one parallel scan.  Blank lines
+reports; every file of a folder is read in one parallel scan.  Offer files have
+no preamble and are read line by line (see :mod:`wattgrid.sources.offer_files`).  Blank lines
 are skipped before rows are counted.  The file's name becomes
 ``source_file`` and its modification time ``landed_at``.
 
@@ -20,7 +21,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wattgrid.functions import file_day
-from wattgrid.schemas import HOUR_COLUMNS, MW_COLUMNS, PRICE_COLUMNS, RAW_SCHEMAS
+from wattgrid.schemas import HOUR_COLUMNS, RAW_SCHEMAS
+from wattgrid.sources.offer_files import read_offer_lines
 
 
 @dataclass(frozen=True)
@@ -138,11 +140,6 @@ MIX_YEARLY_LAYOUTS = [
            columns={"market_date": 0, "hour_ending": 1, "fuel_type": 2, "rt_generation_mw": 3},
            from_name={"sheet": _SHEET}),
 ]
-OFFER_LAYOUTS = [Layout(header_row=0, columns={
-    "unit_code": 0, "unit_type": 1, "date_time_beginning": 2, "economic_max": 3,
-    "economic_min": 4, "emergency_max": 5,
-    **{p: 6 + i for i, p in enumerate(PRICE_COLUMNS)},
-    **{m: 16 + i for i, m in enumerate(MW_COLUMNS)}})]
 GAS_LAYOUTS = [Layout(header_row=2, columns={"trade_date": 0, "hh_price": 1})]
 
 REPORT_FILES = {
@@ -151,7 +148,7 @@ REPORT_FILES = {
     "lmp_reports": ("*_rt_lmp_final*", LMP_LAYOUTS),
     "mix_daily_reports": ("*_sr_gfm*", MIX_DAILY_LAYOUTS),
     "mix_yearly_reports": ("Historical_Gen_Fuel_Mix_*", MIX_YEARLY_LAYOUTS),
-    "offer_reports": ("*_da_co*", OFFER_LAYOUTS),
+    "offer_reports": ("*_da_co*", None),
 }
 
 
@@ -164,7 +161,9 @@ def read_report_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]
         glob = f"{folder.rstrip('/')}/{pattern}"
         found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(glob))
         if found is not None and len(found) > 0:
-            frame = scan_reports(spark, glob, layouts, table)
+            # offer files are plain CSV and may be large, so they are read line by line
+            frame = (scan_reports(spark, glob, layouts, table) if layouts else
+                     read_offer_lines(spark, glob).where("bad_line is null").drop("line", "bad_line"))
             if table == "mix_yearly_reports":
                 # one workbook per year, exported one file per sheet
                 frame = frame.withColumn(
