@@ -19,7 +19,7 @@ def path():
     return os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.MODEL)
 
 
-def proto(path, rules=None, fallback=True):
+def proto(path, rules=None):
     """The model, or a copy with the built-in character map ``rules``."""
     with open(path, "rb") as file:
         model = sentencepiece_model_pb2.ModelProto.FromString(file.read())
@@ -60,6 +60,7 @@ def test_documents_round_trip(spark, path):
     got = sorted((r.doc_id or -1, np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in found)
     want = [own.encode(t or "", add_bos=True, add_eos=True) for _, t, _ in rows]
     assert got == sorted((k or -1, ids, own.decode(ids)) for (k, _, _), ids in zip(rows, want))
+    assert sorted(map(str, found)) == sorted(map(str, sentence_pieces.round_trip(table, path).collect()))
     for r in found:
         assert len(r.starts) == len(r.ends) == len(r.ids) // 4 and r.starts[1:] == r.ends[:-1]
     assert sentence_pieces.encode(table.limit(0), path).count() == 0

@@ -66,7 +66,7 @@ class Alignment:
         size = max(len(self.a_lengths), len(self.b.widths))
         self.decimal = pa.array([str(k) for k in range(size)], pa.large_string())
         # ids of a, ids of b, groups, links by overlap, links by group; and the groups as text
-        self.table = pieces.PieceTable(self._learn, [np.int32, np.int32, np.int8, np.int64, np.int64, np.uint8])
+        self.table = pieces.PieceTable(self._learn, [np.int32, np.int32, np.int8, np.int64, np.int64, np.uint8], share=4)
 
     def _encode_a(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.int64) for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
@@ -168,7 +168,7 @@ def align_tokens(docs: DataFrame, byte_level: str, sentence: str, id_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _alignment(byte_level, sentence)
         for batch in batches:
-            for part in pieces.slices(batch, "text", 2 << 20):
+            for part in pieces.slices(batch, "text", 1 << 20):
                 found = own.align(part.column("text"), shared_groups)
                 yield pa.RecordBatch.from_pydict({"id": part.column("id").cast(id_type), **found})
 

@@ -15,9 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of pieces and number of pieces that a worker remembers.
-KNOWN_BYTES, KNOWN_PIECES = 64 << 20, 2_000_000
+KNOWN_BYTES, KNOWN_PIECES = 32 << 20, 800_000
 #: Bytes of new pieces that go to a tokenizer as one text.
 JOINED_BYTES = 1 << 11
+#: Texts that a tokenizer gets at a time, as what it returns takes much memory.
+TEXTS = 128
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,8 +95,10 @@ class Lists:
 class PieceTable:
     """Numbers pieces and keeps ``columns``, lists of numbers that ``learn`` works out for new pieces."""
 
-    def __init__(self, learn: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]], kinds: list) -> None:
-        self.learn, self.kinds = learn, kinds
+    def __init__(self, learn: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]], kinds: list,
+                 share: int = 1) -> None:
+        """``share``: what part of the usual number of pieces is kept, for tables with large columns."""
+        self.learn, self.kinds, self.share = learn, kinds, share
         self.clear()
 
     def clear(self) -> None:
@@ -103,7 +107,7 @@ class PieceTable:
 
     def numbers(self, pieces: pa.Array) -> np.ndarray:
         """The number of each piece, valid until the next call."""
-        if self.bytes > KNOWN_BYTES or len(self.known) > KNOWN_PIECES:
+        if self.bytes * self.share > KNOWN_BYTES or len(self.known) * self.share > KNOWN_PIECES:
             self.clear()
         encoded = pieces.dictionary_encode()
         words, known = encoded.dictionary.to_pylist(), self.known
@@ -138,7 +142,8 @@ def encode_joined(pieces: list[bytes], encode: Callable[[list[str]], list[np.nda
     bounds = np.cumsum(sizes[together])
     groups = np.split(together, np.flatnonzero(np.diff(bounds // JOINED_BYTES)) + 1) if len(together) else []
     texts = [b"".join([pieces[k] for k in group.tolist()]).decode() for group in groups]
-    found = encode(texts + [pieces[k].decode() for k in alone.tolist()])
+    texts += [pieces[k].decode() for k in alone.tolist()]
+    found = [ids for lo in range(0, len(texts), TEXTS) for ids in encode(texts[lo:lo + TEXTS])]
     counts = np.zeros(len(pieces), np.int64)
     for group, ids in zip(groups, found):
         counts[group] = np.diff(np.searchsorted(np.cumsum(lengths[ids]), np.cumsum(sizes[group]), side="right"), prepend=0)
@@ -150,7 +155,7 @@ def encode_joined(pieces: list[bytes], encode: Callable[[list[str]], list[np.nda
     return flat[expand(begins, counts)], counts
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 8 << 20):
+def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20):
     """The batch in stretches of rows whose ``column`` has up to ``limit`` bytes; a longer text goes alone."""
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends, lo = np.cumsum(sizes), 0

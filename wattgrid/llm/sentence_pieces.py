@@ -188,16 +188,8 @@ def with_ends(values: np.ndarray, begins: np.ndarray, first: np.ndarray | int, l
     return out
 
 
-def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``ids``, and ``starts`` and ``ends`` of each token's bytes in the text.
-
-    ``ids`` are little-endian unsigned 32-bit integers with the model's begin
-    and end ids, which cover no bytes.  The space that a model puts before a
-    text covers none either, and the bytes of a character that falls apart
-    into byte tokens each have their own.  Null counts as empty, and an empty
-    text has only the begin and end ids.
-    """
-    kind, id_type = docs.schema[id_col].dataType.simpleString(), work.arrow_type(docs, id_col)
+def _encode(model: str, id_type: pa.DataType):
+    """Task function: ids of each text, and where each token lies in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = load_model(model)
@@ -214,27 +206,54 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                     [part.column("id").cast(id_type), pieces.binary_array(ids.view(np.uint8), 4 * at).cast(pa.binary()),
                      pieces.by_text(with_ends(starts, begins, 0, size), at, pa.int32()),
                      pieces.by_text(with_ends(ends, begins, 0, size), at, pa.int32())], names=["id", "ids", "starts", "ends"])
+    return run
 
-    rows = docs.select(F.col(work.quoted(id_col)).alias("id"), work.whole_text(work.quoted(text_col)).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, ids binary, starts array<int>, ends array<int>").withColumnRenamed("id", id_col)
 
+def _decode(model: str):
+    """Task function: adds the text that the column ``ids`` gives."""
 
-def decode(encoded: DataFrame, model: str) -> DataFrame:
-    """``encoded`` with ``decoded``, the text that its ids give."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = load_model(model).processor
         for batch in batches:
             texts = [processor.decode(np.frombuffer(ids, "<u4").tolist()) for ids in batch.column("ids").to_pylist()]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
+    return run
+
+
+def _rows(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    rows = docs.select(F.col(work.quoted(id_col)).alias("id"), work.whole_text(work.quoted(text_col)).alias("text"))
+    return rows, f"id {docs.schema[id_col].dataType.simpleString()}, ids binary, starts array<int>, ends array<int>"
+
 
+def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, ``ids``, and ``starts`` and ``ends`` of each token's bytes in the text.
+
+    ``ids`` are little-endian unsigned 32-bit integers with the model's begin
+    and end ids, which cover no bytes.  The space that a model puts before a
+    text covers none either, and the bytes of a character that falls apart
+    into byte tokens each have their own.  Null counts as empty, and an empty
+    text has only the begin and end ids.
+    """
+    rows, columns = _rows(docs, id_col, text_col)
+    return rows.mapInArrow(_encode(model, work.arrow_type(docs, id_col)), columns).withColumnRenamed("id", id_col)
+
+
+def decode(encoded: DataFrame, model: str) -> DataFrame:
+    """``encoded`` with ``decoded``, the text that its ids give."""
     columns = ", ".join(f"{work.quoted(f.name)} {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{columns}, decoded string")
+    return encoded.mapInArrow(_decode(model), f"{columns}, decoded string")
+
+
+def round_trip(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What :func:`encode` and then :func:`decode` give, with one Python worker per task for both."""
+    there, back = _encode(model, work.arrow_type(docs, id_col)), _decode(model)
+    rows, columns = _rows(docs, id_col, text_col)
+    return rows.mapInArrow(lambda batches: back(there(batches)), f"{columns}, decoded string").withColumnRenamed("id", id_col)
 
 
 def document_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded as sentence pieces and decoded again, with digests of both."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    encoded = encode(spark.read.parquet(f"{data_dir}/documents.parquet"), model)
-    return decode(encoded.select("doc_id", "ids"), model).select(
+    return round_trip(spark.read.parquet(f"{data_dir}/documents.parquet"), model).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
