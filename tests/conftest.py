@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
 from wattgrid.session import build_session, ensure_checkpoint_dir
 
@@ -34,3 +35,12 @@ def odd_dir(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd-rows copy of the tables")
     return path
+
+
+@pytest.fixture(scope="module", autouse=True)
+def free_cached_frames():
+    """Each module caches frames of its own, so none has to stay for the next."""
+    yield
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.catalog.clearCache()

@@ -1,18 +1,27 @@
 """Entry points of the market jobs: each takes a session and a data folder.
 
 The folder holds one Parquet dataset per raw report table (see
-:mod:`wattgrid.sources.tables`).  Every function returns a lazy DataFrame;
-nothing runs until the caller writes or collects it.
+:mod:`wattgrid.sources.tables`).  Staged tables, the hourly table and the
+forest are written below the session's shared folder when a job first needs
+them, and read from there as long as the report files stay the same.
+Exploration and model jobs write their results as well and then free what they
+cached.  All other functions return a lazy DataFrame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wattgrid.operators.frames import releasing
 from wattgrid.plans import (catalog, explore, market, modeling, pipelines, quality, report_files as report_texts, revisions,
-                            series_stats, staging, supply)
+                            series_stats, staged, staging, supply)
+from wattgrid.schemas import RAW_SCHEMAS
 from wattgrid.session import work_root
-from wattgrid.sources.tables import MarketReports, read_table
+from wattgrid.sources.published import published
+from wattgrid.sources.tables import MarketReports, read_table, table_path
 from wattgrid.streaming import merge, runner
 
 
@@ -20,16 +29,37 @@ def _reports(spark: SparkSession, data_dir: str) -> MarketReports:
     return MarketReports.from_dir(spark, data_dir)
 
 
+def _staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of a staged table; its bad lines and file status lie beside them."""
+    return spark.read.parquet(f"{staged.staged_folder(spark, data_dir, name)}/rows")
+
+
+def _published(spark: SparkSession, data_dir: str, name: str, write: Callable[[str], None]) -> str:
+    """The folder of a result of all raw tables, written unless it is there."""
+    return published(spark, name, [table_path(data_dir, table) for table in RAW_SCHEMAS], write)
+
+
+def _written(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job with its result written and read back, so that what it cached can go."""
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        folder = work_root(spark, job.__name__)
+        with releasing():
+            job(spark, data_dir).write.parquet(folder)
+        return spark.read.parquet(folder)
+    return run
+
+
 def load_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.load_series(_reports(spark, data_dir))
+    return _staged(spark, data_dir, "load")
 
 
 def wind_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.wind_series(_reports(spark, data_dir))
+    return _staged(spark, data_dir, "wind")
 
 
 def hub_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.hub_prices(_reports(spark, data_dir))
+    return _staged(spark, data_dir, "lmp")
 
 
 def hub_price_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +67,15 @@ def hub_price_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.generation_mix(_reports(spark, data_dir))
+    return _staged(spark, data_dir, "mix")
 
 
 def gas_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.gas_series(_reports(spark, data_dir))
+    return _staged(spark, data_dir, "gas")
 
 
 def offer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.offer_summary(_reports(spark, data_dir))
+    return _staged(spark, data_dir, "offers")
 
 
 def offer_row_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +99,12 @@ def offer_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.market_hourly(_reports(spark, data_dir))
+    """The hourly table, written once for the same report files."""
+    def write(folder: str) -> None:
+        with releasing():
+            market.market_hourly(_reports(spark, data_dir)).write.parquet(folder)
+
+    return spark.read.parquet(_published(spark, data_dir, "market-hourly", write))
 
 
 # ---------------------------------------------------------------- catalogue and quality
@@ -87,7 +122,10 @@ def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.report_status(_reports(spark, data_dir))
+    """State of every report file, written beside the staged tables."""
+    folder = _published(spark, data_dir, "report-status",
+                        lambda folder: catalog.report_status(_reports(spark, data_dir)).write.parquet(folder))
+    return spark.read.parquet(folder)
 
 
 def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,119 +198,149 @@ def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exploration of the hourly table
 
-def _market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table, persisted: the exploration queries read it more than once."""
-    return market.market_hourly(_reports(spark, data_dir)).persist()
-
-
+@_written
 def market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.market_profile(_market(spark, data_dir))
+    return explore.market_profile(market_hourly(spark, data_dir))
 
 
+@_written
 def market_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.market_profile(_market(spark, data_dir), exact=False)
+    return explore.market_profile(market_hourly(spark, data_dir), exact=False)
 
 
+@_written
 def market_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.market_preview(_market(spark, data_dir))
+    return explore.market_preview(market_hourly(spark, data_dir))
 
 
+@_written
 def wind_price_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.wind_price_duration_curve(_market(spark, data_dir))
+    return explore.wind_price_duration_curve(market_hourly(spark, data_dir))
 
 
+@_written
 def pairwise_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.pairwise_fits(_market(spark, data_dir))
+    return explore.pairwise_fits(market_hourly(spark, data_dir))
 
 
+@_written
 def offer_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.offer_price_series(_market(spark, data_dir))
+    return explore.offer_price_series(market_hourly(spark, data_dir))
 
 
+@_written
 def peak_offpeak_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.peak_offpeak_summary(_market(spark, data_dir))
+    return explore.peak_offpeak_summary(market_hourly(spark, data_dir))
 
 
+@_written
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.hourly_profile(_market(spark, data_dir))
+    return explore.hourly_profile(market_hourly(spark, data_dir))
 
 
+@_written
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.monthly_summary(_market(spark, data_dir))
+    return explore.monthly_summary(market_hourly(spark, data_dir))
 
 
+@_written
 def wind_share_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.wind_share_stats(_market(spark, data_dir))
+    return explore.wind_share_stats(market_hourly(spark, data_dir))
 
 
 # ---------------------------------------------------------------- models of the wind offer price
 
 def _models(spark: SparkSession, data_dir: str) -> modeling.WindPriceModels:
-    return modeling.WindPriceModels(market.market_hourly(_reports(spark, data_dir)))
+    return modeling.WindPriceModels(market_hourly(spark, data_dir))
 
 
+@_written
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).rows.features_map()
 
 
+@_written
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).split.select("timestamp", "split")
 
 
+@_written
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.time_split(_models(spark, data_dir).rows.frame).select("timestamp", "split")
 
 
+def _forest(spark: SparkSession, data_dir: str, models: modeling.WindPriceModels):
+    """The fitted forest, stored so that one fit serves all jobs; None without train rows."""
+    from pyspark.ml.regression import RandomForestRegressionModel
+    if not modeling.has_train_rows(models.split):
+        return None
+    folder = _published(spark, data_dir, "wind-price-forest", lambda folder: models.forest.save(folder))
+    return RandomForestRegressionModel.load(folder)
+
+
+@_written
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
-    return modeling.random_forest_fit(m.rows, m.split)
+    return modeling.random_forest_fit(m.rows, m.split, _forest(spark, data_dir, m))
 
 
+@_written
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
-    return modeling.feature_importance(m.rows, m.split)
+    return modeling.feature_importance(m.rows, m.split, model=_forest(spark, data_dir, m))
 
 
+@_written
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).linear()
 
 
+@_written
 def ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.ols_summary(_models(spark, data_dir).rows)
 
 
+@_written
 def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.ols_fit_stats(_models(spark, data_dir).rows)
 
 
+@_written
 def ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).ridge()
 
 
+@_written
 def lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).lasso()
 
 
+@_written
 def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).predictions()
 
 
+@_written
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.regression_metrics(_models(spark, data_dir).predictions())
 
 
+@_written
 def centered_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.wind_price_trend(_market(spark, data_dir))
+    return modeling.wind_price_trend(market_hourly(spark, data_dir))
 
 
+@_written
 def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.wind_price_decomposition(_market(spark, data_dir))
+    return modeling.wind_price_decomposition(market_hourly(spark, data_dir))
 
 
+@_written
 def armax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.armax_fit(_models(spark, data_dir).rows)
 
 
+@_written
 def armax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _models(spark, data_dir).rows
     return modeling.armax_forecast(rows, modeling.armax_fit(rows))
@@ -315,6 +383,7 @@ def model_wind_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.model_wind_price(_reports(spark, data_dir), work_root(spark, "model"))
 
 
+@_written
 def target_split_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.target_split_series(_models(spark, data_dir).rows)
 

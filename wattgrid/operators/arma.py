@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from wattgrid.operators.frames import kept
 from wattgrid.operators.ordered import partition_count, block_size_for, time_positions
 
 
@@ -88,7 +89,7 @@ def fit_ma1_regression(df: DataFrame, k: int, grid: int = 41, refinements: int =
     (-1, 1) refined around the best point; every grid is one distributed pass.
     """
     numbered, n = time_positions(df.select("timestamp", "label", "x"), "timestamp", "_p")
-    numbered = numbered.persist()
+    numbered = kept(numbered)
     block = block_size_for(n, 1, partition_count(df, num_partitions))
     lo, hi = -0.999, 0.999
     best_theta, best = None, None
@@ -131,8 +132,8 @@ def ma1_errors(df: DataFrame, theta: float, block: int = 50_000) -> DataFrame:
         return rows.assign(error=errors)[["timestamp", "label", "_b", "_p", "error"]]
 
     blocks = numbered.withColumn("_b", F.floor(F.col("_p") / block).cast("bigint"))
-    local = blocks.groupBy("_b").applyInPandas(
-        filtered, "timestamp timestamp_ntz, label double, _b bigint, _p bigint, error double").persist()
+    local = kept(blocks.groupBy("_b").applyInPandas(
+        filtered, "timestamp timestamp_ntz, label double, _b bigint, _p bigint, error double"))
     ends = local.groupBy("_b").agg(F.max_by("error", "_p").alias("last"), F.count("*").alias("n")).orderBy("_b").collect()
     carries, carry = [], 0.0
     for end in ends:

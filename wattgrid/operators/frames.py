@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -13,6 +15,29 @@ from wattgrid.functions.names import snake_case
 BROADCAST_ROW_LIMIT = 200_000
 
 
+_kept: ContextVar[list | None] = ContextVar("kept", default=None)
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` cached, until the surrounding :func:`releasing` block ends if there is one."""
+    df = df.cache()
+    if _kept.get() is not None:
+        _kept.get().append(df)
+    return df
+
+
+@contextmanager
+def releasing():
+    """Frees what operators cache within the block; results must be written before it ends."""
+    before = _kept.set([])
+    try:
+        yield
+    finally:
+        for df in _kept.get():
+            df.unpersist()
+        _kept.reset(before)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 
@@ -20,7 +45,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     lookup); when it is larger the plain DataFrame is returned and Spark
     plans a shuffle join instead.
     """
-    cached = df.cache()
+    cached = kept(df)
     rows = cached.limit(max_rows + 1).count()
     return F.broadcast(cached) if rows <= max_rows else cached
 

@@ -14,6 +14,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from wattgrid.operators.frames import kept
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -31,10 +33,9 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     frame with a BIGINT ``name`` column and the row count n.
     """
     parts = partition_count(df, num_partitions)
-    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id())
-              .persist())
+    ranged = kept(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                  .withColumn("_part", F.spark_partition_id())
+                  .withColumn("_mono", F.monotonically_increasing_id()))
     counts = {r["_part"]: r["count"] for r in ranged.groupBy("_part").count().collect()}
     offsets, running = {}, 0
     for p in sorted(counts):

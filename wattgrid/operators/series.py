@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from wattgrid.operators.frames import kept
 from wattgrid.operators.ordered import (partition_count, block_size_for, global_positions,
                                         halo_blocks, neighbour_window, time_positions)
 
@@ -45,7 +46,7 @@ def duration_curve(df: DataFrame, value: str, tiebreak: str,
                    position: str = "position") -> DataFrame:
     """Values from highest to lowest (NULLs last, ties by ``tiebreak``) with a 0-based position."""
     order = [F.col(value).desc_nulls_last(), F.col(tiebreak).asc()]
-    numbered, _ = global_positions(df.select(tiebreak, value).persist(), order, position)
+    numbered, _ = global_positions(kept(df.select(tiebreak, value)), order, position)
     return numbered.select(position, tiebreak, value)
 
 
@@ -57,7 +58,7 @@ def centered_trend(df: DataFrame, ts: str, value: str, period: int,
     last ``period // 2`` rows.  Returns (frame with ``position``, ``value``,
     ``trend``; row count).
     """
-    rows = df.filter(F.col(value).isNotNull()).select(ts, F.col(value).alias("value")).persist()
+    rows = kept(df.filter(F.col(value).isNotNull()).select(ts, F.col(value).alias("value")))
     numbered, n = time_positions(rows, ts, "position")
     half = period // 2
     parts = partition_count(df, num_partitions)
@@ -88,7 +89,7 @@ def seasonal_decompose(df: DataFrame, ts: str, value: str, period: int,
     two periods of data.
     """
     trended, n = centered_trend(df, ts, value, period, num_partitions)
-    trended = trended.persist()
+    trended = kept(trended)
     if n < 2 * period:
         return trended.limit(0).select(ts, "value", "trend",
                                        F.lit(None).cast("double").alias("seasonal"),
@@ -96,7 +97,7 @@ def seasonal_decompose(df: DataFrame, ts: str, value: str, period: int,
     phase = (F.col("position") % period).alias("_j")
     detrended = trended.filter(F.col("trend").isNotNull()).select(
         phase, (F.col("value") - F.col("trend")).alias("_d"))
-    means = detrended.groupBy("_j").agg(F.avg("_d").alias("_s")).cache()
+    means = kept(detrended.groupBy("_j").agg(F.avg("_d").alias("_s")))
     level = means.agg(F.avg("_s")).first()[0]
     centred = means.withColumn("seasonal", F.col("_s") - F.lit(level))
     joined = trended.withColumn("_j", F.col("position") % period).join(

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, functions as F
 
-from wattgrid.operators.frames import bounded_broadcast
+from wattgrid.operators.frames import bounded_broadcast, kept
 from wattgrid.operators.ordered import global_positions
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -31,7 +31,7 @@ def describe(df: DataFrame, columns: list[str], tiebreak: str, exact: bool = Tru
     without values still get a row (count 0, the rest NULL).
     """
     spark = df.sparkSession
-    long = long_values(df, columns, tiebreak).filter(F.col("v").isNotNull()).persist()
+    long = kept(long_values(df, columns, tiebreak).filter(F.col("v").isNotNull()))
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)],
                                   "column_name string, _order int")
     basic = long.groupBy("column_name").agg(
@@ -42,7 +42,7 @@ def describe(df: DataFrame, columns: list[str], tiebreak: str, exact: bool = Tru
         stats = basic.join(long.groupBy("column_name").agg(q.alias("_q")), "column_name")
         quart = [F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])]
     else:
-        stats = basic.cache()
+        stats = kept(basic)
         counts = {r["column_name"]: r["count"] for r in stats.select("column_name", "count").collect()}
         numbered, _ = global_positions(long, [F.col("column_name"), F.col("v"), F.col(tiebreak)], "_pos")
         offset, wanted = 0, []
@@ -78,20 +78,20 @@ def pairwise_fit(df: DataFrame, features: list[str], target: str) -> DataFrame:
     """
     long = long_values(df.withColumn("_y", F.col(f"`{target}`").cast("double")), features, "_y")
     # values without a partner become NULL and count nowhere, but their feature keeps its row
-    pairs = long.select("column_name", F.when(F.col("_y").isNotNull(), F.col("v")).alias("v"),
-                        F.when(F.col("v").isNotNull(), F.col("_y")).alias("_y")).persist()
+    pairs = kept(long.select("column_name", F.when(F.col("_y").isNotNull(), F.col("v")).alias("v"),
+                             F.when(F.col("v").isNotNull(), F.col("_y")).alias("_y")))
     agg = pairs.groupBy("column_name").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean_x"), F.avg("_y").alias("_my"),
         F.regr_sxx("_y", "v").alias("sxx"), F.regr_sxy("_y", "v").alias("_sxy"),
         F.regr_syy("_y", "v").alias("_syy"))
     ok = (F.col("sxx") != 0) & (F.col("n") >= 3)
     slope = F.col("_sxy") / F.col("sxx")
-    fits = agg.select(
+    fits = kept(agg.select(
         "column_name", "n", "mean_x", "sxx",
         F.when(ok, slope).alias("slope"),
         F.when(ok, F.col("_my") - slope * F.col("mean_x")).alias("intercept"),
         F.when(ok & (F.col("_syy") != 0),
-               F.col("_sxy") * F.col("_sxy") / (F.col("sxx") * F.col("_syy"))).alias("r2")).cache()
+               F.col("_sxy") * F.col("_sxy") / (F.col("sxx") * F.col("_syy"))).alias("r2")))
     resid = F.col("_y") - F.col("intercept") - F.col("slope") * F.col("v")
     sse = (pairs.join(F.broadcast(fits.select("column_name", "slope", "intercept")), "column_name")
            .groupBy("column_name").agg(F.sum(resid * resid).alias("_sse")))

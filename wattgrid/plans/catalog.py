@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wattgrid.functions import file_day, market_day_hour, parse_hour_beginning
@@ -110,37 +112,36 @@ def _landing_stats(lines: DataFrame, bad: Column) -> DataFrame:
         F.max_by("bad_lines", "landed_at").alias("bad_lines"))
 
 
-def file_landings(reports: MarketReports) -> DataFrame:
-    """Landing statistics of every file found in the six report tables."""
-    day_ok = market_day_hour("market_day", "hour_ending").isNotNull()
-    stats = [
-        _landing_stats(reports.load, ~F.coalesce(day_ok, F.lit(False))),
-        _landing_stats(reports.wind, ~F.coalesce(day_ok, F.lit(False))),
-        _landing_stats(reports.mix_daily,
-                       ~F.coalesce(F.col("market_hour_ending").between(1, 24), F.lit(False))),
-        _landing_stats(reports.offers,
-                       parse_hour_beginning("date_time_beginning").isNull()
-                       | F.col("unit_type").isNull()),
-        _landing_stats(reports.lmp, F.lit(False)),
-        reports.mix_yearly.groupBy("source_file").agg(
+def file_landings(reports: MarketReports, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """Landing statistics of every file in the report tables, of all ``kinds`` or some."""
+    day_bad = ~F.coalesce(market_day_hour("market_day", "hour_ending").isNotNull(), F.lit(False))
+    hour_bad = ~F.coalesce(F.col("market_hour_ending").between(1, 24), F.lit(False))
+    offer_bad = parse_hour_beginning("date_time_beginning").isNull() | F.col("unit_type").isNull()
+    stats = {
+        "load": lambda: _landing_stats(reports.load, day_bad),
+        "wind": lambda: _landing_stats(reports.wind, day_bad),
+        "mix_daily": lambda: _landing_stats(reports.mix_daily, hour_bad),
+        "offers": lambda: _landing_stats(reports.offers, offer_bad),
+        "lmp": lambda: _landing_stats(reports.lmp, F.lit(False)),
+        "mix_yearly": lambda: reports.mix_yearly.groupBy("source_file").agg(
             F.lit(1).cast("bigint").alias("landings"), F.count(F.lit(1)).alias("lines"),
             F.lit(0).cast("bigint").alias("bad_lines")),
-    ]
-    out = stats[0]
-    for s in stats[1:]:
-        out = out.unionByName(s)
-    return out
+    }
+    return reduce(DataFrame.unionByName, [stats[kind]() for kind in kinds or stats])
 
 
-def report_status(reports: MarketReports, first_day: str = HISTORY_START) -> DataFrame:
-    """Per expected or landed file: landings, lines, bad lines and a status.
+def report_status(reports: MarketReports, first_day: str = HISTORY_START,
+                  kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """Per expected or landed file, of all ``kinds`` or some: landings, lines, bad lines and a status.
 
     Status is 'absent' (expected, never landed), 'unexpected' (landed, not
     expected), 'empty' (every line of the latest landing is bad) or 'ok'.
     """
-    expected = report_manifest(reports, first_day).select(
-        "source_file", F.lit(True).alias("_expected"))
-    landed = file_landings(reports)
+    expected = report_manifest(reports, first_day)
+    if kinds:
+        expected = expected.filter(F.col("kind").isin(*kinds))
+    expected = expected.select("source_file", F.lit(True).alias("_expected"))
+    landed = file_landings(reports, kinds)
     both = expected.join(landed, "source_file", "full")
     status = (F.when(F.col("landings").isNull(), F.lit("absent"))
               .when(F.col("_expected").isNull(), F.lit("unexpected"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from wattgrid.functions import month_start
+from wattgrid.operators.frames import kept
 from wattgrid.operators.series import duration_curve
 from wattgrid.operators.stats import describe, pairwise_fit
 from wattgrid.schemas import FUELS, SPIKE_LIMIT
@@ -96,7 +97,7 @@ def wind_share_stats(market: DataFrame, high: float = 0.2) -> DataFrame:
 
 def explore_market(market: DataFrame) -> dict[str, DataFrame]:
     """The whole exploration job over one (persisted) hourly table."""
-    market = market.persist()
+    market = kept(market)
     return {
         "market_preview": market_preview(market),
         "market_profile": market_profile(market),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from wattgrid.functions import peak_flag
 from wattgrid.functions.names import snake_case
-from wattgrid.operators.frames import align_series, pivot_measures
+from wattgrid.operators.frames import align_series, kept, pivot_measures
 from wattgrid.operators.series import upsample_ffill
 from wattgrid.plans import staging
 from wattgrid.schemas import OFFER_MEASURES, SYSTEM_REGION
@@ -71,14 +71,14 @@ class StagedSeries:
 
     def persist(self) -> "StagedSeries":
         for name in ("load", "wind", "lmp", "mix", "offer_summary", "gas"):
-            setattr(self, name, getattr(self, name).persist())
+            setattr(self, name, kept(getattr(self, name)))
         return self
 
     @property
     def offers(self) -> DataFrame:
         if self._offers is None:
             # the summary is read twice (its codes, then the pivot): compute it once
-            self.offer_summary = self.offer_summary.persist()
+            self.offer_summary = kept(self.offer_summary)
             self._offers = offer_pivot(self.reports, self.offer_summary, self._technologies)
         return self._offers
 

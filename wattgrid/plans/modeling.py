@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from wattgrid.operators import linalg
+from wattgrid.operators.frames import kept
 from wattgrid.operators.ordered import global_positions, time_positions
 from wattgrid.operators.series import centered_trend, seasonal_decompose
 
@@ -28,6 +29,8 @@ SPLIT_SEED = 7
 TEST_FRACTION = 0.25
 TIME_CUT = "2016-07-01 00:00:00"
 PERIOD = 720
+# Least rows per task of a forest fit.
+FOREST_TASK_ROWS = 20_000
 
 
 @dataclass
@@ -98,7 +101,7 @@ def random_split(rows: DataFrame, seed: int = SPLIT_SEED,
     The hash order is numbered with a distributed range sort, so the split
     does not depend on row order or partitioning.
     """
-    hashed = rows.withColumn("_h", split_hash(seed=seed)).persist()
+    hashed = kept(rows.withColumn("_h", split_hash(seed=seed)))
     numbered, n = global_positions(hashed, [F.col("_h"), F.col("timestamp")], "_r")
     n_test = math.ceil(test_fraction * n)
     return numbered.withColumn("split", F.when(F.col("_r") < n_test, "test").otherwise("train")) \
@@ -191,8 +194,7 @@ def ols_fit_stats(rows: ModelRows) -> DataFrame:
         return spark.createDataFrame([(n, 0) + (None,) * 10], schema)
     n, k = m.n, len(fit["idx"])
     coefs = {name: float(b) for name, b, kk in zip(rows.names, fit["beta"], fit["kept"]) if kk}
-    resid = rows.frame.select("timestamp", (F.col("label") - _prediction(rows.names, coefs))
-                              .alias("e")).persist()
+    resid = kept(rows.frame.select("timestamp", (F.col("label") - _prediction(rows.names, coefs)).alias("e")))
     mom = resid.agg(F.sum(F.col("e") ** 2).alias("sse"), F.avg("e").alias("mu")).first()
     mu = mom["mu"]
     cm = resid.agg(*[F.avg((F.col("e") - F.lit(mu)) ** p).alias(f"m{p}") for p in (2, 3, 4)]).first()
@@ -307,35 +309,47 @@ def regression_metrics(predictions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- forest
 
-def random_forest(rows: ModelRows, split: DataFrame, trees: int = 20, seed: int = 1,
-                  max_depth: int = 30, max_bins: int = 64):
-    """MLlib regression forest on the train rows: bootstrapped trees, all features per split."""
+def random_forest(rows: ModelRows, split: DataFrame, trees: int = 20, seed: int = 1, max_depth: int = 30,
+                  max_bins: int = 32, leaf_rows: int = 5, memory_mb: int = 128):
+    """MLlib regression forest on the train rows: bootstrapped trees, all features per split.
+
+    Rows remember the tree node they have reached, so a pass over the data does
+    not walk down the trees again, and every tenth pass is checkpointed.
+    ``leaf_rows`` keeps leaves from holding single hours, which costs most of
+    the passes and none of the accuracy.  Each task holds histograms of up to
+    ``memory_mb`` in a pass and sends them on, so small data gets few tasks.
+    """
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import RandomForestRegressor
     data = split.withColumn("features", array_to_vector("x"))
+    train = data.filter(F.col("split") == "train").select("label", "features")
+    train = kept(train.coalesce(train.count() // FOREST_TASK_ROWS + 1))
     model = RandomForestRegressor(
-        numTrees=trees, seed=seed, featureSubsetStrategy="all", bootstrap=True,
-        maxDepth=max_depth, maxBins=max_bins, labelCol="label", featuresCol="features",
-    ).fit(data.filter(F.col("split") == "train"))
+        numTrees=trees, seed=seed, featureSubsetStrategy="all", bootstrap=True, maxDepth=max_depth, maxBins=max_bins,
+        minInstancesPerNode=leaf_rows, cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=memory_mb,
+        labelCol="label", featuresCol="features",
+    ).fit(train)
     return model, data
 
 
-def _has_train(split: DataFrame) -> bool:
-    return split.filter(F.col("split") == "train").limit(1).count() > 0
+def has_train_rows(split: DataFrame) -> bool:
+    return not split.filter(F.col("split") == "train").isEmpty()
 
 
-def random_forest_fit(rows: ModelRows, split: DataFrame, **options) -> DataFrame:
-    if not _has_train(split):
+def random_forest_fit(rows: ModelRows, split: DataFrame, model=None, **options) -> DataFrame:
+    """Predictions for every row by a forest fitted on the train rows, or by ``model`` if it is given."""
+    from pyspark.ml.functions import array_to_vector
+    if not has_train_rows(split):
         return split.select("timestamp", "split", "label", F.lit(None).cast("double").alias("prediction"))
-    model, data = random_forest(rows, split, **options)
-    return model.transform(data).select("timestamp", "split", "label", "prediction")
+    model = model or random_forest(rows, split, **options)[0]
+    return model.transform(split.withColumn("features", array_to_vector("x"))).select("timestamp", "split", "label", "prediction")
 
 
-def feature_importance(rows: ModelRows, split: DataFrame, top: int = 15, **options) -> DataFrame:
+def feature_importance(rows: ModelRows, split: DataFrame, top: int = 15, model=None, **options) -> DataFrame:
     """The ``top`` features by normalised impurity importance, ties by name."""
-    if not _has_train(split):
+    if not has_train_rows(split):
         return split.sparkSession.createDataFrame([], "rank int, feature string, importance double")
-    model, _ = random_forest(rows, split, **options)
+    model = model or random_forest(rows, split, **options)[0]
     imp = model.featureImportances.toArray()
     ranked = sorted(zip(rows.names, imp), key=lambda p: (-p[1], p[0]))[:top]
     data = [(i + 1, n, float(v)) for i, (n, v) in enumerate(ranked)]
@@ -366,7 +380,7 @@ def armax_fit(rows: ModelRows, cut: str = TIME_CUT) -> DataFrame:
     from wattgrid.operators.arma import fit_ma1_regression
     names = [n for n in rows.names if n not in ARMAX_EXCLUDED]
     sub = rows.subset(names)
-    train = sub.frame.filter(F.col("timestamp") < F.lit(cut).cast("timestamp_ntz")).persist()
+    train = kept(sub.frame.filter(F.col("timestamp") < F.lit(cut).cast("timestamp_ntz")))
     schema = ("term string, estimate double, std_error double, sigma2 double, "
               "log_likelihood double, aic double, bic double")
     m = linalg.moments(train, "x", "label", len(names)).get(None)
@@ -408,53 +422,60 @@ def armax_forecast(rows: ModelRows, fit: DataFrame, cut: str = TIME_CUT) -> Data
 
 
 class WindPriceModels:
-    """The modelling job over one hourly table: rows, splits and all fits, computed once."""
+    """The modelling job over one hourly table: rows, splits and all fits, each computed once."""
 
     def __init__(self, market: DataFrame):
-        self.market = market.persist()
+        self.market = kept(market)
         self.rows = model_rows(self.market)
-        self.rows.frame = self.rows.frame.persist()
-        self._split = None
+        self.rows.frame = kept(self.rows.frame)
+        self._done: dict[str, object] = {}
+
+    def _once(self, name: str, compute):
+        if name not in self._done:
+            self._done[name] = compute()
+        return self._done[name]
 
     @property
     def split(self) -> DataFrame:
-        if self._split is None:
-            self._split = random_split(self.rows.frame).persist()
-        return self._split
+        return self._once("split", lambda: kept(random_split(self.rows.frame)))
 
     @property
     def train(self) -> DataFrame:
         return self.split.filter(F.col("split") == "train")
 
+    @property
+    def forest(self):
+        """The fitted forest, or None without train rows."""
+        return self._once("forest", lambda: random_forest(self.rows, self.split)[0] if has_train_rows(self.split) else None)
+
     def linear(self) -> DataFrame:
-        return linear_fit(self.rows, self.train)
+        return self._once("linear", lambda: linear_fit(self.rows, self.train))
 
     def ridge(self) -> DataFrame:
-        return ridge_cv(self.rows, self.train)
+        return self._once("ridge", lambda: ridge_cv(self.rows, self.train))
 
     def lasso(self) -> DataFrame:
-        return lasso_cv(self.rows, self.train)
+        return self._once("lasso", lambda: lasso_cv(self.rows, self.train))
 
     def predictions(self) -> DataFrame:
-        return model_predictions(self.rows, self.split, {
-            "linear": self.linear(), "ridge": self.ridge(), "lasso": self.lasso()})
+        return self._once("predictions", lambda: kept(model_predictions(self.rows, self.split, {
+            "linear": self.linear(), "ridge": self.ridge(), "lasso": self.lasso()})))
 
     def run(self) -> dict[str, DataFrame]:
         """Every result of the modelling job, by name."""
-        preds = self.predictions().persist()
         return {
             "feature_matrix": self.rows.features_map(),
             "random_split": self.split.select("timestamp", "split"),
             "time_split": time_split(self.rows.frame).select("timestamp", "split"),
-            "random_forest_fit": random_forest_fit(self.rows, self.split),
-            "feature_importance": feature_importance(self.rows, self.split),
+            "random_forest_fit": random_forest_fit(self.rows, self.split, self.forest),
+            "feature_importance": feature_importance(self.rows, self.split, model=self.forest),
             "linear_fit": self.linear(),
             "ols_summary": ols_summary(self.rows),
             "ols_fit_stats": ols_fit_stats(self.rows),
             "ridge_cv": self.ridge(),
             "lasso_cv": self.lasso(),
-            "model_predictions": preds,
-            "regression_metrics": regression_metrics(preds),
+            "model_predictions": self.predictions(),
+            "regression_metrics": regression_metrics(self.predictions()),
             "centered_trend": wind_price_trend(self.market),
             "seasonal_decompose": wind_price_decomposition(self.market),
             "armax_fit": armax_fit(self.rows),

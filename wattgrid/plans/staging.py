@@ -112,6 +112,14 @@ def mix_daily_hours(reports: MarketReports) -> DataFrame:
             .groupBy("timestamp").agg(*[F.avg(f).alias(f) for f in FUELS]))
 
 
+def mix_quarantine(reports: MarketReports) -> DataFrame:
+    """Lines of daily mix files without a market hour (footers), with their file."""
+    bad = ~F.coalesce(F.col("market_hour_ending").between(1, 24), F.lit(False))
+    return reports.mix_daily.filter(bad).select(
+        F.lit("mix_daily").alias("kind"), "source_file", "landed_at",
+        F.coalesce(F.col("market_hour_ending").cast("string"), F.lit("")).alias("line"), F.lit("unparseable hour").alias("reason"))
+
+
 def mix_yearly_hours(reports: MarketReports) -> DataFrame:
     """Hourly fuel MW from the yearly workbooks: all lines of an hour and fuel summed,
     whichever sheet they sit on."""

@@ -71,8 +71,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return value.rstrip("/")
 
 
-def work_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job's tables, on storage that all executors share.
+def shared_root(spark: SparkSession) -> str:
+    """The folder for wattgrid's tables, on storage that all executors share.
 
     It lies under ``spark.checkpoint.dir``; a session without that setting uses
     its warehouse folder, which executors share as well.
@@ -81,4 +81,9 @@ def work_root(spark: SparkSession, name: str) -> str:
         root = checkpoint_root(spark)
     except RuntimeError:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{root}/wattgrid/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{root}/wattgrid"
+
+
+def work_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the tables of one run of a job."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
