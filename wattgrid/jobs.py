@@ -223,6 +223,11 @@ def pairwise_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.pairwise_fits(market_hourly(spark, data_dir))
 
 
+@_written
+def pairwise_fit_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.pairwise_fit_bands(market_hourly(spark, data_dir))
+
+
 @_written
 def offer_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.offer_price_series(market_hourly(spark, data_dir))
@@ -305,6 +310,11 @@ def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.ols_fit_stats(_models(spark, data_dir).rows)
 
 
+@_written
+def ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.ols_diagnostics(_models(spark, data_dir).rows)
+
+
 @_written
 def ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).ridge()

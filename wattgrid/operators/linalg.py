@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 DEPENDENCE_TOL = 1e-9
@@ -104,6 +105,46 @@ def moments(df: DataFrame, x: str, y: str, k: int, group: str | None = None) ->
     return out
 
 
+def singular_values(df: DataFrame, x: str, columns: list[int]) -> np.ndarray:
+    """Singular values of the matrix whose rows are the ``columns`` of array column ``x``, largest first.
+
+    Each task reduces its rows to a triangular factor with the same singular
+    values, and a second round joins those, so a few small matrices reach the
+    driver.  Unlike a Gram matrix this keeps small values exact.
+    """
+    k = len(columns)
+
+    def factor(batches):
+        left = np.zeros((0, k))
+        for batch in batches:
+            rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(batch.num_rows, -1)
+            left = np.linalg.qr(np.vstack([left, rows if rows.shape[1] == k else rows[:, columns]]), mode="r")
+        yield pa.RecordBatch.from_arrays([pa.array(list(left), pa.list_(pa.float64()))], names=["r"])
+
+    first = df.select(x).mapInArrow(factor, "r array<double>")
+    rows = first.repartition(8).mapInArrow(factor, "r array<double>").toArrow()["r"].to_pylist()
+    return np.linalg.svd(np.array(rows).reshape(-1, k), compute_uv=False)
+
+
+def skewness_z(skew: float, n: int) -> float:
+    """D'Agostino's z score of a sample's skewness under normality."""
+    y = skew * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    beta = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = math.sqrt(2 * (beta - 1)) - 1
+    return math.asinh(y / math.sqrt(2 / (w2 - 1))) / math.sqrt(0.5 * math.log(w2))
+
+
+def kurtosis_z(kurtosis: float, n: int) -> float:
+    """The Anscombe-Glynn z score of a sample's kurtosis (3 for a normal one)."""
+    mean = 3 * (n - 1) / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    x = (kurtosis - mean) / math.sqrt(variance)
+    root = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + 8 / root * (2 / root + math.sqrt(1 + 4 / root ** 2))
+    inner = (1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4)))
+    return (1 - 2 / (9 * a) - math.copysign(abs(inner) ** (1 / 3), inner)) / math.sqrt(2 / (9 * a))
+
+
 def independent_columns(gram: np.ndarray, tol: float = DEPENDENCE_TOL) -> list[bool]:
     """Flags, in column order, of columns that are not linear combinations of earlier kept ones.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from wattgrid.functions import month_start
+from wattgrid.operators.bootstrap import line_bands
 from wattgrid.operators.frames import kept
 from wattgrid.operators.series import duration_curve
 from wattgrid.operators.stats import describe, pairwise_fit
@@ -51,6 +52,12 @@ def pairwise_fits(market: DataFrame, spike_limit: float = SPIKE_LIMIT) -> DataFr
     return pairwise_fit(calm, pairwise_features(market), TARGET)
 
 
+def pairwise_fit_bands(market: DataFrame, spike_limit: float = SPIKE_LIMIT, **options) -> DataFrame:
+    """The 95% band around each line of :func:`pairwise_fits`, at 100 places from resampled hours."""
+    calm = kept(market.filter(F.col("lmp") < spike_limit).withColumn(TARGET, _column(market, TARGET)))
+    return line_bands(calm, pairwise_fit(calm, pairwise_features(market), TARGET), TARGET, **options)
+
+
 def offer_price_series(market: DataFrame) -> DataFrame:
     """Long (timestamp, series, value) rows of the hourly mean offer price per technology."""
     cols = price_columns(market)

@@ -30,7 +30,7 @@ TEST_FRACTION = 0.25
 TIME_CUT = "2016-07-01 00:00:00"
 PERIOD = 720
 # Least rows per task of a forest fit.
-FOREST_TASK_ROWS = 20_000
+FOREST_TASK_ROWS = 4_000
 
 
 @dataclass
@@ -177,6 +177,36 @@ def ols_summary(rows: ModelRows) -> DataFrame:
     return spark.createDataFrame(data, schema)
 
 
+def _shape(resid: DataFrame) -> tuple[float, float]:
+    """Skewness and kurtosis of column ``e``, from moments about its mean."""
+    mu = resid.agg(F.avg("e")).first()[0]
+    m2, m3, m4 = resid.agg(*[F.avg((F.col("e") - F.lit(mu)) ** p) for p in (2, 3, 4)]).first()
+    return m3 / m2 ** 1.5, m4 / m2 ** 2
+
+
+def ols_diagnostics(rows: ModelRows) -> DataFrame:
+    """Normality tests of the no-intercept model's residuals, and the condition number of its features.
+
+    One row: n, the omnibus (D'Agostino-Pearson) and Jarque-Bera statistics with
+    their p values, and the largest singular value of the kept features over the
+    smallest.  The omnibus test needs 8 rows; without a fit all but n is NULL.
+    """
+    schema = ("n bigint, omnibus double, omnibus_p_value double, jarque_bera double, jarque_bera_p_value double, "
+              "condition_number double")
+    spark = rows.frame.sparkSession
+    fit, m = _ols(rows)
+    if fit is None:
+        return spark.createDataFrame([(rows.frame.count(),) + (None,) * 5], schema)
+    coefs = {name: float(b) for name, b, kk in zip(rows.names, fit["beta"], fit["kept"]) if kk}
+    resid = kept(rows.frame.select((F.col("label") - _prediction(rows.names, coefs)).alias("e")))
+    skew, kurtosis = _shape(resid)
+    omnibus = linalg.skewness_z(skew, m.n) ** 2 + linalg.kurtosis_z(kurtosis, m.n) ** 2 if m.n >= 8 else None
+    bera = m.n / 6 * (skew ** 2 + (kurtosis - 3) ** 2 / 4)
+    values = linalg.singular_values(rows.frame, "x", [int(k) for k in fit["idx"]])
+    return spark.createDataFrame([(int(m.n), omnibus, None if omnibus is None else math.exp(-omnibus / 2), float(bera),
+                                   math.exp(-bera / 2), float(values[0] / values[-1]))], schema)
+
+
 def ols_fit_stats(rows: ModelRows) -> DataFrame:
     """Fit statistics and residual diagnostics of the no-intercept least-squares model.
 
@@ -195,9 +225,8 @@ def ols_fit_stats(rows: ModelRows) -> DataFrame:
     n, k = m.n, len(fit["idx"])
     coefs = {name: float(b) for name, b, kk in zip(rows.names, fit["beta"], fit["kept"]) if kk}
     resid = kept(rows.frame.select("timestamp", (F.col("label") - _prediction(rows.names, coefs)).alias("e")))
-    mom = resid.agg(F.sum(F.col("e") ** 2).alias("sse"), F.avg("e").alias("mu")).first()
-    mu = mom["mu"]
-    cm = resid.agg(*[F.avg((F.col("e") - F.lit(mu)) ** p).alias(f"m{p}") for p in (2, 3, 4)]).first()
+    mom = resid.agg(F.sum(F.col("e") ** 2).alias("sse")).first()
+    skew, kurtosis = _shape(resid)
     numbered, total = time_positions(resid, "timestamp", "_p")
     prev = with_neighbours(numbered, "_p", total, {"_prev": ("e", -1)})
     dw_num = prev.agg(F.sum((F.col("e") - F.col("_prev")) ** 2)).first()[0] or 0.0
@@ -211,7 +240,7 @@ def ols_fit_stats(rows: ModelRows) -> DataFrame:
     ll = -n / 2 * (math.log(2 * math.pi * sse / n) + 1)
     data = [(int(n), int(k)) + tuple(float(v) for v in (
         r2, adj, f_stat, f_p, ll, 2 * k - 2 * ll, k * math.log(n) - 2 * ll,
-        dw_num / sse, cm["m3"] / cm["m2"] ** 1.5, cm["m4"] / cm["m2"] ** 2))]
+        dw_num / sse, skew, kurtosis))]
     return spark.createDataFrame(data, schema)
 
 
@@ -309,14 +338,14 @@ def regression_metrics(predictions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- forest
 
-def random_forest(rows: ModelRows, split: DataFrame, trees: int = 20, seed: int = 1, max_depth: int = 30,
-                  max_bins: int = 32, leaf_rows: int = 5, memory_mb: int = 128):
+def random_forest(rows: ModelRows, split: DataFrame, trees: int = 20, seed: int = 1, max_depth: int = 20,
+                  max_bins: int = 32, leaf_rows: int = 20, memory_mb: int = 128):
     """MLlib regression forest on the train rows: bootstrapped trees, all features per split.
 
     Rows remember the tree node they have reached, so a pass over the data does
     not walk down the trees again, and every tenth pass is checkpointed.
     ``leaf_rows`` keeps leaves from holding single hours, which costs most of
-    the passes and none of the accuracy.  Each task holds histograms of up to
+    the passes and helps the accuracy.  Each task holds histograms of up to
     ``memory_mb`` in a pass and sends them on, so small data gets few tasks.
     """
     from pyspark.ml.functions import array_to_vector
@@ -472,6 +501,7 @@ class WindPriceModels:
             "linear_fit": self.linear(),
             "ols_summary": ols_summary(self.rows),
             "ols_fit_stats": ols_fit_stats(self.rows),
+            "ols_diagnostics": ols_diagnostics(self.rows),
             "ridge_cv": self.ridge(),
             "lasso_cv": self.lasso(),
             "model_predictions": self.predictions(),
