@@ -163,6 +163,7 @@ def align_tokens(docs: DataFrame, byte_level: str, sentence: str, id_col: str =
     Null and empty texts have no tokens, nor have texts that the second
     tokenizer does not keep as they are (those with its space mark).
     """
+    work.bound_batches(docs.sparkSession)
     kind, id_type = docs.schema[id_col].dataType.simpleString(), work.arrow_type(docs, id_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -174,6 +174,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     punctuation don't count.  Null or empty texts match nothing; repeated ids
     give a row for each of their texts.
     """
+    work.bound_batches(docs.sparkSession)
     answer = F.col(work.quoted(answer_col)).cast("string") if answer_col else F.lit(None).cast("string")
     asked = items.select(F.col(work.quoted(item_id_col)).alias("id"),
                          F.col(work.quoted(question_col)).cast("string").alias("text"), answer.alias("answer"))

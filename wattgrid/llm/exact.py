@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from wattgrid.llm import work
 
 #: Bytes of distinct content that one bucket's table may hold.
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 32 << 20
 #: Bucket files into which one oversized bucket is dealt.
 FANOUT = 32
 #: Bytes of distinct content a task gathers before it passes them on.
-LOCAL_BYTES = 32 << 20
+LOCAL_BYTES = 16 << 20
 
 
 class ContentTable:
@@ -132,6 +132,7 @@ def content_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     table gives no rows; other columns are never read.
     """
     spark = docs.sparkSession
+    work.bound_batches(spark)
     id_type = work.arrow_type(docs, id_col)
     content = work.whole_text(work.quoted(text_col)).cast("binary")
     rows = docs.select(F.sha2(content, 256).alias("digest"), content.alias("content"),

@@ -253,6 +253,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     ``und``, 0 and no spans; equal scores go to the language that sorts first.
     """
     spark = docs.sparkSession
+    work.bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)  # n-gram buckets times languages
     id_type = work.arrow_type(docs, id_col)
 
@@ -283,6 +284,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
     """
     if not model.languages:
         return docs
+    work.bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text_col)
 

@@ -213,6 +213,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows that repeat an id share its component only if their texts do.
     """
     spark = docs.sparkSession
+    work.bound_batches(spark)
     folder = work.new_folder(spark, "near-duplicates")
     id_type, id_kind = work.arrow_type(docs, id_col), docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(work.quoted(id_col)).alias("id"), F.col(work.quoted(text_col)).cast("string").alias("text"))

@@ -139,6 +139,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
     follow each other.  An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
+    work.bound_batches(spark)
     key_type = work.arrow_type(docs, id_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

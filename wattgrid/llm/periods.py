@@ -152,6 +152,7 @@ def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     left, its words joined by single spaces.  Null counts as empty, which has no
     words and no runs.
     """
+    work.bound_batches(docs.sparkSession)
     kind, id_type = docs.schema[id_col].dataType.simpleString(), work.arrow_type(docs, id_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

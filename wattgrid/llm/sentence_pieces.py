@@ -221,6 +221,7 @@ def _decode(model: str):
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    work.bound_batches(docs.sparkSession)
     rows = docs.select(F.col(work.quoted(id_col)).alias("id"), work.whole_text(work.quoted(text_col)).alias("text"))
     return rows, f"id {docs.schema[id_col].dataType.simpleString()}, ids binary, starts array<int>, ends array<int>"
 

@@ -115,6 +115,7 @@ def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str =
     has no ids.  Where two chunks share no boundary, as in a long run of
     letters, the whole text is encoded in one piece.
     """
+    work.bound_batches(docs.sparkSession)
     kind, id_type = docs.schema[id_col].dataType.simpleString(), work.arrow_type(docs, id_col)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(work.quoted(id_col)).alias("id"),
                        work.whole_text(work.quoted(text_col)).alias("text"))
