@@ -220,11 +220,14 @@ def _label(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[list,
     encoded = flat.filter(pa.array(real)).dictionary_encode()
     by_word, known = _word_scores(model, encoded.dictionary)
     indices = encoded.indices.to_numpy()
-    table, parents, lengths = by_word[indices], parents[real], lengths[real]
+    lettered = pc.match_substring_regex(encoded.dictionary, r"\p{L}").to_numpy(zero_copy_only=False)  # not marks alone
+    table, parents, lengths = by_word[indices], parents[real], lengths[real] * lettered[indices]
     told = lengths * known[indices]  # letters of words that tell a language
     edges = np.flatnonzero(np.r_[True, parents[1:] != parents[:-1], True])
     for lo, hi in zip(edges[:-1], edges[1:]):
         if not told[lo:hi].any():
+            if lengths[lo:hi].any():
+                labels[parents[lo]] = model.languages[0]
             continue
         path = best_path(table[lo:hi], penalty)
         weight, letters = np.bincount(path, weights=told[lo:hi], minlength=len(model.languages)), lengths[lo:hi].sum()
@@ -249,8 +252,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     exclusive) with their language.  ``score`` is the share of letters in the
     predicted language times the mean posterior of its words.  Words in a script
     that no learned language uses join the span around them, but count as
-    letters of no language.  Null texts and texts without any other word give
-    ``und``, 0 and no spans; equal scores go to the language that sorts first.
+    letters of no language; a text of such words only has score 0 and no spans.
+    Null texts and texts without a letter give ``und``, 0 and no spans.  Equal
+    scores go to the language that sorts first.
     """
     spark = docs.sparkSession
     work.bound_batches(spark)

@@ -202,6 +202,25 @@ def _promising(percent: int) -> Column:
     return similar_size & (differ <= most_bits(together, (level > 0).cast("int"), percent, F.sqrt))
 
 
+def deal_out(rows: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Rows (bucket, node, component, main, size, main_size) dealt to cells, in which some ask and some answer.
+
+    Only rows outside their bucket's main component ask.  Each asks in one line
+    of cells and each row answers in one column, so a pair meets in one cell.
+    There is a line for every ``block`` asking rows: a bucket with few of them
+    is copied few times, however large it is.
+    """
+    columns, lines = (F.ceil(n / block).cast("int") for n in (F.col("size"), F.col("size") - F.col("main_size")))
+    rows = rows.withColumn("outside", F.col("component") != F.col("main")).withColumn(
+        "column", F.pmod(F.xxhash64("node"), columns).cast("int")).withColumn("line", F.pmod(F.xxhash64("node", F.lit(1)), lines).cast("int"))
+    asked = F.transform(F.sequence(F.lit(0), columns - 1), lambda k: F.struct(F.col("line").alias("i"), k.alias("j")))
+    answered = F.transform(F.sequence(F.lit(0), lines - 1), lambda k: F.struct(k.alias("i"), F.col("column").alias("j")))
+    cells = F.array_union(F.when(F.col("outside"), asked).otherwise(F.array().cast("array<struct<i:int,j:int>>")), answered)
+    return rows.withColumn("cell", F.explode(cells)).select(
+        "bucket", "cell", "node", "component", (F.col("outside") & (F.col("cell.i") == F.col("line"))).alias("asks"),
+        (F.col("cell.j") == F.col("column")).alias("answers"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """One row per input row: its id, n_shingles, component_id, kept.
@@ -259,20 +278,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rows = rows.withColumn("component", F.coalesce("component", "node"))
         parts = rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
         mixed = parts.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("size"),
+                                            F.max("n").alias("main_size"),
                                             F.count("*").alias("parts")).where("parts > 1 and size > 3")
-        rows = rows.join(mixed, "bucket").join(sketch, "node")
-        blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-        own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-        every = F.sequence(F.lit(0), blocks - 1)
-        outside = F.col("component") != F.col("main")
-        # a row asks in its own line of blocks and answers in its own column
-        cells = F.when(outside, F.transform(every, lambda k: F.struct(own.alias("i"), k.alias("j")))).otherwise(
-            F.array().cast("array<struct<i:int,j:int>>"))
-        cells = F.array_union(cells, F.transform(every, lambda k: F.struct(k.alias("i"), own.alias("j"))))
-        rows = rows.withColumn("own", own).withColumn("outside", outside).withColumn("cell", F.explode(cells))
-        rows = rows.select("bucket", "cell", "node", "component", "n_shingles", "sketch", "sampled",
-                           (F.col("outside") & (F.col("cell.i") == F.col("own"))).alias("asks"),
-                           (F.col("cell.j") == F.col("own")).alias("answers"))
+        rows = deal_out(rows.join(mixed, "bucket")).join(sketch, "node")
         pairs = rows.groupBy("bucket", "cell").applyInArrow(_partners(limit, percent), "u binary, v binary")
         pairs = pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
         pairs = pairs.join(tried, ["u", "v"], "left_anti")
