@@ -2,14 +2,18 @@
 
 Each stage is a function of (spark, docs, data_dir) that returns a DataFrame.
 Its result is written as Parquet and read again as the next stage's documents,
-so a run can go on after the last finished stage.
+so a run goes on after the last stage that an earlier one finished on the same
+tables.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattgrid.llm import benchmark, exact, language, near, tokens, work
+from wattgrid.sources.published import published
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,9 +51,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages in turn over the table ``documents``."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    folder = work.new_folder(spark, "pipeline")
-    for k, (_, stage) in enumerate(STAGES):
-        docs = work.stored(stage(spark, docs, data_dir), f"{folder}/{k}")
+    """All stages in turn over the table ``documents``; those that a stopped run has finished aren't run again."""
+    inputs = [f"{data_dir}/{table}.parquet" for table in ("documents", "benchmark")]
+    docs = spark.read.parquet(inputs[0])
+    for k, (name, stage) in enumerate(STAGES):
+        folder = published(spark, f"corpus-{k}-{name.replace(' ', '-')}", inputs,
+                           lambda folder: work.stored(stage(spark, docs, data_dir), folder), code=("llm", Path(__file__)))
+        docs = spark.read.parquet(folder)
     return docs

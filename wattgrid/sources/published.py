@@ -19,29 +19,33 @@ from pyspark.sql import SparkSession, functions as F
 from wattgrid.session import shared_root
 
 #: Parts of the library that results depend on.
-CODE = ["functions", "operators", "plans", "sources", "schemas.py"]
+CODE = ("functions", "operators", "plans", "sources", "schemas.py")
 
 
-@lru_cache(maxsize=1)
-def _code_digest() -> str:
+@lru_cache(maxsize=8)
+def _code_digest(code: tuple[str | Path, ...]) -> str:
     root, digest = Path(__file__).parents[1], hashlib.sha256()
-    for part in CODE:
+    for part in code:
         for file in sorted((root / part).rglob("*.py")) or [root / part]:
             digest.update(file.read_bytes())
     return digest.hexdigest()
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+def fingerprint(spark: SparkSession, paths: list[str], code: tuple[str | Path, ...] = CODE) -> str:
     """A digest of the names, sizes and modification times of all files under ``paths``, and of the code."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    code = F.xxhash64("path", "length", "modificationTime")
-    found = files.agg(F.count("*"), F.sum("length"), F.bit_xor(code), F.sum(F.shiftright(code, 24))).first()
-    return hashlib.sha256(f"{_code_digest()} {tuple(found)}".encode()).hexdigest()[:20]
+    file = F.xxhash64("path", "length", "modificationTime")
+    found = files.agg(F.count("*"), F.sum("length"), F.bit_xor(file), F.sum(F.shiftright(file, 24))).first()
+    return hashlib.sha256(f"{_code_digest(code)} {tuple(found)}".encode()).hexdigest()[:20]
 
 
-def published(spark: SparkSession, name: str, paths: list[str], write: Callable[[str], None]) -> str:
-    """The folder that holds result ``name`` of the input files, written by ``write(folder)`` if there is none yet."""
-    base = f"{shared_root(spark)}/published/{name}-{fingerprint(spark, paths)}"
+def published(spark: SparkSession, name: str, paths: list[str], write: Callable[[str], None],
+              code: tuple[str | Path, ...] = CODE) -> str:
+    """The folder that holds result ``name`` of the input files, written by ``write(folder)`` if there is none yet.
+
+    ``code`` lists the parts of the library, or other files, that the result depends on.
+    """
+    base = f"{shared_root(spark)}/published/{name}-{fingerprint(spark, paths, code)}"
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     store = hadoop.Path(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     done = store.globStatus(hadoop.Path(f"{base}/*.done"))
