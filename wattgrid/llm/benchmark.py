@@ -230,6 +230,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     rows = work.numbered_rows(docs, "benchmark-rows")
     texts = rows.select("row_number", F.col("row").getField(text_col).alias("text"))
     found = benchmark_matches(texts, items, "row_number", "text", **columns).select("row_number").distinct()
+    # once stored, its size is known: a small table is sent to the rows, which then need no shuffle
+    found = work.stored(found, work.new_folder(docs.sparkSession, "benchmark-leaks"))
     return rows.join(found, "row_number", "left_anti").select("row.*")
 
 
