@@ -413,17 +413,17 @@ def armax_fit(rows: ModelRows, cut: str = TIME_CUT) -> DataFrame:
     schema = ("term string, estimate double, std_error double, sigma2 double, "
               "log_likelihood double, aic double, bic double")
     m = linalg.moments(train, "x", "label", len(names)).get(None)
-    kept = [] if m is None else [n for n, f in zip(names, linalg.independent_columns(m.sxx)) if f]
-    if m is None or m.n < len(kept) + 3:
+    used = [] if m is None else [n for n, f in zip(names, linalg.independent_columns(m.sxx)) if f]
+    if m is None or m.n < len(used) + 3:
         return rows.frame.sparkSession.createDataFrame(
             [(t,) + (None,) * 6 for t in ["const"] + names + ["ma_l1"]], schema)
-    final = sub.subset(kept) if kept != names else sub
+    final = sub.subset(used) if used != names else sub
     data = final.frame.filter(F.col("timestamp") < F.lit(cut).cast("timestamp_ntz"))
-    fit = fit_ma1_regression(data, len(kept))
+    fit = fit_ma1_regression(data, len(used))
     n = fit["n"]
     sigma2 = fit["sse"] / n
     ll = -n / 2 * (math.log(2 * math.pi * sigma2) + 1)
-    terms = ["const"] + kept + ["ma_l1"]
+    terms = ["const"] + used + ["ma_l1"]
     k = len(terms)
     aic, bic = 2 * (k + 1) - 2 * ll, (k + 1) * math.log(n) - 2 * ll
     est = list(fit["beta"]) + [fit["theta"]]
