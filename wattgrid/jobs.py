@@ -386,11 +386,15 @@ def collect_market_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipelines.explore_market(_reports(spark, data_dir), work_root(spark, "explore"))
+    hourly = market_hourly(spark, data_dir)
+    with releasing():
+        return pipelines.explore_market(_reports(spark, data_dir), work_root(spark, "explore"), hourly)
 
 
 def model_wind_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipelines.model_wind_price(_reports(spark, data_dir), work_root(spark, "model"))
+    hourly = market_hourly(spark, data_dir)
+    with releasing():
+        return pipelines.model_wind_price(_reports(spark, data_dir), work_root(spark, "model"), hourly)
 
 
 @_written

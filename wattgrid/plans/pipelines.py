@@ -52,15 +52,15 @@ def collect_market_reports(reports: MarketReports, out_dir: str) -> DataFrame:
     return write_outputs(reports.spark, outputs, out_dir, by_year=hourly)
 
 
-def explore_market(reports: MarketReports, out_dir: str) -> DataFrame:
+def explore_market(reports: MarketReports, out_dir: str, hourly: DataFrame | None = None) -> DataFrame:
     """Profile the hourly table, fit the wind offer price on each feature, build its duration curve."""
-    hourly = market.market_hourly(reports)
+    hourly = hourly if hourly is not None else market.market_hourly(reports)
     outputs = explore.explore_market(hourly)
     return write_outputs(reports.spark, outputs, out_dir)
 
 
-def model_wind_price(reports: MarketReports, out_dir: str) -> DataFrame:
+def model_wind_price(reports: MarketReports, out_dir: str, hourly: DataFrame | None = None) -> DataFrame:
     """Assemble features, split, fit and score every model of the wind offer price."""
-    models = modeling.WindPriceModels(market.market_hourly(reports))
+    models = modeling.WindPriceModels(hourly if hourly is not None else market.market_hourly(reports))
     outputs = models.run()
     return write_outputs(reports.spark, outputs, out_dir)
