@@ -263,6 +263,26 @@ def test_forecast_runs_on_from_the_training_errors(spark):
     assert {r["prediction"] for r in modeling.armax_forecast(rows, nothing, cut="2015-01-02").collect()} == {None}
 
 
+def test_moving_average_fit_is_the_same_for_any_blocks(spark):
+    rng = np.random.default_rng(11)
+    n = 900
+    X, noise = rng.normal(size=(n, 2)), rng.normal(scale=0.3, size=n)
+    y = 1.0 + 2.0 * X[:, 0] - X[:, 1] + noise + 0.6 * np.concatenate([[0.0], noise[:-1]])
+    frame = _rows(spark, X, y)
+    whole = fit_ma1_regression(frame, 2)
+    many = fit_ma1_regression(frame, 2, block=20)  # 45 blocks, joined in two levels
+
+    # the filter written out, at the estimate
+    columns = np.column_stack([y, np.ones(n), X])
+    for t in range(1, n):
+        columns[t] -= whole["theta"] * columns[t - 1]
+    beta, sse, *_ = np.linalg.lstsq(columns[:, 1:], columns[:, 0], rcond=None)
+    for fit in (whole, many):
+        assert fit["theta"] == pytest.approx(whole["theta"], abs=1e-6) and abs(fit["theta"] - 0.6) < 0.1
+        assert fit["beta"] == pytest.approx(beta, abs=1e-6) and fit["sse"] == pytest.approx(float(sse[0]))
+        assert fit["n"] == n
+
+
 def test_pairwise_fit_keeps_features_without_values(spark):
     frame = spark.createDataFrame([(float(k), None, 2.0 * k + 1) for k in range(5)], "a double, b double, y double")
     got = {r["feature"]: r for r in pairwise_fit(frame, ["a", "b"], "y").collect()}
