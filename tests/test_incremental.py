@@ -52,11 +52,35 @@ def test_repeated_batch_id_is_skipped(spark, sf_tiny, folder):
     assert bad.count() == source.filter(F.col("hour_ending").isNull()).count() > 0
 
 
+def test_landing_split_over_batches_gives_the_mean_of_all_lines(spark, folder):
+    # made-up load lines
+    lines = [("20150101_load.csv", 3, 10.0, 1.0), ("20150101_load.csv", 3, 20.0, None), ("20150101_load.csv", 3, 60.0, 5.0)]
+    landed = spark.createDataFrame(lines, "source_file string, hour_ending int, forecast_load double, actual_load double").selectExpr(
+        "*", "'1/1/2015' AS market_day", "'North' AS region", "timestamp_ntz'2015-01-02 00:00:00' AS landed_at")
+    table = SnapshotTable(spark, os.path.join(folder, "split"), merge.LOAD.schema)
+    for number, forecast in enumerate([10.0, 20.0, 60.0, 60.0]):
+        runner.apply_batch(table, merge.LOAD, landed.filter(F.col("forecast_load") == forecast), batch_id=min(number, 2))
+    row = runner.read_view(table, merge.LOAD).first()
+    assert (row["forecast_load"], row["actual_load"]) == (30.0, 3.0)
+    runner.apply_batch(table, merge.LOAD, landed)  # the whole landing again replaces its parts
+    assert runner.read_view(table, merge.LOAD).first()["forecast_load"] == 30.0
+
+
+def test_merge_job_goes_on_in_its_folder(spark, sf_tiny):
+    from wattgrid import jobs
+    first = jobs.lmp_upsert(spark, sf_tiny).inputFiles()
+    assert first and sorted(jobs.lmp_upsert(spark, sf_tiny).inputFiles()) == sorted(first)
+
+
 def test_incremental_market_equals_batch_table(spark, sf_tiny, folder):
     from wattgrid.plans import market
     from wattgrid.sources.tables import MarketReports
     from wattgrid.streaming.market import IncrementalMarket
     reports = MarketReports.from_dir(spark, sf_tiny)
+    # made up for the test: some lines of every offer file are for hours of a later month
+    later = F.expr("date_format(try_to_timestamp(trim(date_time_beginning), 'MM/dd/yyyy HH:mm') + INTERVAL 40 DAYS, 'MM/dd/yyyy HH:mm')")
+    reports = reports.replace(offer_reports=reports.offers.withColumn(
+        "date_time_beginning", F.when(F.col("unit_code") % 5 == 0, later).otherwise(F.col("date_time_beginning"))))
     job = IncrementalMarket(spark, reports, os.path.join(folder, "market"))
     job.run(landings_per_batch=700, max_batches=1)
     incremental = job.run(landings_per_batch=700)

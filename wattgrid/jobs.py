@@ -19,8 +19,8 @@ from wattgrid.operators.frames import releasing
 from wattgrid.plans import (catalog, explore, market, modeling, pipelines, quality, report_files as report_texts, revisions,
                             series_stats, staged, staging, supply)
 from wattgrid.schemas import RAW_SCHEMAS
-from wattgrid.session import work_root
-from wattgrid.sources.published import published
+from wattgrid.session import shared_root, work_root
+from wattgrid.sources.published import CODE, fingerprint, published
 from wattgrid.sources.tables import MarketReports, read_table, table_path
 from wattgrid.streaming import merge, runner
 
@@ -358,24 +358,29 @@ def armax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental merges
 
+def _merge_root(spark: SparkSession, data_dir: str, name: str, tables: list[str]) -> str:
+    """The folder of a merge of these report files; after a stop the next call goes on in it."""
+    return f"{shared_root(spark)}/{name}-{fingerprint(spark, [table_path(data_dir, t) for t in tables], CODE + ('streaming',))}"
+
+
 def lmp_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily price files in landed_at batches into a node-level table; its final state."""
     table = runner.run_in_batches(spark, read_table(spark, data_dir, "lmp_reports"),
-                                  merge.LMP_NODES, work_root(spark, "lmp_upsert"))
+                                  merge.LMP_NODES, _merge_root(spark, data_dir, "lmp-upsert", ["lmp_reports"]))
     return runner.read_view(table, merge.LMP_NODES)
 
 
 def offer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleared offer files in landed_at batches into a unit-hour table; its final state."""
     table = runner.run_in_batches(spark, read_table(spark, data_dir, "offer_reports"),
-                                  merge.OFFER_LINES, work_root(spark, "offer_upsert"))
+                                  merge.OFFER_LINES, _merge_root(spark, data_dir, "offer-upsert", ["offer_reports"]))
     return runner.read_view(table, merge.OFFER_LINES)
 
 
 def market_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table kept current landing batch by landing batch; its state after all landings."""
     from wattgrid.streaming.market import IncrementalMarket
-    job = IncrementalMarket(spark, _reports(spark, data_dir), work_root(spark, "market_incremental"))
+    job = IncrementalMarket(spark, _reports(spark, data_dir), _merge_root(spark, data_dir, "market-incremental", list(RAW_SCHEMAS)))
     return job.run()
 
 

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wattgrid.functions import peak_flag, wall_clock
-from wattgrid.operators.frames import align_series, pivot_measures
+from wattgrid.operators.frames import align_series, bounded_broadcast, pivot_measures
 from wattgrid.plans import market as batch_market
 from wattgrid.plans import staging
 from wattgrid.schemas import FUELS, OFFER_MEASURES, SYSTEM_REGION
@@ -57,6 +57,17 @@ class IncrementalMarket:
         rule = dict((n, r) for n, _, r in LANDED)[name]
         return rule.view(self.tables[name].read(parts))
 
+    def _offers(self, months: list[dt.date]) -> DataFrame:
+        """Offer summary of the hours in ``months``; a file may hold hours of other months than its own."""
+        return merge.OFFER_SUMMARY.view(self.tables["offers"].read().filter(F.col("month").isin(months)))
+
+    def _offer_months(self, lines: DataFrame, files_in: list[str], watermark: str | None) -> set[str]:
+        """Months of the hours that the files of ``lines`` held at ``watermark`` or hold now."""
+        table = self.tables["offers"]
+        rows = table.read(files_in, table.manifest_at(watermark)).unionByName(table.read(files_in))
+        changed = rows.join(bounded_broadcast(lines.select("source_file").distinct()), "source_file", "left_semi")
+        return {str(r[0]) for r in changed.filter("month is not null").select("month").distinct().collect()}
+
     def rebuild(self, parts: list[str]) -> DataFrame:
         """Market rows of the given partitions from the current staged state."""
         months = [dt.date.fromisoformat(p) for p in parts]
@@ -74,8 +85,7 @@ class IncrementalMarket:
             F.when(top == 1, F.max(F.when(F.col("_prio") == 1, F.col(f))))
             .otherwise(F.max(F.when(F.col("_prio") == 0, F.col(f)))).alias(f) for f in FUELS])
         mix = mix.withColumn("total", reduce(lambda a, b: a + b, [F.col(f) for f in FUELS]))
-        summary = self._series("offers", parts)
-        offers = pivot_measures(summary, ["timestamp"], "unit_type", OFFER_MEASURES,
+        offers = pivot_measures(self._offers(months), ["timestamp"], "unit_type", OFFER_MEASURES,
                                 [c for c, _ in self.technologies], [n for _, n in self.technologies])
         joined = align_series([load, wind, lmp, mix, offers, gas.filter(in_parts)])
         return joined.select("*", peak_flag("timestamp").alias("peak"),
@@ -101,7 +111,8 @@ class IncrementalMarket:
                 lines = sources[name].filter(F.col("landed_at") <= wall_clock(upper))
                 if lower is not None:
                     lines = lines.filter(F.col("landed_at") > wall_clock(lower))
-                touched |= set(apply_batch(self.tables[name], rule, lines, watermark=upper)["touched"])
+                changed = apply_batch(self.tables[name], rule, lines, watermark=upper)["touched"]
+                touched |= self._offer_months(lines, changed, mark) if name == "offers" else set(changed)
             if self.market.manifest()["version"] == 0:
                 yearly, gas = self._statics()
                 touched |= set(SnapshotTable(self.spark, self.root, None).partitions_of(

@@ -9,8 +9,9 @@ state is read as the staged table.  Two resolutions are used:
   re-posting replaces the whole file, lines it no longer carries included).
 
 Both are "latest wins", so batches out of order give the same state, and so does
-a batch applied twice: its landings replace themselves.  A landing must not be
-split across batches.
+a batch applied twice: its landings replace themselves.  Means are kept as sums
+and counts (``sums``), so a landing that arrives split over numbered batches
+adds up to the mean of all its lines.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from wattgrid.functions import (file_day, hour_ending_timestamp, market_day_hour,
                                 parse_hour_beginning, weighted_offer_price)
@@ -46,10 +47,14 @@ class MergeRule:
     mode: str
     keys: list[str]
     view: Callable[[DataFrame], DataFrame]
+    sums: tuple[str, ...] = ()
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Resolve state rows of the same key (or file) to the latest landing."""
         if self.mode == "key":
+            if self.sums:
+                same = [c for c in self.schema.fieldNames() if c not in self.sums]
+                rows = rows.groupBy(*same).agg(*[F.sum(c).alias(c) for c in self.sums])
             others = [c for c in self.schema.fieldNames() if c not in self.keys]
             picked = rows.groupBy(*self.keys).agg(
                 F.max_by(F.struct(*others), F.struct(*ORDER)).alias("_r"))
@@ -66,6 +71,22 @@ def _bad(lines: DataFrame, kind: str, text, reason: str) -> DataFrame:
                         F.lit(reason).alias("reason"))
 
 
+def _part_names(*values: str) -> tuple[str, ...]:
+    return tuple(f"{v}_{part}" for v in values for part in ("sum", "n"))
+
+
+def _mean_fields(*values: str) -> list[tuple]:
+    return [(name, T.LongType() if name.endswith("_n") else _D) for name in _part_names(*values)]
+
+
+def _mean_parts(*values: str) -> list[Column]:
+    return [part(v).alias(f"{v}_{name}") for v in values for part, name in ((F.sum, "sum"), (F.count, "n"))]
+
+
+def _mean(value: str) -> Column:
+    return F.try_divide(f"{value}_sum", f"{value}_n").alias(value)
+
+
 # ---------------------------------------------------------------- prices, every node
 
 LMP_LINE_SCHEMA = _schema(("day", _DATE), ("node", _S), ("value_type", _S), ("landed_at", _TS),
@@ -119,8 +140,9 @@ HUB_PRICES = MergeRule("hub_prices", HUB_SCHEMA, _hub_prepare, "unit", ["source_
 
 # ---------------------------------------------------------------- offer summary contributions
 
+#: ``day`` is the file's day, so that a re-posting finds all rows it replaces; ``month`` is the month of the row's hour.
 OFFER_PART_SCHEMA = _schema(
-    ("day", _DATE), ("source_file", _S), ("landed_at", _TS), ("timestamp", _TS),
+    ("day", _DATE), ("source_file", _S), ("landed_at", _TS), ("timestamp", _TS), ("month", _DATE),
     ("unit_type", T.IntegerType()), ("price_sum", _D), ("price_n", T.LongType()),
     *[(f"{m}_{p}", t) for m in ("economic_max", "economic_min", "emergency_max")
       for p, t in (("sum", _D), ("n", T.LongType()))])
@@ -136,7 +158,8 @@ def _offer_part_prepare(lines: DataFrame):
     parts = good.withColumn("_p", weighted_offer_price()).groupBy(
         "source_file", "landed_at", "timestamp", "unit_type").agg(
         F.sum("_p").alias("price_sum"), F.count("_p").alias("price_n"), *caps)
-    parts = parts.withColumn("day", F.coalesce(file_day("source_file"), F.col("timestamp").cast("date")))
+    hour_day = F.col("timestamp").cast("date")
+    parts = parts.withColumns({"day": F.coalesce(file_day("source_file"), hour_day), "month": F.trunc(hour_day, "month")})
     markers = lines.select("source_file", "landed_at").distinct().withColumn(
         "day", file_day("source_file"))
     for f in OFFER_PART_SCHEMA.fields:
@@ -193,15 +216,15 @@ OFFER_LINES = MergeRule("offer_lines", OFFER_LINE_SCHEMA, _offer_line_prepare, "
 
 # ---------------------------------------------------------------- load per region and hour
 
-LOAD_SCHEMA = _schema(("day", _DATE), ("timestamp", _TS), ("region", _S), ("landed_at", _TS),
-                      ("source_file", _S), ("forecast_load", _D), ("actual_load", _D))
+LOAD_SCHEMA = _schema(("day", _DATE), ("timestamp", _TS), ("region", _S), ("landed_at", _TS), ("source_file", _S),
+                      *_mean_fields("forecast_load", "actual_load"))
 
 
 def _load_prepare(lines: DataFrame):
     parsed = lines.withColumn("timestamp", market_day_hour("market_day", "hour_ending"))
     good = parsed.filter(F.col("timestamp").isNotNull()).groupBy(
         "timestamp", F.upper(F.trim("region")).alias("region"), "landed_at", "source_file").agg(
-        F.avg("forecast_load").alias("forecast_load"), F.avg("actual_load").alias("actual_load"))
+        *_mean_parts("forecast_load", "actual_load"))
     state = good.withColumn("day", F.col("timestamp").cast("date")).select(*LOAD_SCHEMA.fieldNames())
     bad = _bad(parsed.filter(F.col("timestamp").isNull()), "load",
                F.concat_ws(" ", "market_day", F.col("hour_ending").cast("string")), "unparseable hour")
@@ -209,11 +232,12 @@ def _load_prepare(lines: DataFrame):
 
 
 def _load_view(state: DataFrame) -> DataFrame:
-    return state.filter(F.col("forecast_load").isNotNull() & F.col("actual_load").isNotNull()) \
-        .select("timestamp", "region", "forecast_load", "actual_load")
+    return state.select("timestamp", "region", _mean("forecast_load"), _mean("actual_load")).dropna(
+        subset=["forecast_load", "actual_load"])
 
 
-LOAD = MergeRule("load", LOAD_SCHEMA, _load_prepare, "key", ["timestamp", "region"], _load_view)
+LOAD = MergeRule("load", LOAD_SCHEMA, _load_prepare, "key", ["timestamp", "region"], _load_view,
+                 _part_names("forecast_load", "actual_load"))
 
 
 # ---------------------------------------------------------------- equivalent SQL
@@ -238,13 +262,13 @@ FROM lines WHERE timestamp IS NOT NULL GROUP BY unit_code, timestamp
 # ---------------------------------------------------------------- wind per hour
 
 WIND_SCHEMA = _schema(("day", _DATE), ("timestamp", _TS), ("landed_at", _TS), ("source_file", _S),
-                      ("wind_gen", _D))
+                      *_mean_fields("wind_gen"))
 
 
 def _wind_prepare(lines: DataFrame):
     parsed = lines.withColumn("timestamp", market_day_hour("market_day", "hour_ending"))
     good = parsed.filter(F.col("timestamp").isNotNull()).groupBy(
-        "timestamp", "landed_at", "source_file").agg(F.avg("wind_gen").alias("wind_gen"))
+        "timestamp", "landed_at", "source_file").agg(*_mean_parts("wind_gen"))
     state = good.withColumn("day", F.col("timestamp").cast("date")).select(*WIND_SCHEMA.fieldNames())
     bad = _bad(parsed.filter(F.col("timestamp").isNull()), "wind",
                F.concat_ws(" ", "market_day", F.col("hour_ending").cast("string")), "unparseable hour")
@@ -252,7 +276,7 @@ def _wind_prepare(lines: DataFrame):
 
 
 WIND = MergeRule("wind", WIND_SCHEMA, _wind_prepare, "key", ["timestamp"],
-                 lambda s: s.select("timestamp", "wind_gen"))
+                 lambda s: s.select("timestamp", _mean("wind_gen")), _part_names("wind_gen"))
 
 
 # ---------------------------------------------------------------- daily generation mix, by posting

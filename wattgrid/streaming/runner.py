@@ -19,8 +19,9 @@ def _stamp(value) -> str | None:
 
 def apply_batch(table: SnapshotTable, rule: MergeRule, lines: DataFrame,
                 watermark=None, batch_id=None) -> dict:
-    """Merge one batch of whole landings into ``table`` and commit it atomically.
+    """Merge one batch into ``table`` and commit it atomically.
 
+    A batch without an id holds whole landings; numbered ones may hold parts.
     Only the partitions the batch touches are read and rewritten.  A batch id that
     is already committed is skipped, so a replayed micro-batch is a no-op.
     """
@@ -38,7 +39,7 @@ def apply_batch(table: SnapshotTable, rule: MergeRule, lines: DataFrame,
         out = table.commit(rows.select(*rule.schema.fieldNames()), [], _stamp(watermark), batch_id)
         return dict(out, touched=[])
     current = table.read(days, manifest)
-    if rule.mode == "unit" and batch_id is None:
+    if (rule.mode == "unit" or rule.sums) and batch_id is None:
         # a whole landing applied again replaces itself; numbered batches are skipped instead
         landings = rows.select("source_file", "landed_at").distinct()
         current = current.join(bounded_broadcast(landings), ["source_file", "landed_at"], "left_anti") \

@@ -57,9 +57,20 @@ class SnapshotTable:
     def manifest(self) -> dict:
         """The newest committed manifest (version 0, no days, no watermark when empty)."""
         versions = self._versions()
-        if not versions:
+        return self._manifest(versions[-1] if versions else 0)
+
+    def manifest_at(self, watermark: str | None) -> dict:
+        """The newest manifest that holds no landing after ``watermark``."""
+        for version in reversed(self._versions()):
+            found = self._manifest(version)
+            if watermark is not None and found["watermark"] is not None and found["watermark"] <= watermark:
+                return found
+        return self._manifest(0)
+
+    def _manifest(self, version: int) -> dict:
+        if version == 0:
             return {"version": 0, "days": {}, "watermark": None, "last_batch": -1}
-        stream = self._fs.open(self._Path(self._manifest_path(versions[-1])))
+        stream = self._fs.open(self._Path(self._manifest_path(version)))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
                 self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
