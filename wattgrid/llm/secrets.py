@@ -24,6 +24,9 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGN_LENGTH = 6
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+#: Values that are added up at a time.
+BLOCK = 64
 
 #: Candidates of the randomness tests, and the encodings they may be in (the first that fits counts).
 #: Words and numbers joined by hyphens or underscores are names; in keys of one case digits touch letters.
@@ -49,6 +52,32 @@ FALSE_DISCOVERIES = 0.01
 BINS_PER_DECADE, LAST_BIN = 10, 300
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, also where lambda functions refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine) -> Column:
+    """For each place of an integer array, all values up to there combined.
+
+    Appending to an array copies it, so it is done within blocks, and once over
+    the blocks' results.
+    """
+    def appended(block: Column, first: Column) -> Column:
+        return F.aggregate(block, F.array(first), lambda s, x: F.concat(s, F.array(combine(F.element_at(s, -1), x))))
+
+    def joined(blocks: Column) -> Column:
+        before = appended(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), combine)), F.lit(0))
+        return F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(blocks)),
+                                    lambda b, first: F.slice(appended(b, first), 2, F.size(b))))
+
+    def cut(v: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(v) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda j: F.slice(v, j * BLOCK + 1, F.lit(BLOCK)))
+
+    return _let(values, lambda v: F.when(F.size(v) == 0, v).otherwise(_let(cut(v), joined)))
+
+
 def _located(text: Column, pattern: str, kind: str, accepted=None) -> Column:
     """Leftmost matches from left to right as (start, order, end, kind), in code points.
 
@@ -58,21 +87,26 @@ def _located(text: Column, pattern: str, kind: str, accepted=None) -> Column:
     regex = F.lit(pattern)
     found = F.regexp_extract_all(text, regex, F.lit(0))
     value = F.regexp_extract_all(text, regex, F.lit(2)) if accepted else found
-    gaps = F.split(text, pattern, -1)
-    steps = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("match"), value.alias("value"))
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.length(x["match"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
-                        F.lit(kind).alias("kind"), x["value"].alias("value"))
-        spans = F.concat(state["spans"], F.array(span))
-        return F.struct(end.alias("at"), (F.when(accepted(x["value"]), spans).otherwise(state["spans"])
-                                          if accepted else spans).alias("spans"))
+    def placed(m: Column) -> Column:
+        lengths = F.zip_with(F.slice(m["gaps"], 1, F.size(m["found"])), m["found"], lambda gap, match: F.length(gap) + F.length(match))
+        ends = _running(lengths, lambda total, n: total + n)
+        return F.transform(F.arrays_zip(m["found"].alias("match"), m["value"].alias("value"), ends.alias("end")), lambda x: F.struct(
+            (x["end"] - F.length(x["match"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), x["end"].alias("end"),
+            F.lit(kind).alias("kind"), x["value"].alias("value")))
+
+    spans = _let(F.struct(found.alias("found"), value.alias("value"), F.split(text, pattern, -1).alias("gaps")), placed)
+    if accepted:
+        spans = F.filter(spans, lambda s: accepted(s["value"]))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+
+def _touches(span: Column, base: Column, reach: Column) -> Column:
+    """Whether a span overlaps one of ``base``, which is sorted by start; ``reach`` is the furthest end up to each."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(28))])
+    before = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        (at + step <= F.size(base)) & (F.get(base, at + step - 1)["start"] < span["end"]), at + step).otherwise(at))
+    return F.coalesce(F.get(reach, before - 1) > span["start"], F.lit(False))
 
 
 def base_spans(text: Column) -> Column:
@@ -83,7 +117,7 @@ def base_spans(text: Column) -> Column:
 
 def _below(z: Column) -> Column:
     """The normal distribution function, to about 1e-4."""
-    return 1 / (1 + F.exp(-(1.5976 * z + 0.070566 * z * z * z)))
+    return _let(z, lambda z: 1 / (1 + F.exp(-(1.5976 * z + 0.070566 * z * z * z))))
 
 
 def patterned_probability(token: Column) -> Column:
@@ -92,34 +126,37 @@ def patterned_probability(token: Column) -> Column:
     for pattern, letters in reversed(ENCODINGS):
         alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
 
+    def total(values: Column, term) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda s, x: s + term(x))
+
     def tested(given: Column) -> Column:
-        values, k = given["values"], given["k"].cast("double")
-        n = F.size(values).cast("double")
+        values, k, n = given["values"], given["k"], given["n"]
         # chi-squared uniformity, as the rate at which two characters coincide
-        pairs = F.aggregate(F.array_distinct(values), F.lit(0.0), lambda s, a: s + F.aggregate(
-            values, F.lit(0.0), lambda c, x: c + (x == a).cast("double")) * (F.aggregate(
-                values, F.lit(0.0), lambda c, x: c + (x == a).cast("double")) - 1))
+        pairs = total(F.array_distinct(values), lambda a: _let(
+            total(values, lambda x: (x == a).cast("double")), lambda c: c * (c - 1)))
         spread = F.sqrt(2 * PATTERNED_COINCIDENCE * (k - 1)) / n
         even = _below((pairs * k / (n * (n - 1)) - PATTERNED_COINCIDENCE) / spread)
         # runs above and below the middle of the alphabet
-        next_ = F.slice(values, 2, F.size(values) - 1)
-        both = F.arrays_zip(F.slice(values, 1, F.size(values) - 1).alias("a"), next_.alias("b"))
-        high = F.aggregate(values, F.lit(0.0), lambda s, x: s + (2 * x >= k).cast("double"))
-        expected = 2 * high * (n - high) / n
-        changes = F.aggregate(both, F.lit(0.0), lambda s, x: s + ((2 * x["a"] >= k) != (2 * x["b"] >= k)).cast("double"))
+        both = F.arrays_zip(F.slice(values, 1, F.size(values) - 1).alias("a"), F.slice(values, 2, F.size(values) - 1).alias("b"))
+        expected = _let(total(values, lambda x: (2 * x >= k).cast("double")), lambda high: 2 * high * (n - high) / n)
+        changes = total(both, lambda x: ((2 * x["a"] >= k) != (2 * x["b"] >= k)).cast("double"))
         runs = _below(-(changes - (1 - PATTERNED_RUNS) * expected) / (F.sqrt(n) / 2))
         # correlation of neighbours
-        mean = F.aggregate(values, F.lit(0.0), lambda s, x: s + x) / n
-        variance = F.aggregate(values, F.lit(0.0), lambda s, x: s + (x - mean) * (x - mean)) + 1e-9
-        together = F.aggregate(both, F.lit(0.0), lambda s, x: s + (x["a"] - mean) * (x["b"] - mean))
-        apart = _below((F.abs(together / variance) - PATTERNED_CORRELATION) * F.sqrt(n))
+        correlation = _let(total(values, lambda x: x) / n, lambda mean: total(
+            both, lambda x: (x["a"] - mean) * (x["b"] - mean)) / (total(values, lambda x: (x - mean) * (x - mean)) + 1e-9))
+        apart = _below((F.abs(correlation) - PATTERNED_CORRELATION) * F.sqrt(n))
         # Fisher's combination; its chi-squared tail with six degrees of freedom has a closed form
         x = -(F.log(even + 1e-12) + F.log(runs + 1e-12) + F.log(apart + 1e-12))
-        return F.exp(-x) * (1 + x + x * x / 2)
+        return _let(x, lambda x: F.exp(-x) * (1 + x + x * x / 2))
+
+    def in_encoding(letters: Column) -> Column:
+        places = F.transform(F.filter(F.split(token, ""), lambda c: c != ""),
+                             lambda c: (F.call_function("locate", c, letters) - 1).cast("double"))
+        numbers = _let(F.filter(places, lambda v: v >= 0), lambda values: F.struct(
+            values.alias("values"), F.length(letters).cast("double").alias("k"), F.size(values).cast("double").alias("n")))
+        return F.when(letters.isNotNull(), _let(numbers, tested))
 
-    values = F.filter(F.transform(F.filter(F.split(token, ""), lambda c: c != ""),
-                                  lambda c: (F.call_function("locate", c, alphabet) - 1).cast("double")), lambda v: v >= 0)
-    return F.when(alphabet.isNotNull(), F.transform(F.array(F.struct(values.alias("values"), F.length(alphabet).alias("k"))), tested)[0])
+    return _let(alphabet, in_encoding)
 
 
 def _length_class(token: Column) -> Column:
@@ -145,7 +182,9 @@ def discovery_bins(texts: DataFrame, rate: float = FALSE_DISCOVERIES) -> dict[in
     counts = tokens.select(_length_class(F.col("token")).alias("length"), _bin(F.col("token")).alias("bin"))
     least: dict[int, list[tuple[int, int]]] = {}
     total: dict[int, int] = {}
-    for r in counts.where("bin is not null").groupBy("length", "bin").count().orderBy(F.desc("bin")).collect():
+    for r in counts.groupBy("length", "bin").count().orderBy(F.desc("bin")).collect():
+        if r["bin"] is None:
+            continue
         total.setdefault(r["length"], 0)
         total[r["length"]] += r["count"]
         least.setdefault(r["length"], []).append((r["bin"], total[r["length"]]))
@@ -164,13 +203,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     least = discovery_bins(texts, rate)
     text = F.col("text")
     rows = texts.select("id", "text", base_spans(text).alias("base"))
-    nothing = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
-    random = nothing
+    random = F.array().cast(SPANS)
     if least:
         bins = F.create_map(*[F.lit(x) for pair in sorted(least.items()) for x in pair])
-        random = F.filter(_located(text, CANDIDATE, "random"), lambda s: F.coalesce(
-            _bin(s["value"]) >= bins[_length_class(s["value"])], F.lit(False))
-            & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+        reach = _running(F.transform("base", lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        known = F.struct(F.col("base").alias("base"), reach.alias("reach"))
+        found = _located(text, CANDIDATE, "random")
+        random = F.when(text.rlike(CANDIDATE), _let(known, lambda k: F.filter(found, lambda s: F.coalesce(
+            _bin(s["value"]) >= bins[_length_class(s["value"])], F.lit(False)) & ~_touches(s, k["base"], k["reach"])))).otherwise(random)
     return rows.select(F.col("id").alias(id_col), "base", random.alias("random"))
 
 
