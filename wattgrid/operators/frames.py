@@ -14,6 +14,9 @@ from wattgrid.functions.names import snake_case
 # per-code tables stay far below this (files grow with days, not with data).
 BROADCAST_ROW_LIMIT = 200_000
 
+# Most rows that one task should group by key, since it keeps them in memory.
+GROUPED_ROWS_PER_TASK = 500_000
+
 
 _kept: ContextVar[list | None] = ContextVar("kept", default=None)
 
@@ -50,6 +53,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(cached) if rows <= max_rows else cached
 
 
+def parts_for(rows: int) -> int:
+    """How many parts ``rows`` rows need so that one task can group its part in memory."""
+    return max(1, -(-rows // GROUPED_ROWS_PER_TASK))
+
+
+def dealt_by_key(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """``df``, which has about ``rows`` rows, dealt out by ``keys`` for grouping by them.
+
+    For wide lines that seldom share a key: each is sent once, and no task
+    first holds all lines that it read to combine them.  More rows get more
+    parts, so the memory of a task does not grow.
+    """
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, parts_for(rows)), *keys)
+
+
 def keep_latest_landing(lines: DataFrame, whole: DataFrame | None = None,
                         unit: list[str] | str = "source_file", landed: str = "landed_at",
                         max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from wattgrid.functions import file_day, hour_ending_timestamp, month_start
-from wattgrid.operators.frames import landing_order
+from wattgrid.operators.frames import dealt_by_key, landing_order
 from wattgrid.plans import staging
 from wattgrid.schemas import HOUR_COLUMNS, SPIKE_LIMIT
 from wattgrid.sources.tables import MarketReports
@@ -64,8 +64,10 @@ def node_prices(reports: MarketReports) -> DataFrame:
     Lines are resolved per market day, node and price type before the 24
     hour columns are unpivoted, so the shuffle moves one row per line.
     """
-    lmp = reports.lmp.withColumn("_o", landing_order())
-    latest = lmp.groupBy(file_day("source_file").alias("_day"), "node", "value_type").agg(
+    keys = ["_day", "node", "value_type"]
+    lmp = reports.lmp.select(file_day("source_file").alias("_day"), "node", "value_type", landing_order().alias("_o"),
+                             *HOUR_COLUMNS).filter(F.col("_day").isNotNull())
+    latest = dealt_by_key(lmp, keys, reports.lmp.count()).groupBy(*keys).agg(
         *[F.max_by(h, "_o").alias(h) for h in HOUR_COLUMNS])
     rows = latest.select("_day", "node", "value_type",
                          F.posexplode(F.array(*HOUR_COLUMNS)).alias("_k", "value"))
@@ -77,15 +79,18 @@ def node_price_stats(prices: DataFrame) -> DataFrame:
     """Monthly mean price, congestion and loss and maximum price for every node.
 
     ``prices`` is the long node-price table (batch or incrementally merged).
+    Each day of a node keeps one bit for every hour seen, so distinct hours are
+    counted without a row per hour.
     """
-    vt = F.col("value_type")
-    agg = prices.groupBy("node", month_start("timestamp").alias("month")).agg(
-        F.count_distinct("timestamp").alias("hours"),
-        F.avg(F.when(vt == "LMP", F.col("value"))).alias("mean_lmp"),
-        F.max(F.when(vt == "LMP", F.col("value"))).alias("max_lmp"),
-        F.avg(F.when(vt == "MCC", F.col("value"))).alias("mean_mcc"),
-        F.avg(F.when(vt == "MLC", F.col("value"))).alias("mean_mlc"),
-        F.count("value").alias("_values"))
+    value = {t: F.when(F.col("value_type") == t, F.col("value")) for t in VALUE_TYPES}
+    days = prices.groupBy("node", F.col("timestamp").cast("date").alias("_day")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour("timestamp"))).alias("_hours"),
+        *[F.sum(v).alias(f"_{t}_sum") for t, v in value.items()], *[F.count(v).alias(f"_{t}_n") for t, v in value.items()],
+        F.max(value["LMP"]).alias("_max"), F.count("value").alias("_values"))
+    mean = {t: F.try_divide(F.sum(f"_{t}_sum"), F.sum(f"_{t}_n")).alias(f"mean_{t.lower()}") for t in VALUE_TYPES}
+    agg = days.groupBy("node", month_start("_day").alias("month")).agg(
+        F.sum(F.bit_count("_hours")).alias("hours"), mean["LMP"], F.max("_max").alias("max_lmp"), mean["MCC"], mean["MLC"],
+        F.sum("_values").alias("_values"))
     return agg.filter(F.col("_values") > 0).drop("_values")
 
 
