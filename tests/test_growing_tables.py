@@ -28,6 +28,12 @@ def _offers(spark):
                   unit_code=F.col("id"), unit_type=F.col("id") % 4, date_time_beginning=hour, price_1=F.lit(20.0), mw_1=F.col("id") + 1)
 
 
+def test_offer_lines_are_grouped_in_more_parts(spark, small_parts):
+    lines = staging.offer_row_prices(MarketReports(spark, frames={"offer_reports": _offers(spark)}))
+    assert lines.rdd.getNumPartitions() == 12
+    assert sorted((r.unit_code, r.row_price, r.total_mw) for r in lines.collect()) == [(i, 20.0, i + 1.0) for i in range(60)]
+
+
 def test_node_prices_are_grouped_in_more_parts(spark, small_parts):
     kind = F.element_at(F.array(*map(F.lit, series_stats.VALUE_TYPES)), (F.col("id") % 3 + 1).cast("int"))
     file = F.format_string("2015010%d_rt_lmp_final.csv", F.floor(F.col("id") / 3) % 2 + 1)
