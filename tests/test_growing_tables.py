@@ -9,6 +9,8 @@ from wattgrid.operators import frames
 from wattgrid.plans import series_stats, staging
 from wattgrid.schemas import HOUR_COLUMNS, RAW_SCHEMAS
 from wattgrid.sources.tables import MarketReports
+from wattgrid.streaming import merge, runner
+from wattgrid.streaming.store import SnapshotTable
 
 
 @pytest.fixture
@@ -44,3 +46,16 @@ def test_node_prices_are_grouped_in_more_parts(spark, small_parts):
     found = series_stats.node_price_stats(prices).collect()
     assert len(found) == 20
     assert {tuple(r)[1:] for r in found} == {(dt.date(2015, 1, 1), 24, 11.5, 23.0, 11.5, 11.5)}
+
+
+def test_merged_offer_lines_are_grouped_in_more_parts(spark, small_parts):
+    rows, _ = merge.OFFER_LINES.prepare(_offers(spark))
+    merged = merge.OFFER_LINES.resolve(rows.unionByName(rows), 120)
+    assert merged.rdd.getNumPartitions() == 24 and merged.count() == 60
+
+
+def test_small_batches_write_one_file_a_month(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "offers"), merge.OFFER_SUMMARY.schema)
+    runner.apply_batch(table, merge.OFFER_SUMMARY, _offers(spark))
+    assert len(table.read().inputFiles()) == 1
+    assert runner.read_view(table, merge.OFFER_SUMMARY).count() == 24

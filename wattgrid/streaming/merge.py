@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from wattgrid.functions import (file_day, hour_ending_timestamp, market_day_hour,
                                 parse_hour_beginning, weighted_offer_price)
-from wattgrid.operators.frames import bounded_broadcast
+from wattgrid.operators.frames import bounded_broadcast, dealt_by_key, parts_for
 from wattgrid.schemas import HOUR_COLUMNS, HUBS, MW_COLUMNS, PRICE_COLUMNS
 
 ORDER = ["landed_at", "source_file"]
@@ -49,20 +49,25 @@ class MergeRule:
     view: Callable[[DataFrame], DataFrame]
     sums: tuple[str, ...] = ()
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """Resolve state rows of the same key (or file) to the latest landing."""
+    @property
+    def combines(self) -> bool:
+        """Whether state rows are few beside the lines they come from."""
+        return self.mode == "unit" or bool(self.sums)
+
+    def resolve(self, rows: DataFrame, count: int) -> DataFrame:
+        """Resolve ``count`` state rows of the same key (or file) to the latest landing."""
         if self.mode == "key":
             if self.sums:
                 same = [c for c in self.schema.fieldNames() if c not in self.sums]
                 rows = rows.groupBy(*same).agg(*[F.sum(c).alias(c) for c in self.sums])
             others = [c for c in self.schema.fieldNames() if c not in self.keys]
-            picked = rows.groupBy(*self.keys).agg(
+            picked = dealt_by_key(rows, self.keys, count).groupBy(*self.keys).agg(
                 F.max_by(F.struct(*others), F.struct(*ORDER)).alias("_r"))
             return picked.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in others]) \
                 .select(*self.schema.fieldNames())
         latest = rows.groupBy(*self.keys).agg(F.max("landed_at").alias("landed_at"))
         return rows.join(bounded_broadcast(latest), self.keys + ["landed_at"], "left_semi") \
-            .select(*self.schema.fieldNames())
+            .select(*self.schema.fieldNames()).repartition(parts_for(count))
 
 
 def _bad(lines: DataFrame, kind: str, text, reason: str) -> DataFrame:

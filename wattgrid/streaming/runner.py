@@ -8,7 +8,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wattgrid.functions import wall_clock
-from wattgrid.operators.frames import bounded_broadcast
+from wattgrid.operators.frames import bounded_broadcast, releasing
 from wattgrid.streaming.merge import QUARANTINE_SCHEMA, MergeRule
 from wattgrid.streaming.store import SnapshotTable
 
@@ -29,8 +29,10 @@ def apply_batch(table: SnapshotTable, rule: MergeRule, lines: DataFrame,
     if batch_id is not None and batch_id <= manifest.get("last_batch", -1):
         return dict(manifest, touched=[])
     rows, bad = rule.prepare(lines)
-    rows = rows.persist()
-    days = table.partitions_of(rows)
+    if rule.combines:
+        rows = rows.persist()
+    sizes = table.partitions_of(rows)
+    days = list(sizes)
     if bad is not None:
         tag = batch_id if batch_id is not None else "w" + re.sub(r"[^0-9]", "", str(_stamp(watermark)))
         bad.write.mode("overwrite").parquet(f"{table.root}/_quarantine/batch={tag}")
@@ -39,13 +41,15 @@ def apply_batch(table: SnapshotTable, rule: MergeRule, lines: DataFrame,
         out = table.commit(rows.select(*rule.schema.fieldNames()), [], _stamp(watermark), batch_id)
         return dict(out, touched=[])
     current = table.read(days, manifest)
-    if (rule.mode == "unit" or rule.sums) and batch_id is None:
-        # a whole landing applied again replaces itself; numbered batches are skipped instead
-        landings = rows.select("source_file", "landed_at").distinct()
-        current = current.join(bounded_broadcast(landings), ["source_file", "landed_at"], "left_anti") \
-            .select(*rule.schema.fieldNames())
-    merged = rule.resolve(current.unionByName(rows.select(*rule.schema.fieldNames())))
-    out = table.commit(merged, days, _stamp(watermark), batch_id)
+    count = sum(sizes.values()) + current.count()
+    with releasing():
+        if rule.combines and batch_id is None:
+            # a whole landing applied again replaces itself; numbered batches are skipped instead
+            landings = rows.select("source_file", "landed_at").distinct()
+            current = current.join(bounded_broadcast(landings), ["source_file", "landed_at"], "left_anti") \
+                .select(*rule.schema.fieldNames())
+        merged = rule.resolve(current.unionByName(rows.select(*rule.schema.fieldNames())), count)
+        out = table.commit(merged, days, _stamp(watermark), batch_id)
     rows.unpersist()
     return dict(out, touched=days)
 

@@ -99,10 +99,10 @@ class SnapshotTable:
             return F.col(DAY).cast("string")
         return F.trunc(F.col(DAY), self.grain).cast("string")
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """Partitions holding ``rows`` (one small aggregate, bounded by the calendar)."""
-        return sorted(r[0] for r in rows.select(self.partition_key().alias("_k")).distinct().collect()
-                      if r[0] is not None)
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """Partitions holding ``rows``, in order, with their number of rows (one small aggregate, bounded by the calendar)."""
+        counts = rows.groupBy(self.partition_key().alias("_k")).count().filter("_k is not null").collect()
+        return dict(sorted(tuple(r) for r in counts))
 
     def read(self, partitions: list | None = None, manifest: dict | None = None) -> DataFrame:
         """Rows of the committed table, optionally only some partitions (others are not listed)."""
@@ -127,10 +127,9 @@ class SnapshotTable:
         current = self.manifest()
         version = current["version"] + 1
         target = f"{self.root}/{PARTS_DIR}/v={version:020d}"
-        content = content.withColumn("_d", self.partition_key()).persist()
+        content = content.withColumn("_d", self.partition_key())
         content.write.mode("overwrite").partitionBy("_d").parquet(target)
-        written = {r[0] for r in content.select("_d").distinct().collect()}
-        content.unpersist()
+        written = {s.getPath().getName().removeprefix("_d=") for s in self._fs.listStatus(self._Path(target))}
         day_map = dict(current["days"])
         for d in days:
             day_map[str(d)] = version if str(d) in written else None
