@@ -96,13 +96,13 @@ class IncrementalMarket:
         """Apply pending landings in landed_at order; returns the current market table."""
         sources = {name: self.reports.table(table) for name, table, _ in LANDED}
         landings = reduce(lambda a, b: a.unionByName(b),
-                          [s.select("landed_at") for s in sources.values()])
+                          [s.select("landed_at") for s in sources.values()]).distinct().persist()
         done = 0
         while max_batches is None or done < max_batches:
             mark = self.market.manifest()["watermark"]
             lower = None if mark is None else dt.datetime.fromisoformat(mark)
             pending = landings if lower is None else landings.filter(F.col("landed_at") > wall_clock(lower))
-            nxt = pending.distinct().orderBy("landed_at").limit(landings_per_batch).collect()
+            nxt = pending.orderBy("landed_at").limit(landings_per_batch).collect()
             if not nxt:
                 break
             upper = nxt[-1][0]
@@ -120,4 +120,5 @@ class IncrementalMarket:
             parts = sorted(touched)
             self.market.commit(self.rebuild(parts), parts, watermark=upper.isoformat(sep=" "))
             done += 1
+        landings.unpersist()
         return self.market.read().drop("day")
