@@ -55,8 +55,11 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol=1e-9, at
     scalar = [c for c in a.columns
               if not a[c].map(lambda v: isinstance(v, tuple)).any()]
     keys = keys or [c for c in scalar if not pd.api.types.is_float_dtype(e[c])] or scalar
-    a = a.sort_values(keys, na_position="first", kind="mergesort").reset_index(drop=True)
-    e = e.sort_values(keys, na_position="first", kind="mergesort").reset_index(drop=True)
+    # rows that are equal in all keys are told apart by their lists
+    lists = [c for c in a.columns if c not in scalar]
+    order = {"by": [*keys, *lists], "key": lambda s: s.map(repr) if s.name in lists else s}
+    a = a.sort_values(**order, na_position="first", kind="mergesort").reset_index(drop=True)
+    e = e.sort_values(**order, na_position="first", kind="mergesort").reset_index(drop=True)
     for c in a.columns:
         if pd.api.types.is_float_dtype(e[c]) or pd.api.types.is_float_dtype(a[c]):
             x = pd.to_numeric(a[c], errors="coerce").astype("Float64").to_numpy(dtype=float, na_value=np.nan)

@@ -36,6 +36,13 @@ def test_offer_lines_are_grouped_in_more_parts(spark, small_parts):
     assert sorted((r.unit_code, r.row_price, r.total_mw) for r in lines.collect()) == [(i, 20.0, i + 1.0) for i in range(60)]
 
 
+def test_offer_curves_are_grouped_in_more_parts(spark, small_parts):
+    points = staging.offer_curves(MarketReports(spark, frames={"offer_reports": _offers(spark)}))
+    assert points.rdd.getNumPartitions() == 12
+    found = sorted(map(tuple, points.collect()))
+    assert found == [(i, dt.datetime(2015, 1, i % 3 + 1, i % 24), 1, 20.0, i + 1.0) for i in range(60)]
+
+
 def test_node_prices_are_grouped_in_more_parts(spark, small_parts):
     kind = F.element_at(F.array(*map(F.lit, series_stats.VALUE_TYPES)), (F.col("id") % 3 + 1).cast("int"))
     file = F.format_string("2015010%d_rt_lmp_final.csv", F.floor(F.col("id") / 3) % 2 + 1)
